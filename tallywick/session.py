@@ -1,0 +1,20 @@
+"""A Spark session for the command line. Library functions work with any session."""
+
+from pyspark.sql import SparkSession
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Applied only where the launcher has set nothing. Streaming state stays off the heap.
+_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def create_session(app_name: str = "tallywick") -> SparkSession:
+    """Get a session whose master, resources and checkpoint folder come from ``spark-submit``."""
+    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", False).getOrCreate()
+    for setting, value in _DEFAULTS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
