@@ -7,7 +7,7 @@ the seed and ``point_id``, so a fit repeats however the rows are ordered or divi
 
 from collections.abc import Sequence
 from dataclasses import replace
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from tallywick.kmeans import lloyd
 from tallywick.kmeans.lloyd import Fit
 from tallywick.kmeans.packed import PackedPoints
 from tallywick.kmeans.seeding import choose_starts
+from tallywick.operators.assignment import assign_nearest_center
 from tallywick.operators.moments import cluster_moments
 from tallywick.plans.side_tables import local_frame
 from tallywick.timing import Stopwatch
@@ -73,16 +74,16 @@ def kmeans_fit_on_sample(
     Returns ``(cluster_no, center, n_sampled, cluster_size, cost)``.
     """
     require_positive(sample_size=sample_size)
-    with PackedPoints(points) as everything:
-        is_drawn = hashed_draw("point_id", seed) * everything.n_points <= sample_size
-        with PackedPoints(points.where(is_drawn)) as sample:
-            (learned,) = fit_models(sample, [k], max_iter, [seed])
-        (fit,) = lloyd.measure(everything, [learned.centers]) if sample.n_points else [learned]
-    return _numbered_frame(
-        points.sparkSession,
-        [fit.centers, learned.sizes, fit.sizes, fit.costs],
-        "cluster_no int, center array<double>, n_sampled bigint, cluster_size bigint, cost double",
+    sample = points.where(hashed_draw("point_id", seed) * points.count() <= sample_size)
+    learned = kmeans_fit(sample, k, max_iter, seed).select(
+        "cluster_no", "center", F.col("cluster_size").alias("n_sampled")
     )
+    measured = (
+        assign_nearest_center(points, learned)
+        .groupBy("cluster_no")
+        .agg(F.count("*").alias("cluster_size"), F.sum("sq_distance").alias("cost"))
+    )
+    return learned.join(measured, "cluster_no")
 
 
 def kmeans_standardized(
@@ -161,9 +162,5 @@ def check_model_size(n_centers: int) -> None:
 
 def clusters_frame(spark: SparkSession, fit: Fit) -> DataFrame:
     """A fit as ``(cluster_no, center, cluster_size, cost)`` rows."""
-    return _numbered_frame(spark, [fit.centers, fit.sizes, fit.costs], f"{_CLUSTERS}, cost double")
-
-
-def _numbered_frame(spark: SparkSession, columns: list[np.ndarray], schema: str) -> DataFrame:
-    rows = zip(range(len(columns[0])), *(column.tolist() for column in columns))
-    return local_frame(spark, rows, schema)
+    rows = zip(count(), fit.centers.tolist(), fit.sizes.tolist(), fit.costs.tolist())
+    return local_frame(spark, rows, f"{_CLUSTERS}, cost double")

@@ -102,8 +102,10 @@ def word_count_partitioned(documents: DataFrame) -> DataFrame:
 def word_count_by_file(documents: DataFrame) -> DataFrame:
     """``(file_name, word, n_in_file, n)``: each word's count in each file and in all of them."""
     in_files = word_count(documents, ["file_name"]).withColumnRenamed("n", "n_in_file")
-    overall = in_files.groupBy("word").agg(F.sum("n_in_file").alias("n"))
-    return join_skewed(in_files, overall, "word", "n")
+    overall = in_files.groupBy("word").agg(
+        F.sum("n_in_file").alias("n"), F.count("*").alias("n_files")
+    )
+    return join_skewed(in_files, overall, "word", "n_files").drop("n_files")
 
 
 def top_words(documents: DataFrame, group: str, n: int) -> DataFrame:

@@ -6,10 +6,11 @@ it is skipped. ``min_partitions`` spreads an input that has too few splits.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywick.plans.workspace import spread
+from tallywick.plans.side_tables import SideTable
+from tallywick.plans.workspace import materialize, spread
 from tallywick.sources.line_formats import (
     LineFormat,
     labeled_point_format,
@@ -26,6 +27,30 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line"))
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line_id, line)``, with each file's full path and line numbers from 1.
+
+    A large file is read in many splits, so a line's number is its place in its split plus the
+    sizes of the splits before it.
+    """
+    lines = materialize(
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("offset"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+        )
+    ).withColumn("split", F.concat_ws("@", "file_name", "offset"))
+    so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("offset"))
+    splits = (
+        lines.groupBy("split", "file_name", "offset")
+        .agg(F.count("*").alias("n_lines"), F.max("place").alias("last_place"))
+        .select("split", "n_lines", (so_far - F.col("last_place")).alias("shift"))
+    )
+    numbered = SideTable(splits).join_to(lines, "split", "n_lines")
+    return numbered.select("file_name", (F.col("place") + F.col("shift")).alias("line_id"), "line")
+
+
 def read_documents(
     spark: SparkSession,
     path: str,
