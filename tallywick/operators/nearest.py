@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.kernels import NO_TARGET, Targets, row_slices, valid_points
+from tallywick.plans.evaluation import with_columns_once
 from tallywick.plans.workspace import materialize
 
 _COMPARISON = "struct<own_distance: double, distance: double, cluster_no: int>"
@@ -35,7 +36,7 @@ def with_nearest(
         if block_no > 0:
             compared = materialize(compared)
             results = {name: _nearer(F.col(name), result) for name, result in results.items()}
-        compared = compared.withColumns(results)
+        compared = with_columns_once(compared, results)
     return compared
 
 

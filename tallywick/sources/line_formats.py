@@ -14,6 +14,7 @@ from tallywick.arguments import require_at_least
 from tallywick.functions.numeric import is_finite
 from tallywick.functions.text import split_fields
 from tallywick.functions.vectors import is_valid_vector
+from tallywick.plans.evaluation import with_columns_once
 
 # Casts also take 'NaN', '4d', hexadecimals and tabs. Within these characters they take only
 # decimal numbers, with or without surrounding spaces.
@@ -33,8 +34,8 @@ class LineFormat:
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add the typed columns and ``well_formed`` to rows that have a ``line``."""
-        split = _evaluated_once(lines, {"_fields": split_fields(F.col("line"), self.separator)})
-        typed = _evaluated_once(split, self.columns(F.col("_fields"))).drop("_fields")
+        split = with_columns_once(lines, {"_fields": split_fields(F.col("line"), self.separator)})
+        typed = with_columns_once(split, self.columns(F.col("_fields"))).drop("_fields")
         return typed.withColumn("well_formed", self.is_well_formed())
 
     def records(self, lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -109,9 +110,3 @@ def _has_point(dimension: int | None) -> Column:
         return is_valid_vector("features", F.array_size("features"))
     require_at_least(1, dimension=dimension)
     return is_valid_vector("features", dimension)
-
-
-def _evaluated_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add columns through a generator, so that later filters can't each get a copy of the work."""
-    record = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(record)))
