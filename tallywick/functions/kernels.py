@@ -16,11 +16,12 @@ NO_TARGET = -1
 
 # Point-by-target matrices are built in pieces of this many cells, which fit a CPU cache.
 _CELLS_PER_SLICE = 1 << 17
+_MIN_ROWS_PER_SLICE = 64
 
 
 def row_slices(n_rows: int, n_columns: int) -> Iterator[slice]:
     """Divide rows so that a matrix of ``n_columns`` stays small for each piece."""
-    step = max(1, _CELLS_PER_SLICE // max(1, n_columns))
+    step = max(_MIN_ROWS_PER_SLICE, _CELLS_PER_SLICE // n_columns)
     return (slice(start, start + step) for start in range(0, n_rows, step))
 
 
@@ -86,7 +87,7 @@ class Targets:
 
     def distance_to(self, points: np.ndarray, index: np.ndarray) -> np.ndarray:
         """The distance from each point to the one target given for it."""
-        squares = squared_norms(points - self.positions[index])
+        squares = squared_norms(points - self.positions.take(index, axis=0))
         return self.scales[index] * squares + self.offsets[index]
 
     def all_distances(self, points: np.ndarray) -> np.ndarray:
@@ -101,18 +102,19 @@ class Targets:
         if excluded is None:
             excluded = np.full(len(points), NO_TARGET)
         index = np.empty(len(points), dtype=np.intp)
-        for rows in row_slices(len(points), len(self.labels)):
+        for rows in row_slices(len(points), len(self.labels) + 2 * self.dimension):
             index[rows] = self._nearest_in_slice(points[rows], excluded[rows])
         return np.where(index == excluded, NO_TARGET, index)
 
     def _nearest_in_slice(self, points: np.ndarray, excluded: np.ndarray) -> np.ndarray:
         """Shortlist by one matrix product, and settle near ties by exact differences."""
         rough, error = self._rough_distances(points)
-        _rule_out(rough, excluded)
-        index = rough.argmin(axis=1)
-        least = rough[np.arange(len(points)), index]
-        _rule_out(rough, index)
-        unsure = ~(rough.min(axis=1) > least + 2 * error)
+        _rule_out(rough.T, excluded)
+        shortlist = rough <= rough.min(axis=0) + 2 * error
+        # For a shortlist of one, the sum of its indexes is the answer. This is faster than argmin.
+        tally = np.array([np.ones(len(rough)), np.arange(len(rough))], dtype=np.float32)
+        n_listed, index = tally @ shortlist.astype(np.float32)
+        unsure = n_listed != 1
         if unsure.any():
             exact = self.all_distances(points[unsure])
             _rule_out(exact, excluded[unsure])
@@ -120,13 +122,13 @@ class Targets:
         return index
 
     def _rough_distances(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All distances from the expanded square, and a bound on each point's error."""
+        """Target-by-point distances from the expanded square, and each point's error bound."""
         origin = points[0]
         near, far = points - origin, self.positions - origin
         near_norms = squared_norms(near)
         constants = self.scales * squared_norms(far) + self.offsets
-        left = np.column_stack([near, near_norms, np.ones(len(near))])
-        right = np.column_stack([-2 * self.scales[:, None] * far, self.scales, constants])
+        left = np.column_stack([-2 * self.scales[:, None] * far, self.scales, constants])
+        right = np.column_stack([near, near_norms, np.ones(len(near))])
         magnitude = near_norms * self.scales.max() + constants.max()
         return left @ right.T, 4 * (self.dimension + 4) * np.finfo(float).eps * magnitude
 

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 
 def split_fields(line: Column, separator: str) -> Column:
-    """Split at every separator and drop trailing empty fields.
+    """Split at every separator, a space or a comma, and drop trailing empty fields.
 
     Leading and inner empty fields stay. An empty line is one empty field, while a line of
     nothing but separators has none.
     """
-    trimmed = F.rtrim(line, F.lit(separator))
-    only_separators = (trimmed == "") & (line != "")
-    return F.when(only_separators, F.array()).otherwise(F.split(trimmed, separator))
+    trimmed = F.regexp_replace(line, rf"(?<!{separator}){separator}++\z", "")
+    return (
+        F.when(~line.endswith(separator), F.split(line, separator))
+        .when(trimmed != "", F.split(trimmed, separator))
+        .otherwise(F.array())
+    )
 
 
 def words_of(text: Column | str) -> Column:

@@ -1,12 +1,14 @@
 """Expressions on points, which are ``array<double>`` columns."""
 
 import math
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A longer sum outgrows the method size that the JVM is willing to compile.
-_MAX_UNROLLED_DIMENSION = 32
+_MAX_UNROLLED_DIMENSION = 12
 
 
 def is_valid_vector(vector: Column | str, dimension: int) -> Column:
@@ -16,12 +18,12 @@ def is_valid_vector(vector: Column | str, dimension: int) -> Column:
     return F.coalesce((F.array_size(vector) == dimension) & finite, F.lit(False))
 
 
-def squared_distance(left: str, right: str, dimension: int) -> Column:
-    """Squared Euclidean distance between two named columns of valid vectors."""
+def squared_distance(left: Column, right: Column, dimension: int) -> Column:
+    """Squared Euclidean distance between two valid vectors."""
     if dimension > _MAX_UNROLLED_DIMENSION:
         squares = F.zip_with(left, right, lambda x, y: (x - y) * (x - y))
         return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-    return F.expr(" + ".join(f"pow({left}[{i}] - {right}[{i}], 2)" for i in range(dimension)))
+    return reduce(add, ((left[i] - right[i]) ** 2 for i in range(dimension)))
 
 
 def mean_offset(vector: str, origin: str, dimension: int) -> Column:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallywick.arguments import require_at_least
 from tallywick.functions.vectors import mean_offset, squared_distance
-from tallywick.plans.joins import for_each_salt, with_salt
+from tallywick.plans.evaluation import with_columns_once
+from tallywick.plans.joins import for_each_salt, laid_out, with_salt
 from tallywick.plans.ranking import top_per_group
 from tallywick.plans.workspace import cached, materialize
 
@@ -24,10 +25,10 @@ def kmeans_by_group(
     require_at_least(1, dimension=dimension, k=k, iterations=iterations)
     members = points.where(F.isnotnull(group)).select(group, "point_id", "features")
     salted = with_salt(members, group, "salt", spread_by="point_id")
-    with cached(salted.repartition(group, "salt")) as pieces:
-        centers = _first_centers(pieces, group, k)
+    with cached(laid_out(salted, group, "salt")) as pieces:
+        centers = materialize(_first_centers(pieces, group, k))
         for _ in range(iterations):
-            assigned = _assign(pieces, centers, group, dimension, k)
+            assigned = _assign(pieces, centers, group, dimension)
             centers = materialize(_move(centers, assigned, group, dimension))
     return centers.drop("salt")
 
@@ -40,14 +41,15 @@ def _first_centers(pieces: DataFrame, group: str, k: int) -> DataFrame:
     return first.join(last_salts, group)
 
 
-def _assign(pieces: DataFrame, centers: DataFrame, group: str, dimension: int, k: int) -> DataFrame:
+def _assign(pieces: DataFrame, centers: DataFrame, group: str, dimension: int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("cluster_no", "center")))["center"]
     models = centers.groupBy(group, "salt").agg(in_order.alias("centers"))
-    distances = [squared_distance("features", f"get(centers, {i})", dimension) for i in range(k)]
+    point = F.col("features")
+    distances = F.transform("centers", lambda center: squared_distance(point, center, dimension))
     nearest = F.array_position("distances", F.array_min("distances")) - 1
+    paired = pieces.join(for_each_salt(models, "salt"), [group, "salt"])
     return (
-        pieces.join(for_each_salt(models, "salt"), [group, "salt"])
-        .withColumn("distances", F.array(*distances))
+        with_columns_once(paired, {"distances": distances})
         .withColumn("cluster_no", nearest.cast("int"))
         .withColumn("center", F.get("centers", "cluster_no"))
     )

@@ -71,11 +71,16 @@ def nearest_center(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return Targets.of_centers(centers).nearest(points)
 
 
+def nearest_distance(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Each point's squared distance to its nearest center."""
+    return squared_norms(points - centers.take(nearest_center(points, centers), axis=0))
+
+
 def cluster_totals(points: np.ndarray, centers: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """A row per center: its points' count, their cost and their summed offsets from it."""
-    gaps = points - centers[labels]
-    rows = np.column_stack([np.ones(len(gaps)), squared_norms(gaps), gaps])
-    return sum_by_group(rows, labels, len(centers))
+    k, gaps = len(centers), points - centers.take(labels, axis=0)
+    sizes, costs = np.bincount(labels, None, k), np.bincount(labels, squared_norms(gaps), k)
+    return np.column_stack([sizes, costs, sum_by_group(gaps, labels, k)])
 
 
 def measure(points: PackedPoints, center_sets: Sequence[np.ndarray]) -> list[Fit]:
@@ -171,7 +176,7 @@ def _refill(points: PackedPoints, centers: np.ndarray, k: int) -> np.ndarray:
 
 def _farthest_point(points: PackedPoints, centers: np.ndarray) -> np.ndarray:
     def closeness(block: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
-        distances = squared_norms(block - centers[nearest_center(block, centers)])
+        distances = nearest_distance(block, centers)
         return [np.where(distances > 0, -distances, np.inf)]
 
     return points.lowest(closeness, 1)[0]

@@ -13,7 +13,7 @@ from itertools import count
 import numpy as np
 
 from tallywick.functions.kernels import squared_norms, sum_by_group, uniform_draws
-from tallywick.kmeans.lloyd import Fit, measure, nearest_center
+from tallywick.kmeans.lloyd import Fit, measure, nearest_center, nearest_distance
 from tallywick.kmeans.packed import PackedPoints
 
 _DRAWS = 3
@@ -54,9 +54,7 @@ def _draw(
     def finishing_times(block: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
         times = []
         for seed, known in zip(seeds, candidates):
-            speeds = np.ones(len(block))
-            if len(known):
-                speeds = squared_norms(block - known[nearest_center(block, known)])
+            speeds = nearest_distance(block, known) if len(known) else np.ones(len(block))
             times.append(_race(uniform_draws(keys, seed, draw_no), speeds))
         return times
 
@@ -71,12 +69,9 @@ def _cluster_summary(summary: Fit, k: int, random: np.random.Generator) -> np.nd
     cells, weights = summary.means, summary.sizes
     if len(cells) <= k:
         return cells
-
-    def cost(centers: np.ndarray) -> float:
-        return weights @ squared_norms(cells - centers[nearest_center(cells, centers)])
-
     starts = (_spread_out(cells, weights, k, random) for _ in range(_ATTEMPTS))
-    return min((_settle(cells, weights, start) for start in starts), key=cost)
+    attempts = (_settle(cells, weights, start) for start in starts)
+    return min(attempts, key=lambda centers: weights @ nearest_distance(cells, centers))
 
 
 def _spread_out(

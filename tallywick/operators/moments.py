@@ -113,5 +113,5 @@ def with_centroid_distance(clustering: DataFrame, moments: SideTable) -> DataFra
     members = clustering.select("point_id", "features", "cluster_no")
     dimension = moments.first.dimension if moments.first else 1
     return moments.join_to(members, "cluster_no", "cluster_size").withColumn(
-        "centroid_sq_distance", squared_distance("features", "centroid", dimension)
+        "centroid_sq_distance", squared_distance(F.col("features"), F.col("centroid"), dimension)
     )

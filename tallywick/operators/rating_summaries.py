@@ -1,10 +1,10 @@
 """Describe products and users beyond a single score."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.arguments import require_at_least
-from tallywick.operators.ratings import normalize_ratings
+from tallywick.operators.ratings import normalize_ratings, user_mean_rating
 from tallywick.plans import joins
 from tallywick.plans.ranking import with_rank
 from tallywick.plans.side_tables import SideTable
@@ -12,47 +12,51 @@ from tallywick.plans.workspace import cached, materialize
 
 
 def product_rating_summary(reviews: DataFrame) -> DataFrame:
-    """Each product's counts and mean rating, and the spread of its normalized ratings."""
-    normalized = materialize(
-        normalize_ratings(reviews).select("product_id", "user_id", "rating", "norm_rating")
-    )
-    summary = materialize(
-        normalized.groupBy("product_id").agg(
-            F.count("*").alias("n_reviews"),
-            F.count_distinct("user_id").alias("n_users"),
-            F.avg("rating").alias("mean_rating"),
-            F.avg("norm_rating").alias("mean_norm_rating"),
-            F.min("norm_rating").alias("min_norm_rating"),
-            F.max("norm_rating").alias("max_norm_rating"),
-        )
-    )
-    medians = _medians(
-        normalized.select("product_id", "norm_rating"), summary.select("product_id", "n_reviews")
-    )
-    return summary.join(medians, "product_id").select(
-        "product_id",
-        "n_reviews",
-        "n_users",
-        "mean_rating",
-        "mean_norm_rating",
-        "median_norm_rating",
-        "min_norm_rating",
-        "max_norm_rating",
-    )
-
+    """Each product's counts and mean rating, and the spread of its normalized ratings.
 
-def _medians(values: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Exact medians. The built-in one holds a group in memory, so best sellers are kept from it."""
-    median = F.median("norm_rating").alias("median_norm_rating")
-    is_best_seller = F.col("n_reviews") >= joins.HOT_KEY_ROWS
-    best_sellers = SideTable(sizes.where(is_best_seller))
+    The median is exact, which takes a sort. An ordinary product is sorted within one task; a best
+    seller may be too large for that and is sorted across many.
+    """
+    reviews = reviews.select("product_id", "user_id", "rating")
+    sizes = reviews.groupBy("product_id").agg(F.count("*").alias("size"))
+    best_sellers = SideTable(sizes.where(F.col("size") >= joins.HOT_KEY_ROWS))
     if best_sellers.n_rows == 0:
-        return values.groupBy("product_id").agg(median)
+        return _summarize_within_tasks(normalize_ratings(reviews))
     if not best_sellers.is_small:
-        return _medians_by_sorting(values)
-    others = values.join(F.broadcast(best_sellers.frame), "product_id", "left_anti")
-    sorted_medians = _medians_by_sorting(best_sellers.join_to(values, "product_id", "n_reviews"))
-    return others.groupBy("product_id").agg(median).unionByName(sorted_medians)
+        return _summarize_across_tasks(normalize_ratings(reviews))
+    users = materialize(user_mean_rating(reviews))
+    ordinary, hot = (
+        normalize_ratings(reviews.join(F.broadcast(best_sellers.frame), "product_id", how), users)
+        for how in ("left_anti", "left_semi")
+    )
+    return _summarize_within_tasks(ordinary).unionByName(_summarize_across_tasks(hot))
+
+
+def _summarize_within_tasks(normalized: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("product_id").orderBy("norm_rating")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    off_middle = F.abs(F.row_number().over(in_order) - (F.count("*").over(whole) + 1) / 2)
+    marked = normalized.withColumn("middle", F.when(off_middle < 1, F.col("norm_rating")))
+    return _summarize(marked, median=F.avg("middle"))
+
+
+def _summarize_across_tasks(normalized: DataFrame) -> DataFrame:
+    saved = materialize(normalized.select("product_id", "user_id", "rating", "norm_rating"))
+    summary = _summarize(saved, median=F.lit(None))
+    with_medians = summary.drop("median_norm_rating").join(_medians_by_sorting(saved), "product_id")
+    return with_medians.select(*summary.columns)
+
+
+def _summarize(normalized: DataFrame, median: Column) -> DataFrame:
+    return normalized.groupBy("product_id").agg(
+        F.count("*").alias("n_reviews"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.avg("rating").alias("mean_rating"),
+        F.avg("norm_rating").alias("mean_norm_rating"),
+        median.alias("median_norm_rating"),
+        F.min("norm_rating").alias("min_norm_rating"),
+        F.max("norm_rating").alias("max_norm_rating"),
+    )
 
 
 def _medians_by_sorting(values: DataFrame) -> DataFrame:
@@ -93,8 +97,8 @@ def user_and_product_biases(reviews: DataFrame, iterations: int) -> DataFrame:
     pairs = joins.with_salt(pairs, "user_id", "user_salt", spread_by="product_id")
     pairs = joins.with_salt(pairs, "product_id", "product_salt", spread_by="user_id")
     with (
-        cached(pairs.repartition("user_id", "user_salt")) as by_user,
-        cached(by_user.repartition("product_id", "product_salt")) as by_product,
+        cached(joins.laid_out(pairs, "user_id", "user_salt")) as by_user,
+        cached(joins.laid_out(pairs, "product_id", "product_salt")) as by_product,
     ):
         users = _mean_residuals(by_user.withColumn("bias", F.lit(0.0)), "user")
         for _ in range(iterations - 1):

@@ -59,10 +59,14 @@ def word_count(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def word_and_line_count(documents: DataFrame) -> DataFrame:
     """``(word, n, n_lines)``: each word's occurrences, and the documents that hold it."""
-    return (
-        document_term_counts(documents, [])
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"), F.count("*").alias("n_lines"))
+    # Each document lists its words, and after them its distinct words once more.
+    listed = documents.select(words_of("text").alias("words")).select(
+        F.array_size("words").alias("n_words"),
+        F.posexplode(F.concat("words", F.array_distinct("words"))).alias("place", "word"),
+    )
+    is_occurrence = F.col("place") < F.col("n_words")
+    return listed.groupBy("word").agg(
+        F.count_if(is_occurrence).alias("n"), F.count_if(~is_occurrence).alias("n_lines")
     )
 
 

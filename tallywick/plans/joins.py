@@ -55,6 +55,11 @@ def with_salt(rows: DataFrame, key: str, salt: str, spread_by: Column | str) ->
     )
 
 
+def laid_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition and sort by ``keys``. Once cached, joins on them neither move nor sort the rows."""
+    return rows.repartition(*keys).sortWithinPartitions(*keys)
+
+
 def for_each_salt(lookup: DataFrame, salt: str) -> DataFrame:
     """Repeat each row for every salt up to the greatest, which its ``salt`` column holds."""
     return lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salt)))

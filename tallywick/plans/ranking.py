@@ -26,8 +26,8 @@ def top_rows(frame: DataFrame, n: int, order: Order) -> DataFrame:
     if n > MAX_ROWS_IN_ONE_TASK:
         ranked = with_rank(frame, order).where(F.col("rank_no") <= n)
         return ranked.withColumn("rank_no", F.col("rank_no").cast("int"))
-    top = frame.orderBy(*order).limit(n)
-    return top.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
+    top = frame.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+    return top.withColumn("rank_no", _place_in_partition().cast("int"))
 
 
 def top_per_group(frame: DataFrame, n: int, groups: Sequence[str], order: Order) -> DataFrame:
@@ -57,10 +57,8 @@ def with_rank(
     row. Without any, the result's partitions and their rows are in rank order.
     """
     running_totals = running_totals or {}
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK) + 1
-    ranges = materialize(
-        frame.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_place": place})
-    )
+    places = {"_range": F.spark_partition_id(), "_place": _place_in_partition()}
+    ranges = materialize(frame.orderBy(*order).withColumns(places))
     sums = [F.sum(amount).alias(name) for name, amount in running_totals.items()]
     range_totals = ranges.groupBy("_range").agg(F.count("*").alias("rank_no"), *sums).collect()
 
@@ -72,6 +70,10 @@ def with_rank(
     ).drop("_range", "_place")
 
 
+def _place_in_partition() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK) + 1
+
+
 def _before_range(range_totals: list[Row], name: str) -> Column:
     """The total of ``name`` over the ranges before the row's own."""
     totals = {row["_range"]: row[name] for row in range_totals}

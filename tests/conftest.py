@@ -11,12 +11,6 @@ from tallywick.sources import line_ids
 from tests import awkward_tables
 
 
-def pytest_addoption(parser):
-    parser.addoption(
-        "--tables", default="sf0.001", help="the folder in TEST_DATA_DIR to test the queries on"
-    )
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session. Its time zone has daylight saving, on which no result may depend."""
@@ -35,10 +29,11 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dirs(pytestconfig, tmp_path_factory) -> dict[str, str]:
+def data_dirs(tmp_path_factory) -> dict[str, str]:
     """Folders of tables by name: generated rows, hand-made odd rows, and no rows."""
+    size = os.environ.get("TEST_TABLES", "sf0.001")
     return {
-        "generated": str(Path(os.environ["TEST_DATA_DIR"], pytestconfig.getoption("tables"))),
+        "generated": str(Path(os.environ["TEST_DATA_DIR"], size)),
         "awkward": awkward_tables.write(tmp_path_factory.mktemp("awkward")),
         "empty": awkward_tables.write(tmp_path_factory.mktemp("empty"), with_rows=False),
     }
