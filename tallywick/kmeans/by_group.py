@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallywick.arguments import require_at_least
 from tallywick.functions.vectors import mean_offset, squared_distance
 from tallywick.plans.evaluation import with_columns_once
-from tallywick.plans.joins import for_each_salt, laid_out, with_salt
+from tallywick.plans.joins import for_each_salt, with_salt
+from tallywick.plans.partitioning import laid_out
 from tallywick.plans.ranking import top_per_group
 from tallywick.plans.workspace import cached, materialize
 

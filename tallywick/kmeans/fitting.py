@@ -5,6 +5,7 @@ A point belongs to its nearest center by squared Euclidean distance, the lowest-
 the seed and ``point_id``, so a fit repeats however the rows are ordered or divided.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import count, islice
@@ -19,7 +20,7 @@ from tallywick.kmeans import lloyd
 from tallywick.kmeans.lloyd import Fit
 from tallywick.kmeans.packed import PackedPoints
 from tallywick.kmeans.seeding import choose_starts
-from tallywick.operators.assignment import assign_nearest_center
+from tallywick.operators.assignment import with_size_and_cost
 from tallywick.operators.moments import cluster_moments
 from tallywick.plans.side_tables import local_frame
 from tallywick.timing import Stopwatch
@@ -30,6 +31,7 @@ DEFAULT_TOLERANCE = 1e-3
 # Centers travel with every task, which limits how many a model may have.
 MAX_CENTERS = 10_000
 
+_SAMPLED_POINTS_PER_TASK = 100_000
 _CLUSTERS = "cluster_no int, center array<double>, cluster_size bigint"
 
 
@@ -75,15 +77,9 @@ def kmeans_fit_on_sample(
     """
     require_positive(sample_size=sample_size)
     sample = points.where(hashed_draw("point_id", seed) * points.count() <= sample_size)
-    learned = kmeans_fit(sample, k, max_iter, seed).select(
-        "cluster_no", "center", F.col("cluster_size").alias("n_sampled")
-    )
-    measured = (
-        assign_nearest_center(points, learned)
-        .groupBy("cluster_no")
-        .agg(F.count("*").alias("cluster_size"), F.sum("sq_distance").alias("cost"))
-    )
-    return learned.join(measured, "cluster_no")
+    compact = sample.repartition(math.ceil(sample_size / _SAMPLED_POINTS_PER_TASK))
+    learned = kmeans_fit(compact, k, max_iter, seed).withColumnRenamed("cluster_size", "n_sampled")
+    return with_size_and_cost(learned.drop("cost"), points)
 
 
 def kmeans_standardized(

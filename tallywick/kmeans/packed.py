@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.kernels import valid_points
+from tallywick.plans.partitioning import task_neighbourhood
 from tallywick.plans.ranking import top_per_group
 
 # Gets a block's points as a matrix and a 64-bit hash of each one's id; gives an array per model.
@@ -60,7 +61,8 @@ class PackedPoints:
             total = np.zeros(width)
             for block in _unpack(batches):
                 total += np.concatenate(statistics(*block), axis=None)
-            yield pa.record_batch({"slot": np.arange(width), "value": total})
+            if total.any():
+                yield pa.record_batch({"slot": np.arange(width), "value": total})
 
         partial = self._blocks.mapInArrow(sum_in_task, "slot long, value double")
         if self._n_tasks * width > MAX_COLLECTED_VALUES:
@@ -91,7 +93,9 @@ class PackedPoints:
             lowest_in_task, "model long, priority double, point array<double>"
         )
         if self._n_tasks * n_models * n * dimension > MAX_COLLECTED_VALUES:
-            found = top_per_group(found, n, ["model"], ["priority", "point"])
+            found = found.withColumn("neighbourhood", task_neighbourhood())
+            for groups in (["model", "neighbourhood"], ["model"]):
+                found = top_per_group(found, n, groups, ["priority", "point"])
         by_model = [[] for _ in range(n_models)]
         for row in sorted(found.collect()):
             by_model[row.model].append(row.point)

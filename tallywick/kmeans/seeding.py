@@ -19,9 +19,12 @@ from tallywick.kmeans.packed import PackedPoints
 _DRAWS = 3
 _CANDIDATES_PER_CENTER = 4
 _MIN_CANDIDATES = 48
-_ATTEMPTS = 8
 _SUMMARY_ITERATIONS = 30
 
+# The best of several attempts is kept. With many centers luck evens out, and fewer are made.
+_MAX_ATTEMPTS = 8
+_CENTERS_IN_ALL_ATTEMPTS = 256
+
 
 def choose_starts(
     points: PackedPoints, k_values: Sequence[int], seeds: Sequence[int]
@@ -69,7 +72,8 @@ def _cluster_summary(summary: Fit, k: int, random: np.random.Generator) -> np.nd
     cells, weights = summary.means, summary.sizes
     if len(cells) <= k:
         return cells
-    starts = (_spread_out(cells, weights, k, random) for _ in range(_ATTEMPTS))
+    n_attempts = min(_MAX_ATTEMPTS, math.ceil(_CENTERS_IN_ALL_ATTEMPTS / k))
+    starts = (_spread_out(cells, weights, k, random) for _ in range(n_attempts))
     attempts = (_settle(cells, weights, start) for start in starts)
     return min(attempts, key=lambda centers: weights @ nearest_distance(cells, centers))
 

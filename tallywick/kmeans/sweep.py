@@ -12,8 +12,8 @@ from tallywick.kmeans.fitting import fit_models
 from tallywick.kmeans.lloyd import Fit, share_out
 from tallywick.kmeans.packed import PackedPoints
 from tallywick.kmeans.scoring import sampled_silhouettes
+from tallywick.plans.partitioning import spread
 from tallywick.plans.side_tables import local_frame
-from tallywick.plans.workspace import spread
 from tallywick.timing import Stopwatch, milliseconds
 
 _STUDY = (

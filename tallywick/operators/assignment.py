@@ -42,6 +42,16 @@ def assign_nearest_center(points: DataFrame, centers: DataFrame) -> DataFrame:
     ).drop("_nearest")
 
 
+def with_size_and_cost(centers: DataFrame, points: DataFrame) -> DataFrame:
+    """Add each center's ``cluster_size`` and ``cost``, its points' summed squared distance."""
+    totals = (
+        assign_nearest_center(points, centers)
+        .groupBy("cluster_no")
+        .agg(F.count("*").alias("cluster_size"), F.sum("sq_distance").alias("cost"))
+    )
+    return centers.join(totals, "cluster_no", "left").fillna(0, ["cluster_size", "cost"])
+
+
 def center_set_migration(points: DataFrame, previous: DataFrame, current: DataFrame) -> DataFrame:
     """How many points of each previous cluster, and what share of it, go to each current one."""
     targets = {"previous": center_targets(previous), "current": center_targets(current)}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallywick.arguments import require_at_least
 from tallywick.operators.ratings import normalize_ratings, user_mean_rating
 from tallywick.plans import joins
+from tallywick.plans.partitioning import laid_out
 from tallywick.plans.ranking import with_rank
 from tallywick.plans.side_tables import SideTable
 from tallywick.plans.workspace import cached, materialize
@@ -97,8 +98,8 @@ def user_and_product_biases(reviews: DataFrame, iterations: int) -> DataFrame:
     pairs = joins.with_salt(pairs, "user_id", "user_salt", spread_by="product_id")
     pairs = joins.with_salt(pairs, "product_id", "product_salt", spread_by="user_id")
     with (
-        cached(joins.laid_out(pairs, "user_id", "user_salt")) as by_user,
-        cached(joins.laid_out(pairs, "product_id", "product_salt")) as by_product,
+        cached(laid_out(pairs, "user_id", "user_salt")) as by_user,
+        cached(laid_out(pairs, "product_id", "product_salt")) as by_product,
     ):
         users = _mean_residuals(by_user.withColumn("bias", F.lit(0.0)), "user")
         for _ in range(iterations - 1):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallywick.arguments import require_positive
 from tallywick.operators.vocabulary import tokens_with_line_starts
 from tallywick.operators.words import tokenize
+from tallywick.plans.partitioning import task_neighbourhood
 
 # 2**14 HyperLogLog registers: at most 16 KB a sketch, with a standard error of 0.8%.
 _LOG_REGISTERS = 14
@@ -15,9 +16,6 @@ _LOG_REGISTERS = 14
 # A frequent-items sketch that tracks m words miscounts by less than 3 / m of all occurrences.
 _ERROR_TIMES_TRACKED = 3
 
-# Each task's sketch is first merged with those of this many neighbours.
-_SKETCHES_PER_MERGE = 256
-
 
 def vocabulary_sketches(documents: DataFrame) -> DataFrame:
     """``(file_name, n_lines, n_tokens, sketch)``: a small, mergeable summary of each file."""
@@ -58,15 +56,15 @@ def approx_frequent_words(documents: DataFrame, min_share: float, max_error: flo
     n_tracked = math.ceil(_ERROR_TIMES_TRACKED / max_error)
     most_reported = math.ceil(1 / (min_share - max_error))
 
-    neighbourhood = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
     sketches = (
-        tokenize(documents.withColumn("_neighbourhood", neighbourhood), ["_neighbourhood"])
+        tokenize(documents.withColumn("_neighbourhood", task_neighbourhood()), ["_neighbourhood"])
         .groupBy("_neighbourhood")
         .agg(
             F.count("*").alias("n_tokens"),
             F.expr(f"approx_top_k_accumulate(word, {n_tracked})").alias("sketch"),
         )
     )
+    # Grouping by a constant gives no row for an empty corpus, where there is no sketch to read.
     merged = sketches.groupBy(F.lit(0).alias("_corpus")).agg(
         F.sum("n_tokens").alias("n_tokens"),
         F.expr(f"approx_top_k_combine(sketch, {n_tracked})").alias("sketch"),

@@ -31,7 +31,8 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, n_rows: str) -> Da
     everything = lookup.select(F.col(key).alias("_route"), values.alias("_routed"))
     stand_in = F.spark_partition_id().cast(rows.schema[key].dataType)
     return (
-        rows.join(F.broadcast(hot), key, "left")
+        rows.where(F.isnotnull(key))
+        .join(F.broadcast(hot), key, "left")
         .withColumn("_route", F.when(F.isnull("_hot"), F.col(key)).otherwise(stand_in))
         .join(everything, "_route", "left")
         .withColumn("_values", F.coalesce("_hot", "_routed"))
@@ -55,11 +56,6 @@ def with_salt(rows: DataFrame, key: str, salt: str, spread_by: Column | str) ->
     )
 
 
-def laid_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition and sort by ``keys``. Once cached, joins on them neither move nor sort the rows."""
-    return rows.repartition(*keys).sortWithinPartitions(*keys)
-
-
 def for_each_salt(lookup: DataFrame, salt: str) -> DataFrame:
     """Repeat each row for every salt up to the greatest, which its ``salt`` column holds."""
     return lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salt)))

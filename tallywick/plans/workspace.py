@@ -52,10 +52,3 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
-
-
-def spread(frame: DataFrame, min_partitions: int | None) -> DataFrame:
-    """Give ``frame`` at least this many partitions. Large inputs already have, and don't move."""
-    if min_partitions is None or frame.rdd.getNumPartitions() >= min_partitions:
-        return frame
-    return frame.repartition(min_partitions)

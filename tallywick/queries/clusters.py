@@ -93,7 +93,7 @@ def silhouette_sample_size_study(
 
 
 def approx_silhouette_plain_distance(
-    spark: SparkSession, data_dir: str, t: int = 1500
+    spark: SparkSession, data_dir: str, t: int = 1000
 ) -> DataFrame:
     """Each cluster's textbook silhouette, with unsquared distances, estimated from a sample."""
     return plain_silhouette.approx_plain_silhouette(clustering(spark, data_dir), t)

@@ -7,7 +7,7 @@ from tallywick.functions.vectors import is_valid_vector
 from tallywick.operators.assignment import usable_points
 from tallywick.operators.ratings import usable_reviews
 from tallywick.operators.words import split_into_lines
-from tallywick.plans.workspace import spread
+from tallywick.plans.partitioning import spread
 from tallywick.sources.tables import DIMENSIONS, read_table
 
 

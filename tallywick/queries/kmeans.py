@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywick.kmeans import by_group, fitting, segments, selection, sweep
+from tallywick.kmeans import by_group, fitting, mllib, segments, selection, sweep
 from tallywick.plans.workspace import new_folder
 from tallywick.queries.inputs import centers, clustering, documents, points, reviews
 from tallywick.sources.tables import DIMENSIONS
@@ -22,6 +22,11 @@ def kmeans_fit(
     return write_table(clusters.coalesce(1), output or new_folder(spark, "centers"))
 
 
+def kmeans_fit_mllib(spark: SparkSession, data_dir: str, k: int = 9) -> DataFrame:
+    """The centers that MLlib's k-means learns for ``feature_points``."""
+    return mllib.kmeans_fit_mllib(points(spark, data_dir, "feature_points"), k)
+
+
 def kmeans_fit_on_sample(
     spark: SparkSession, data_dir: str, k: int = 9, sample_size: int = 2000
 ) -> DataFrame:

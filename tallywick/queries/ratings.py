@@ -59,9 +59,8 @@ def write_ranking_report(
 ) -> DataFrame:
     """Write the ranking of all products as text files, and return it with its lines."""
     ranking = ratings.rank_products(reviews(spark, data_dir))
-    report = ranking.withColumn("report_line", writers.ranking_line())
-    writers.write_report(report, output or new_folder(spark, "ranking"), "%s", ["report_line"])
-    return report
+    writers.write_ranking(ranking, output or new_folder(spark, "ranking"))
+    return ranking.withColumn("report_line", writers.ranking_line())
 
 
 def write_top_products_report(
@@ -69,8 +68,7 @@ def write_top_products_report(
 ) -> DataFrame:
     """Write the best products as report lines, and return the lines as written."""
     output = output or new_folder(spark, "top-products")
-    top = top_products(spark, data_dir, n).orderBy("rank_no")
-    writers.write_report(top, output, "%s", [writers.ranking_line()])
+    writers.write_ranking(top_products(spark, data_dir, n).orderBy("rank_no"), output)
     return spark.read.text(output).toDF("report_line")
 
 

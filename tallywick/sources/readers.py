@@ -9,8 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallywick.plans.partitioning import spread
 from tallywick.plans.side_tables import SideTable
-from tallywick.plans.workspace import materialize, spread
+from tallywick.plans.workspace import materialize
 from tallywick.sources.line_formats import (
     LineFormat,
     labeled_point_format,

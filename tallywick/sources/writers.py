@@ -26,10 +26,18 @@ def write_report(
     rows.select(F.format_string(template, *columns)).write.text(path)
 
 
+def ranking_fields() -> list[Column]:
+    """What fills ``RANKING_TEMPLATE`` for a row with ``product_id`` and ``max_norm_rating``."""
+    return [F.col("product_id"), F.round("max_norm_rating", _RANKING_DECIMALS)]
+
+
 def ranking_line() -> Column:
-    """The report line of a row with ``product_id`` and ``max_norm_rating``."""
-    score = F.round("max_norm_rating", _RANKING_DECIMALS)
-    return F.format_string(RANKING_TEMPLATE, "product_id", score)
+    return F.format_string(RANKING_TEMPLATE, *ranking_fields())
+
+
+def write_ranking(ranking: DataFrame, path: str) -> None:
+    """Write a line such as ``Product p1 maxNormRating 2.6666667`` for each row, in row order."""
+    write_report(ranking, path, RANKING_TEMPLATE, ranking_fields())
 
 
 def write_labeled_points(clustering: DataFrame, path: str) -> None:

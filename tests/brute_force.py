@@ -85,8 +85,11 @@ def scores(points, labels, sampled=None, t: float = math.inf) -> tuple[np.ndarra
     return a, b, (b - a) / np.maximum(a, b)
 
 
-def silhouette(points, labels, sampled=None, t: float = math.inf) -> float:
-    return scores(points, labels, sampled, t)[2].mean()
+def silhouette(points, labels, sampled=None, t: float = math.inf) -> float | None:
+    """The mean score, or ``None`` if any point's is undefined."""
+    with np.errstate(invalid="ignore"):
+        mean = scores(points, labels, sampled, t)[2].mean()
+    return None if np.isnan(mean) else mean
 
 
 def textbook_scores(points: np.ndarray, labels: np.ndarray) -> np.ndarray:

@@ -2,10 +2,8 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 
-from tallywick.kmeans import fitting, lloyd, selection, sweep
+from tallywick.kmeans import fitting, lloyd, mllib, selection, sweep
 from tallywick.kmeans.packed import PackedPoints
 from tallywick.operators.assignment import assign_nearest_center
 from tallywick.plans.side_tables import local_frame
@@ -83,9 +81,11 @@ def test_a_center_without_points_is_given_some(spark, points, n_clusters, max_it
 @pytest.mark.parametrize(("table", "k"), [("feature_points", 9), ("wide_points", 5)])
 def test_the_cost_is_as_low_as_mllibs(spark, data_dirs, table, k):
     points = inputs.points(spark, data_dirs["generated"], table)
-    model = KMeans(k=k, seed=1).fit(points.select(array_to_vector("features").alias("features")))
-    cost = column(fitting.kmeans_fit(points, k).collect(), "cost").sum()
-    assert cost <= 1.02 * model.summary.trainingCost
+    own, mllibs = (
+        column(fit_with(points, k).collect(), "cost").sum()
+        for fit_with in (fitting.kmeans_fit, mllib.kmeans_fit_mllib)
+    )
+    assert own <= 1.02 * mllibs
 
 
 def test_lost_blocks_are_rebuilt_and_the_cache_is_released(spark, planted):

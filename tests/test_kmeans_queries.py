@@ -51,6 +51,13 @@ def test_saved_centers_give_the_reported_assignment(spark, data_dir, tmp_path):
     assert_same_rows(again.groupBy("cluster_no").count(), sizes)
 
 
+def test_mllibs_centers_are_measured_like_any_others(spark, data_dir):
+    points = points_of(data_dir, "feature_points")
+    clusters = sorted(kmeans.kmeans_fit_mllib(spark, data_dir).collect())
+    assert_settled(points, column(clusters, "center"), 9)
+    assert_describes_centers(points, clusters)
+
+
 def test_centers_from_a_sample_fit_all_points(spark, data_dir):
     points = points_of(data_dir, "feature_points")
     clusters = sorted(kmeans.kmeans_fit_on_sample(spark, data_dir).collect())
@@ -163,6 +170,7 @@ def test_document_clusters(spark, data_dir):
     ("query", "expected"),
     [
         (kmeans.kmeans_fit, []),
+        (kmeans.kmeans_fit_mllib, []),
         (kmeans.kmeans_fit_on_sample, []),
         (kmeans.kmeans_standardized, []),
         (kmeans.kmeans_sweep, [(k, 0.0, None) for k in range(8, 13)]),
