@@ -4,6 +4,8 @@ from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.sql import SparkSession
+
 from tallywick.functions.draws import DEFAULT_SEED
 from tallywick.jobs.clustering_evaluation import evaluate_clustering_files
 from tallywick.jobs.file_intake import AUDITED_KINDS, LOADERS, audit_input, load_files
@@ -11,7 +13,6 @@ from tallywick.jobs.kmeans_sweep import sweep_point_files
 from tallywick.jobs.product_ranking import rank_products_in_files
 from tallywick.jobs.report import Report
 from tallywick.jobs.word_statistics import count_words_in_files
-from tallywick.session import create_session
 
 _PATH_HELP = "a text file, a folder or a glob"
 _PARTITIONS_HELP = "least number of input partitions"
@@ -31,6 +32,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         report.save(report_file)
 
 
+def create_session() -> SparkSession:
+    """A session whose master, resources and checkpoint folder come from ``spark-submit``."""
+    return SparkSession.builder.appName("tallywick").config("spark.ui.enabled", False).getOrCreate()
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallywick", description="Rankings, words and clusters on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -39,9 +39,9 @@ def sampled_silhouettes(
             totals.append(cluster_totals(block[possible[drawn]], fit.centers, labels[drawn]))
         return totals
 
-    samples = [Fit.from_totals(f.centers, s) for f, s in zip(fits, points.sum(sample_totals))]
     targets = [
-        _targets(sample, np.minimum(t, fit.sizes)) for sample, fit, t in zip(samples, fits, t_values)
+        _targets(Fit.from_totals(fit.centers, totals), np.minimum(t, fit.sizes))
+        for fit, t, totals in zip(fits, t_values, points.sum(sample_totals))
     ]
     return _mean_scores(points, fits, targets, b_cap)
 

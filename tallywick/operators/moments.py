@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallywick.functions.kernels import Targets
-from tallywick.functions.numeric import is_finite
 from tallywick.functions.vectors import squared_distance
 from tallywick.plans.side_tables import SideTable
 
@@ -39,20 +38,17 @@ def coordinate_moments(
     """
     features = F.col("features").cast("array<double>")
     members = features if where is None else F.when(where, features)
-    dimension = F.coalesce(F.array_size(features), F.lit(0))
-    # Whole parts add up exactly, which keeps the mean precise under a large offset.
-    whole = F.rint("x")
     return (
-        points.withColumn("dimension", dimension)
+        points.withColumn("dimension", F.expr("coalesce(array_size(features), 0)"))
         .select(*by, "dimension", F.posexplode_outer(members).alias("axis", "x"))
         .groupBy(*by, "dimension", "axis")
         .agg(
-            F.count("*").alias("n"),
-            F.bool_and(F.isnull("axis") | is_finite("x")).alias("all_finite"),
-            ((F.sum(whole) + F.sum(F.col("x") - whole)) / F.count("*")).alias("mean"),
-            F.var_pop("x").alias("variance"),
-            F.min("x").alias("low"),
-            F.max("x").alias("high"),
+            F.expr("count(*) AS n"),
+            F.expr("count_if(abs(x) < double('inf')) AS n_finite"),
+            # Whole parts add up exactly, which keeps the mean precise under a large offset.
+            F.expr("(sum(rint(x)) + sum(x - rint(x))) / count(*) AS mean"),
+            F.expr("var_pop(x) AS variance"),
+            F.expr("if(min(x) = max(x), min(x), NULL) AS constant"),
         )
     )
 
@@ -60,24 +56,23 @@ def coordinate_moments(
 def gather_moments(coordinates: DataFrame, by: Sequence[str] = ("cluster_no",)) -> DataFrame:
     """The second half of :func:`cluster_moments`: one row per cluster."""
     # A constant coordinate is taken as it is, so that equal points are exactly 0 apart.
-    is_constant = F.col("low") == F.col("high")
-    mean = F.when(is_constant, F.col("low")).otherwise(F.col("mean"))
-    variance = F.when(is_constant, 0.0).otherwise(F.col("variance"))
-
-    def of_members(value: Column) -> Column:
-        return F.when(F.isnotnull("axis"), value)
-
-    axis = F.struct("axis", mean.alias("mean"), variance.alias("variance"))
-    axes = F.sort_array(F.collect_list(of_members(axis)))
-    is_ragged = (F.min("dimension") == 0) | (F.min("dimension") < F.max("dimension"))
-    is_faulty = is_ragged | ~F.bool_and("all_finite")
-    return coordinates.groupBy(*by).agg(
-        F.sum(F.when(F.coalesce("axis", F.lit(0)) == 0, F.col("n"))).alias("cluster_size"),
-        F.max("dimension").alias("dimension"),
-        F.coalesce(F.max(of_members(F.col("n"))), F.lit(0)).alias("n_members"),
+    exact = coordinates.withColumns(
+        {
+            "mean": F.expr("coalesce(constant, mean)"),
+            "variance": F.expr("if(constant IS NULL, variance, 0)"),
+        }
+    )
+    axes = F.expr("sort_array(collect_list((axis, mean, variance)) FILTER (WHERE axis >= 0))")
+    is_faulty = F.expr(
+        "min(dimension) < greatest(max(dimension), 1) OR any(axis >= 0 AND n_finite < n)"
+    )
+    return exact.groupBy(*by).agg(
+        F.expr("sum(n) FILTER (WHERE axis IS NULL OR axis = 0) AS cluster_size"),
+        F.expr("max(dimension) AS dimension"),
+        F.expr("sum(if(axis = 0, n, 0)) AS n_members"),
         F.when(is_faulty, F.raise_error(_BAD_POINTS)).otherwise(axes["mean"]).alias("centroid"),
         axes["variance"].alias("variance"),
-        F.coalesce(F.sum(variance * F.col("n")), F.lit(0.0)).alias("scatter"),
+        F.expr("coalesce(sum(variance * n), 0) AS scatter"),
     )
 
 

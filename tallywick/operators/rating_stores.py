@@ -10,7 +10,7 @@ from tallywick.functions.numeric import epoch_seconds
 from tallywick.operators import ratings
 from tallywick.sources.audit import MERGED_FILES, unmerged_files
 from tallywick.sources.line_formats import review_format
-from tallywick.sources.versions import Draft, VersionedStore
+from tallywick.sources.versions import MAX_PARTS, Draft, VersionedStore
 
 # A score that moves by no more than this has only been summed in another order.
 SCORE_NOISE = 1e-9
@@ -20,11 +20,13 @@ class LatestRatings:
     """Each user's latest rating of each product.
 
     A missing time is earlier than any other and ties go to the higher rating, so neither the
-    order of merges nor merging the same lines twice makes a difference.
+    order of merges nor merging the same lines twice makes a difference. With ``max_parts`` above
+    1, the table is rewritten only once in that many merges, which suits frequent small ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = 1):
         self.store = VersionedStore(spark, path)
+        self._max_parts = max_parts
 
     def merge_history(self, reviews: DataFrame) -> None:
         """Merge stored reviews, whose ``reviewed_at`` is a zoneless UTC time."""
@@ -36,11 +38,11 @@ class LatestRatings:
 
     def read(self) -> DataFrame:
         """``(user_id, product_id, rating, review_time)``, the time in seconds since 1970."""
-        return self.store.read("ratings")
+        return self.store.read("ratings", latest_per_pair)
 
     def _merge(self, reviews: DataFrame) -> None:
         with self.store.new_version() as draft:
-            draft.merge("ratings", latest_per_pair(reviews), latest_per_pair)
+            draft.merge("ratings", latest_per_pair(reviews), latest_per_pair, self._max_parts)
 
 
 def latest_per_pair(reviews: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ class ProductScores:
     @staticmethod
     def _add(draft: Draft, reviews: DataFrame) -> None:
         draft.merge("users", ratings.user_tallies(reviews), ratings.add_user_tallies)
-        draft.append("best_ratings", ratings.best_ratings(reviews))
+        draft.merge("best_ratings", ratings.best_ratings(reviews), ratings.best_ratings, MAX_PARTS)
         scores = ratings.max_normalized_rating(draft.read("best_ratings"), draft.read("users"))
         if "scores" in draft:
             old = draft.read("scores").select("product_id", F.col("new_score").alias("old_score"))

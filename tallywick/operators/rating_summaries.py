@@ -11,6 +11,8 @@ from tallywick.plans.ranking import with_rank
 from tallywick.plans.side_tables import SideTable
 from tallywick.plans.workspace import cached, materialize
 
+BEST_SELLER_REVIEWS = 50_000
+
 
 def product_rating_summary(reviews: DataFrame) -> DataFrame:
     """Each product's counts and mean rating, and the spread of its normalized ratings.
@@ -20,11 +22,10 @@ def product_rating_summary(reviews: DataFrame) -> DataFrame:
     """
     reviews = reviews.select("product_id", "user_id", "rating")
     sizes = reviews.groupBy("product_id").agg(F.count("*").alias("size"))
-    best_sellers = SideTable(sizes.where(F.col("size") >= joins.HOT_KEY_ROWS))
+    large = sizes.where(F.col("size") >= BEST_SELLER_REVIEWS)
+    best_sellers = SideTable(joins.hottest_keys(large, "product_id", "size"))
     if best_sellers.n_rows == 0:
         return _summarize_within_tasks(normalize_ratings(reviews))
-    if not best_sellers.is_small:
-        return _summarize_across_tasks(normalize_ratings(reviews))
     users = materialize(user_mean_rating(reviews))
     ordinary, hot = (
         normalize_ratings(reviews.join(F.broadcast(best_sellers.frame), "product_id", how), users)

@@ -37,7 +37,7 @@ def normalize_ratings(reviews: DataFrame, users: DataFrame | None = None) -> Dat
     """
     users = user_mean_rating(reviews) if users is None else users
     means = users.select("user_id", "n_reviews", "mean_rating")
-    return _with_norm_rating(join_skewed(reviews, means, "user_id", "n_reviews"))
+    return _with_norm_rating(join_skewed(reviews, means, "user_id", "n_reviews", ["product_id"]))
 
 
 def max_normalized_rating(reviews: DataFrame, users: DataFrame | None = None) -> DataFrame:

@@ -72,7 +72,7 @@ def stratified_sample(
 def mark_samples(
     clustering: DataFrame, t_values: Sequence[int], seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Repeat every point for each ``t``, with its ``cluster_size`` and whether it is ``sampled``."""
+    """Repeat every point for each ``t``, adding ``cluster_size`` and ``sampled``."""
     require_positive(t=min(t_values))
     return (
         with_cluster_size(clustering)

@@ -203,7 +203,7 @@ def sample_size_study(
 def with_scores(
     clustering: DataFrame, targets: Iterable[Targets], b_cap: float | None = None
 ) -> DataFrame:
-    """Add ``a``, ``b`` and ``silhouette``, with distances to clusters as ``targets`` define them."""
+    """Add ``a``, ``b`` and ``silhouette``, with the distances that ``targets`` define."""
     compared = with_nearest(clustering, {"_nearest": targets}, own="cluster_no")
     a, b = F.col("_nearest.own_distance"), F.col("_nearest.distance")
     if b_cap is not None:

@@ -12,11 +12,12 @@ class WordCounts:
     """Word counts in which each file counts once, however often it is delivered.
 
     The counts and the list of merged files are published together, so a merge that stops can be
-    rerun.
+    rerun. With ``max_parts`` above 1, the table is rewritten only once in that many merges.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = 1):
         self.store = VersionedStore(spark, path)
+        self._max_parts = max_parts
 
     def merge_lines(self, lines: DataFrame) -> int:
         """Add the ``(file_name, line)`` rows of files not merged before; return how many files."""
@@ -27,13 +28,13 @@ class WordCounts:
             in_files = word_count(new_lines.withColumnRenamed("line", "text"), ["file_name"])
             counts = add_counts(in_files.select("word", "n", F.lit(1).alias("n_files")))
             with self.store.new_version() as draft:
-                draft.merge("counts", counts, add_counts)
+                draft.merge("counts", counts, add_counts, self._max_parts)
                 draft.append(MERGED_FILES, files.frame)
         return files.n_rows
 
     def read(self) -> DataFrame:
         """``(word, n, n_files)``."""
-        return self.store.read("counts")
+        return self.store.read("counts", add_counts)
 
     def merged_files(self) -> DataFrame:
         """``(file_name, n_lines)`` for every file that has been counted."""

@@ -109,7 +109,7 @@ def word_count_by_file(documents: DataFrame) -> DataFrame:
     overall = in_files.groupBy("word").agg(
         F.sum("n_in_file").alias("n"), F.count("*").alias("n_files")
     )
-    return join_skewed(in_files, overall, "word", "n_files").drop("n_files")
+    return join_skewed(in_files, overall, "word", "n_files", ["file_name"]).drop("n_files")
 
 
 def top_words(documents: DataFrame, group: str, n: int) -> DataFrame:

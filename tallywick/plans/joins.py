@@ -4,12 +4,16 @@ Adaptive execution cannot split a skewed join whose other side is an aggregate o
 and that is the shape of every join here, so hot keys are handled explicitly.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywick.plans.partitioning import enough_pieces
+
 # A key is hot from this many rows on. Only the hottest are broadcast, which bounds the broadcast
 # and leaves no other key with more than 1 / MAX_HOT_KEYS of the table.
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 10_000
 
 
@@ -19,17 +23,19 @@ def hottest_keys(lookup: DataFrame, key: str, n_rows: str) -> DataFrame:
     return hot.orderBy(F.desc(n_rows), key).limit(MAX_HOT_KEYS)
 
 
-def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, n_rows: str) -> DataFrame:
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, key: str, n_rows: str, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Inner join on a string or integer ``key``, which is unique in ``lookup``.
 
     ``n_rows`` is the column of ``lookup`` that tells how many rows have each key. Rows with a
-    hot key get their values from a broadcast and cross the shuffle under a stand-in key that
-    spreads them evenly; whatever the stand-in matches is ignored.
+    hot key get their values from a broadcast and cross the shuffle under a stand-in key, a hash of
+    their input partition and the columns ``spread_by``. Whatever the stand-in matches is ignored.
     """
     values = F.struct(*(name for name in lookup.columns if name != key))
     hot = hottest_keys(lookup, key, n_rows).select(key, values.alias("_hot"))
     everything = lookup.select(F.col(key).alias("_route"), values.alias("_routed"))
-    stand_in = F.spark_partition_id().cast(rows.schema[key].dataType)
+    stand_in = F.hash(F.spark_partition_id(), *spread_by).cast(rows.schema[key].dataType)
     return (
         rows.where(F.isnotnull(key))
         .join(F.broadcast(hot), key, "left")
@@ -42,13 +48,14 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, n_rows: str) -> Da
 
 
 def with_salt(rows: DataFrame, key: str, salt: str, spread_by: Column | str) -> DataFrame:
-    """Add a ``salt`` that cuts each hot key into pieces of about ``HOT_KEY_ROWS`` rows.
+    """Add a ``salt`` that cuts each hot key into pieces, more of them the hotter it is.
 
     Other keys get salt 0. An iterative job partitions its large table by key and salt once, and
     from then on moves only the small side, through :func:`for_each_salt`.
     """
     sizes = rows.groupBy(key).agg(F.count("*").alias("_n_rows"))
-    n_pieces = F.coalesce(F.ceil(F.col("_n_rows") / HOT_KEY_ROWS), F.lit(1))
+    wanted = F.coalesce(F.ceil(F.col("_n_rows") / HOT_KEY_ROWS), F.lit(1))
+    n_pieces = F.least(wanted, F.lit(enough_pieces(rows)))
     return (
         rows.join(F.broadcast(hottest_keys(sizes, key, "_n_rows")), key, "left")
         .withColumn(salt, F.pmod(F.xxhash64(spread_by), n_pieces).cast("int"))

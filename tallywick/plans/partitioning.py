@@ -4,6 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TASKS_PER_NEIGHBOURHOOD = 256
+_PIECES_PER_PARTITION = 8
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def enough_pieces(frame: DataFrame) -> int:
+    """Into how many pieces to cut a hot key so that hashing spreads it over a whole shuffle."""
+    return _PIECES_PER_PARTITION * shuffle_partitions(frame)
 
 
 def spread(frame: DataFrame, min_partitions: int | None) -> DataFrame:

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywick.plans.partitioning import enough_pieces, shuffle_partitions
+
 # The copies of a line are numbered in runs of this many, each of which may go to another task.
-COPIES_PER_RUN = 100_000
+COPIES_PER_RUN = 10_000
 
 
 def with_content_ids(lines: DataFrame, name: str) -> DataFrame:
@@ -15,15 +17,9 @@ def with_content_ids(lines: DataFrame, name: str) -> DataFrame:
     """
     counted = lines.groupBy("line").agg(F.count("*").alias("n_copies"))
     first_runs = counted.withColumn("start", F.lit(1).cast("long"))
-    later_starts = F.sequence(F.lit(COPIES_PER_RUN + 1), "n_copies", F.lit(COPIES_PER_RUN))
-    later_runs = (
-        counted.where(F.col("n_copies") > COPIES_PER_RUN)
-        .withColumn("start", F.explode(later_starts))
-        .repartition(lines.sparkSession.sparkContext.defaultParallelism, "line", "start")
-    )
     end = F.least(F.col("start") + (COPIES_PER_RUN - 1), "n_copies")
     return (
-        first_runs.unionByName(later_runs)
+        first_runs.unionByName(_later_runs(counted))
         .withColumn("digest", _digest("line"))
         .withColumn("copy_no", F.explode(F.sequence("start", end)))
         .select(F.concat_ws("-", "digest", "copy_no").alias(name), "line")
@@ -39,6 +35,20 @@ def with_position_ids(lines: DataFrame, name: str) -> DataFrame:
     return lines.select(F.monotonically_increasing_id().alias(name), "line")
 
 
+def _later_runs(counted: DataFrame) -> DataFrame:
+    """The ``start`` of every run but a line's first, dealt out over all tasks."""
+    stride = F.lit(enough_pieces(counted) * COPIES_PER_RUN).cast("long")
+    leads = F.sequence(
+        F.lit(COPIES_PER_RUN + 1), F.least("n_copies", stride + 1), F.lit(COPIES_PER_RUN)
+    )
+    return (
+        counted.where(F.col("n_copies") > COPIES_PER_RUN)
+        .withColumn("start", F.explode(leads))
+        .repartition(shuffle_partitions(counted), "line", "start")
+        .withColumn("start", F.explode(F.sequence("start", "n_copies", stride)))
+    )
+
+
 def _digest(line: str) -> Column:
     """128 bits of SHA-256, in hex."""
     return F.substring(F.sha2(line, 256), 1, 32)

@@ -18,6 +18,12 @@ from pyspark.sql.types import StructType
 
 from tallywick.sources.folders import Folder
 
+# Folds all rows of a key into one row with the same columns.
+Combine = Callable[[DataFrame], DataFrame]
+
+# A table that takes many small merges is rewritten when it has this many parts.
+MAX_PARTS = 16
+
 _MANIFEST = "_manifest.json"
 _VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]{32}")
 
@@ -38,8 +44,10 @@ class Version:
         """The Parquet folders that make up a table, relative to the store."""
         return self.tables[table]["parts"] if table in self else []
 
-    def read(self, table: str) -> DataFrame:
-        return self._read_parts(table, self.parts(table))
+    def read(self, table: str, combine: Combine | None = None) -> DataFrame:
+        """A table's rows, folded by ``combine`` if merges have left it in several parts."""
+        rows = self._read_parts(table, self.parts(table))
+        return combine(rows) if combine and len(self.parts(table)) > 1 else rows
 
     def _read_parts(self, table: str, parts: list[str]) -> DataFrame:
         schema = StructType.fromJson(self.tables[table]["schema"])
@@ -61,17 +69,11 @@ class Draft(Version):
         """Add ``rows`` to the table, and return them as written."""
         return self._write(table, rows, kept_parts=self.parts(table))
 
-    def merge(
-        self,
-        table: str,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        max_parts: int = 1,
-    ) -> None:
-        """Add ``rows``, one for each key, to a table whose rows ``combine`` folds by key.
+    def merge(self, table: str, rows: DataFrame, combine: Combine, max_parts: int = 1) -> None:
+        """Insert or update ``rows``, which have one row for each key.
 
         The table is rewritten only when it would exceed ``max_parts`` parts. Until then a merge
-        writes just its own rows, and readers apply ``combine`` themselves.
+        writes just its own rows, and :meth:`read` combines them with the rest.
         """
         if len(self.parts(table)) < max_parts:
             self.append(table, rows)
@@ -103,12 +105,12 @@ class VersionedStore:
     def latest(self) -> Version | None:
         return next(self.versions(), None)
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, combine: Combine | None = None) -> DataFrame:
         """A table of the latest version."""
         latest = self.latest()
         if latest is None or table not in latest:
             raise FileNotFoundError(f"no table {table!r} has been written to {self._root.path}")
-        return latest.read(table)
+        return latest.read(table, combine)
 
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[Draft]:

@@ -1,14 +1,21 @@
 """What all streaming jobs share: a checkpoint, a trigger, and exactly-once publishing."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallywick.sources.versions import Draft, VersionedStore
 
-# A table that grows with the stream is compacted when it has this many parts.
-MAX_PARTS = 16
+# Settings for state that grows with the stream and so must not live on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
@@ -26,6 +33,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    default_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, path: str):
         self.store = VersionedStore(spark, f"{path}/tables")
@@ -51,7 +59,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", self._checkpoint)
             .foreachBatch(self._publish_once)
         )
-        return triggered(writer, interval).start()
+        with _unless_set(rows.sparkSession, self.default_settings):
+            return triggered(writer, interval).start()
 
     def catch_up(self, rows: DataFrame) -> None:
         """Process whatever has arrived, then stop."""
@@ -64,3 +73,16 @@ class StreamJob(ABC):
         else:
             with self.store.new_version(batch_no) as draft:
                 self.publish(batch, draft)
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings while a query starts, which is when it takes its own copy of them."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in missing:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

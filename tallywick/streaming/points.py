@@ -122,7 +122,9 @@ class KMeansStream(StreamJob):
         pull = F.col("cluster_size") / n_assigned
         moved = F.zip_with("center", "centroid", lambda old, new: new + (old - new) * (1 - pull))
         updated = centers.join(arrivals, "cluster_no", "left").select(
-            "cluster_no", F.coalesce(moved, "center").alias("center"), n_assigned.alias("n_assigned")
+            "cluster_no",
+            F.coalesce(moved, "center").alias("center"),
+            n_assigned.alias("n_assigned"),
         )
         draft.replace("centers", updated)
 

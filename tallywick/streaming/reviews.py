@@ -8,8 +8,8 @@ from tallywick.arguments import require_at_least
 from tallywick.operators import ratings
 from tallywick.plans.workspace import cached
 from tallywick.sources.line_formats import review_format
-from tallywick.sources.versions import Draft
-from tallywick.streaming.base import MAX_PARTS, StreamJob, triggered
+from tallywick.sources.versions import MAX_PARTS, Draft
+from tallywick.streaming.base import STATE_ON_DISK, StreamJob, triggered
 
 
 class ReviewIngest:
@@ -82,7 +82,7 @@ class ProductRankingStream(StreamJob):
             tallies, best = ratings.user_tallies(batch), ratings.best_ratings(batch)
             draft.merge("users", tallies, ratings.add_user_tallies, MAX_PARTS)
             draft.merge("best_ratings", best, ratings.best_ratings, MAX_PARTS)
-        users = ratings.add_user_tallies(draft.read("users"))
+        users = draft.read("users", ratings.add_user_tallies)
         draft.replace("ranking", ratings.top_products(draft.read("best_ratings"), self._n, users))
 
     def read(self) -> DataFrame:
@@ -94,11 +94,11 @@ class DailyRatingsStream(StreamJob):
     """Keep daily figures from a feed that delivers some reviews late or twice.
 
     A ``review_id`` counts once however far apart its copies arrive, and no review is too late.
-    There is therefore no watermark, and Spark's state store keeps every id: use RocksDB for it,
-    as :func:`tallywick.session.create_session` does.
+    There is therefore no watermark, and Spark's state store keeps every id.
     """
 
     output_mode = "complete"
+    default_settings = STATE_ON_DISK
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         is_late = F.col("received_at") > F.col("reviewed_at") + F.expr("INTERVAL 24 HOURS")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from tallywick.operators.words import add_counts, word_and_line_count
-from tallywick.sources.versions import Draft
-from tallywick.streaming.base import MAX_PARTS, StreamJob
+from tallywick.sources.versions import MAX_PARTS, Draft
+from tallywick.streaming.base import StreamJob
 
 
 class WordCountStream(StreamJob):
@@ -19,4 +19,4 @@ class WordCountStream(StreamJob):
 
     def read(self) -> DataFrame:
         """``(word, n, n_lines)``: each word's occurrences, and the documents that hold it."""
-        return add_counts(self.store.read("counts"))
+        return self.store.read("counts", add_counts)

@@ -5,11 +5,21 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallywick.kmeans import packed
-from tallywick.operators import plain_silhouette, ratings
+from tallywick.operators import plain_silhouette, rating_summaries, ratings
 from tallywick.plans import joins, ranking, side_tables
 from tallywick.sources import line_ids
 from tests import awkward_tables
 
+# Thousands of tiny jobs spend their time compiling and planning, which these settings shorten.
+_QUICK_JOBS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+    "spark.sql.codegen.cache.maxEntries": 5000,
+    "spark.shuffle.sort.bypassMergeThreshold": 1,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,6 +32,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", 8)
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config(map=_QUICK_JOBS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -64,6 +75,7 @@ def as_if_large(monkeypatch, settings):
     monkeypatch.setattr(side_tables, "MAX_SHIPPED_ROWS", 3)
     monkeypatch.setattr(ranking, "MAX_ROWS_IN_ONE_TASK", 3)
     monkeypatch.setattr(ratings, "LEADING_USERS", 3)
+    monkeypatch.setattr(rating_summaries, "BEST_SELLER_REVIEWS", 4)
     monkeypatch.setattr(line_ids, "COPIES_PER_RUN", 2)
     monkeypatch.setattr(packed, "MAX_COLLECTED_VALUES", 0)
     monkeypatch.setattr(plain_silhouette, "MAX_SHIPPED_POINTS", 1)

@@ -6,7 +6,7 @@ from statistics import fmean, median
 
 import pytest
 
-from tallywick.operators import ratings
+from tallywick.operators import rating_summaries, ratings
 from tallywick.operators.rating_summaries import product_rating_summary, user_and_product_biases
 from tallywick.plans import joins
 from tallywick.plans.side_tables import local_frame
@@ -80,8 +80,8 @@ def test_a_clear_top_list_shuffles_no_reviews(spark, monkeypatch, settings):
 def test_all_products_that_tie_at_the_cut_are_kept(spark, monkeypatch):
     monkeypatch.setattr(ratings, "LEADING_USERS", 5)
     rows = [(i, f"p{i}", f"u{i}", 3.0) for i in range(40)]
-    reviews = local_frame(spark, rows, "review_id long, product_id string, user_id string, rating double")
-    top = ratings.top_products_with_evidence(reviews, 2)
+    schema = "review_id long, product_id string, user_id string, rating double"
+    top = ratings.top_products_with_evidence(local_frame(spark, rows, schema), 2)
     assert_same_rows(top.select("rank_no", "review_id"), [(1, i) for i in range(40)])
 
 
@@ -99,6 +99,7 @@ def test_a_users_normalized_ratings_add_up_to_zero_and_ignore_a_shift(spark):
 @pytest.mark.parametrize("seed", [5, 6, 7])
 def test_a_best_sellers_median_is_exact(spark, monkeypatch, seed):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+    monkeypatch.setattr(rating_summaries, "BEST_SELLER_REVIEWS", 100)
     rows = random_reviews(seed, 30)
     expected = [(product, median(own)) for product, own in normalized_by_product(rows).items()]
     summary = product_rating_summary(reviews_frame(spark, rows))

@@ -46,10 +46,10 @@ def test_sample_holds_about_t_unchanged_points_of_each_cluster(spark, data_dir,
 
 def test_sample_sizes_count_the_sample_and_keep_missed_clusters(spark, data_dir, clustering):
     ids, _, labels = clustering
-    expected = []
+    sizes, expected = Counter(labels.tolist()), []
     for t in (1, 100):
         counts = Counter(labels[drawn(spark, data_dir, ids, t)])
-        expected += [(t, no, n, min(t, n), counts[no]) for no, n in Counter(labels.tolist()).items()]
+        expected += [(t, no, n, min(t, n), counts[no]) for no, n in sizes.items()]
     assert_same_rows(clusters.sample_cluster_sizes(spark, data_dir), expected)
 
 

@@ -76,12 +76,13 @@ def test_merged_parts_are_compacted_and_old_versions_stay_readable(spark, tmp_pa
             draft.merge("counts", one_count(spark), add_counts, max_parts=3)
     versions = list(store.versions())
     assert [len(version.parts("counts")) for version in versions] == [2, 1, 3, 2, 1]
-    assert [add_counts(version.read("counts")).first().n for version in versions] == [5, 4, 3, 2, 1]
+    assert [each.read("counts", add_counts).first().n for each in versions] == [5, 4, 3, 2, 1]
     assert list(map(Path, store.superseded_folders())) == sorted(tmp_path.iterdir())[:3]
 
 
-def test_the_latest_rating_wins_whenever_it_arrives(spark, tmp_path, history, delivery):
-    latest = LatestRatings(spark, str(tmp_path))
+@pytest.mark.parametrize("max_parts", [1, 2])
+def test_the_latest_rating_wins_whenever_it_arrives(spark, tmp_path, history, delivery, max_parts):
+    latest = LatestRatings(spark, str(tmp_path), max_parts)
     latest.merge_history(history)
     before = latest.read().collect()
     lines = delivery(new=["p1,u1,1,99", "p2,u1,1,0", "p3,u2,4,100", "p4,u3,2,soon", "p4,u3"])
@@ -106,7 +107,8 @@ def test_a_new_review_moves_the_other_products_of_its_user(spark, tmp_path, hist
     assert scores.merge_lines(delivery(monday=["p4,u1,1"])) == 1
     scores.initialize(history)
     assert scores.merge_lines(delivery(monday=["p4,u1,1"])) == 0
-    assert_same_rows(scores.last_changes(), [("p1", 1.0, 2.0), ("p2", -1.0, 0.0), ("p4", None, -2.0)])
+    changes = [("p1", 1.0, 2.0), ("p2", -1.0, 0.0), ("p4", None, -2.0)]
+    assert_same_rows(scores.last_changes(), changes)
     assert_same_rows(scores.read(), [("p1", 2.0), ("p2", 0.0), ("p3", 0.0), ("p4", -2.0)])
 
 

@@ -1,5 +1,7 @@
 """Every stream must equal its batch counterpart after each delivery, across stops and restarts."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -65,6 +67,8 @@ def test_daily_ratings_count_each_review_once(spark, feed):
             for day, own in days.items()
         ]
         assert_same_rows(job.read(), expected)
+    assert any(Path(feed.job_dir).glob("checkpoint/state/**/*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_word_count(spark, feed, monkeypatch):

@@ -52,7 +52,7 @@ def test_compressed_files_are_read(spark, tmp_path):
 
 
 def test_ids_depend_only_on_the_lines(spark, tmp_path, monkeypatch):
-    lines = ["copy"] * 23 + ["a", "b", "b"]
+    lines = ["copy"] * 301 + ["c"] * 3 + ["a", "b", "b"]
     together = readers.read_documents(spark, text_file(tmp_path / "all.txt", lines)).collect()
     text_file(tmp_path / "parts/1.txt", lines[:9:-1])
     text_file(tmp_path / "parts/2.txt", lines[:10])

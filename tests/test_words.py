@@ -24,7 +24,8 @@ def all_strings(alphabet, max_length):
 
 
 def test_statistics_count_empty_words_and_utf16_units(spark):
-    assert_same_rows(vocabulary.vocabulary_statistics(documents_frame(spark, TEXTS)), [(5, 12, 8, 14, 1)])
+    statistics = vocabulary.vocabulary_statistics(documents_frame(spark, TEXTS))
+    assert_same_rows(statistics, [(5, 12, 8, 14, 1)])
 
 
 def test_documents_without_words_have_no_average_length(spark):
