@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 from tallywick.jobs.report import Report
+from tallywick.plans.side_tables import SideTable
 from tallywick.sources import loading, readers
 from tallywick.sources.audit import audit_files
 from tallywick.sources.line_formats import labeled_point_format, point_format, review_format
@@ -35,14 +36,14 @@ def audit_input(spark: SparkSession, kind: str, path: str, dimension: int | None
         if dimension is None:
             dimension = readers.commonest_dimension(lines, _POINT_FORMATS[kind](None))
         line_format = _POINT_FORMATS[kind](dimension)
-    audit = audit_files(lines, line_format)
+    audit = SideTable(audit_files(lines, line_format))
 
     def report_lines() -> Iterator[str]:
-        for file in audit.orderBy("file_name").toLocalIterator():
+        for file in audit.sorted_rows("file_name"):
             first = f", the first in line {file.first_bad_line_id}" if file.n_malformed else ""
             yield (
                 f"{file.file_name}: {file.n_lines} lines, {file.n_distinct} distinct,"
                 f" {file.n_empty} empty, {file.n_malformed} malformed{first}"
             )
 
-    return Report(audit, report_lines)
+    return Report(audit.frame, report_lines)

@@ -19,13 +19,13 @@ def rank_products_in_files(
     require_at_least(1, min_partitions=min_partitions)
     require_at_least(0, n=n)
     reviews = read_reviews(spark, path, strict=strict, min_partitions=min_partitions)
-    ranking = SideTable(top_products(reviews, n)).frame
+    ranking = SideTable(top_products(reviews, n).withColumn("line", ranking_line()))
 
     def lines() -> Iterator[str]:
         yield f"INPUT PARAMETERS: K={min_partitions} T={n} file={path}"
         yield ""
         yield "OUTPUT:"
-        for (line,) in ranking.orderBy("rank_no").select(ranking_line()).toLocalIterator():
-            yield line
+        for product in ranking.sorted_rows("rank_no"):
+            yield product.line
 
-    return Report(ranking, lines)
+    return Report(ranking.frame.drop("line"), lines)

@@ -22,6 +22,7 @@ from tallywick.kmeans.packed import PackedPoints
 from tallywick.kmeans.seeding import choose_starts
 from tallywick.operators.assignment import with_size_and_cost
 from tallywick.operators.moments import cluster_moments
+from tallywick.plans.ranking import collect_top
 from tallywick.plans.side_tables import local_frame
 from tallywick.timing import Stopwatch
 
@@ -140,7 +141,7 @@ def kmeans_convergence_trace(
 def first_points(points: DataFrame, k: int) -> np.ndarray:
     """The ``k`` points of least ``point_id``: a start that needs no seed."""
     check_model_size(k)
-    rows = points.orderBy("point_id").select("features").take(k)
+    rows = collect_top(points.select("point_id", "features"), k, ["point_id"])
     return np.array([row.features for row in rows], dtype=float) if rows else np.empty((0, 1))
 
 

@@ -11,6 +11,7 @@ from tallywick.functions.text import words_of
 from tallywick.kmeans.fitting import kmeans_fit
 from tallywick.operators.assignment import assign_nearest_center, usable_points
 from tallywick.operators.words import word_count
+from tallywick.plans.ranking import collect_top
 from tallywick.plans.workspace import materialize
 
 
@@ -51,7 +52,7 @@ def document_clusters(
     """
     require_at_least(1, n_terms=n_terms)
     counts = word_count(documents).where(F.col("word") != "")
-    terms = [row.word for row in counts.orderBy(F.desc("n"), "word").take(n_terms)]
+    terms = [row.word for row in collect_top(counts, n_terms, [F.desc("n"), "word"])]
     if not terms:
         nothing = {"n_terms": F.lit(0).cast("long"), "cluster_no": F.lit(None).cast("int")}
         return documents.select(key).withColumns(nothing)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tallywick.arguments import require_at_least
 from tallywick.functions.numeric import COMPARED_DECIMALS, comparable, is_finite
 from tallywick.plans.joins import join_skewed
-from tallywick.plans.ranking import top_per_group, top_rows, with_rank
+from tallywick.plans.ranking import collect_top, top_per_group, top_rows, with_rank
 from tallywick.plans.side_tables import local_frame
 from tallywick.plans.workspace import materialize
 
 # How many users are looked at when trying to settle a top list without scoring every product.
+# This also bounds the broadcast of their means.
 LEADING_USERS = 500
 
 
@@ -157,14 +158,15 @@ def _contending_reviews(reviews: DataFrame, n: int, tallies: DataFrame | None =
 
 def _deciding_users(tallies: DataFrame, n: int) -> DataFrame | None:
     """The few users whose reviews can reach the top ``n``, or ``None`` if they may be many."""
-    leads = tallies.withColumn("lead", F.col("best_rating") - F.col("mean_rating"))
-    leaders = leads.orderBy(F.desc("lead")).take(LEADING_USERS)
+    lead = (F.col("best_rating") - F.col("mean_rating")).alias("lead")
+    leads = tallies.select("user_id", "n_reviews", "mean_rating", "favourite", lead)
+    leaders = collect_top(leads, LEADING_USERS, [F.desc("lead"), "user_id"])
     if len(leaders) == LEADING_USERS:
         bar = _assured_score(leaders, n)
         if bar is None or not leaders[-1].lead < bar - 2 * 10**-COMPARED_DECIMALS:
             return None
-    users = local_frame(tallies.sparkSession, leaders, leads.schema)
-    return users.select("user_id", "n_reviews", "mean_rating")
+    means = [(user.user_id, user.n_reviews, user.mean_rating) for user in leaders]
+    return local_frame(tallies.sparkSession, means, leads.schema[:3])
 
 
 def _assured_score(leaders: list[Row], n: int) -> float | None:

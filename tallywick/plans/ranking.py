@@ -30,6 +30,11 @@ def top_rows(frame: DataFrame, n: int, order: Order) -> DataFrame:
     return top.withColumn("rank_no", _place_in_partition().cast("int"))
 
 
+def collect_top(frame: DataFrame, n: int, order: Order) -> list[Row]:
+    """The first ``n`` rows in order. ``take`` would collect ``n`` from every task."""
+    return sorted(top_rows(frame, n, order).collect(), key=lambda row: row.rank_no)
+
+
 def top_per_group(frame: DataFrame, n: int, groups: Sequence[str], order: Order) -> DataFrame:
     """The first ``n`` rows of each group.
 

@@ -62,6 +62,12 @@ class SideTable:
             return rows.join(F.broadcast(self.frame), key)
         return join_skewed(rows, self.frame, key, n_rows)
 
+    def sorted_rows(self, by: str) -> Iterable[Row]:
+        """Every row in ascending order of a column, without holding a large table at once."""
+        if self.is_small:
+            return sorted(self._head, key=lambda row: row[by])
+        return self._summary.orderBy(by).toLocalIterator()
+
     def blocks(self) -> Iterator[list[Row]]:
         """Every row once, in lists of at most ``max_rows``."""
         if self.is_small:

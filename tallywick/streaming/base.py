@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallywick.sources.versions import Draft, VersionedStore
 
-# Settings for state that grows with the stream and so must not live on the executors' heaps.
-STATE_ON_DISK = {
+# State that grows with the stream must not live on the executors' heaps.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -33,7 +33,6 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    default_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, path: str):
         self.store = VersionedStore(spark, f"{path}/tables")
@@ -59,8 +58,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self._checkpoint)
             .foreachBatch(self._publish_once)
         )
-        with _unless_set(rows.sparkSession, self.default_settings):
-            return triggered(writer, interval).start()
+        return triggered(writer, interval).start()
 
     def catch_up(self, rows: DataFrame) -> None:
         """Process whatever has arrived, then stop."""
@@ -75,14 +73,40 @@ class StreamJob(ABC):
                 self.publish(batch, draft)
 
 
+class AggregatingStreamJob(StreamJob):
+    """A stream whose aggregate Spark keeps in its state store and hands over whole each batch.
+
+    The store is RocksDB unless the session names another. ``state_partitions`` defaults to the
+    session's shuffle partitions and can't change after the first run.
+    """
+
+    output_mode = "complete"
+
+    def __init__(self, spark: SparkSession, path: str, state_partitions: int | None = None):
+        super().__init__(spark, path)
+        self._settings = {
+            name: spark.conf.get(name, default) for name, default in _STATE_ON_DISK.items()
+        }
+        if state_partitions is not None:
+            require_at_least(1, state_partitions=state_partitions)
+            self._settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+
+    def start(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
+        # A query takes its own copy of the session's settings as it starts.
+        with _temporarily(rows.sparkSession, self._settings):
+            return super().start(rows, interval)
+
+
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings while a query starts, which is when it takes its own copy of them."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name in missing:
-            spark.conf.set(name, settings[name])
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -10,19 +10,18 @@ from tallywick.operators.moments import cluster_moments, coordinate_moments, gat
 from tallywick.operators.sampling import cluster_sizes, mark_sample
 from tallywick.plans.side_tables import SideTable
 from tallywick.sources.versions import Draft
-from tallywick.streaming.base import StreamJob
+from tallywick.streaming.base import AggregatingStreamJob, StreamJob
 
 
-class ClusterProfilesStream(StreamJob):
+class ClusterProfilesStream(AggregatingStreamJob):
     """Keep each cluster's size, centroid and scatter as labeled points arrive.
 
-    Spark's state holds a few running moments for each cluster and coordinate.
+    The state is a few running moments for each cluster and coordinate, and the points are summed
+    where they are read, so a few state partitions serve a stream of any size.
     """
 
-    output_mode = "complete"
-
-    def __init__(self, spark: SparkSession, path: str, dimension: int):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, dimension: int, state_partitions: int = 4):
+        super().__init__(spark, path, state_partitions)
         self._dimension = dimension
 
     def prepare(self, rows: DataFrame) -> DataFrame:

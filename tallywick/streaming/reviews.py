@@ -9,7 +9,7 @@ from tallywick.operators import ratings
 from tallywick.plans.workspace import cached
 from tallywick.sources.line_formats import review_format
 from tallywick.sources.versions import MAX_PARTS, Draft
-from tallywick.streaming.base import STATE_ON_DISK, StreamJob, triggered
+from tallywick.streaming.base import AggregatingStreamJob, StreamJob, triggered
 
 
 class ReviewIngest:
@@ -90,16 +90,13 @@ class ProductRankingStream(StreamJob):
         return self.store.read("ranking")
 
 
-class DailyRatingsStream(StreamJob):
+class DailyRatingsStream(AggregatingStreamJob):
     """Keep daily figures from a feed that delivers some reviews late or twice.
 
     A ``review_id`` counts once however far apart its copies arrive, and no review is too late.
     There is therefore no watermark, and Spark's state store keeps every id.
     """
 
-    output_mode = "complete"
-    default_settings = STATE_ON_DISK
-
     def prepare(self, rows: DataFrame) -> DataFrame:
         is_late = F.col("received_at") > F.col("reviewed_at") + F.expr("INTERVAL 24 HOURS")
         day = F.col("reviewed_at").cast("date")

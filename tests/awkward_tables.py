@@ -20,8 +20,8 @@ REVIEW_LINES = [
     ",,3",
     '"p5", u2 ,2.5,-5',
     "p😀,u3,1,0",
-    "p￮,u3,1",
-    "﻿p1,u3,4",
+    "p\uffee,u3,1",
+    "\ufeffp1,u3,4",
     "",
     " ",
     ",,",
@@ -30,22 +30,22 @@ REVIEW_LINES = [
     "p1;u1;4",
     "product,user,rating",
     *(f"p9,u9,{bad}" for bad in ["NaN", "Infinity", "1e999", "4d", "0x1p2", '"4"', "\t4", "4 4"]),
-    *(f"p9,u9,{bad}" for bad in [".", "e5", "1e", "--1", "٤", "4 ", "1_0"]),
+    *(f"p9,u9,{bad}" for bad in [".", "e5", "1e", "--1", "\u0664", "4\u2028", "1_0"]),
 ]
 
 TEXT_LINES = [
-    "﻿to be",
+    "\ufeffto be",
     "to be or not to be",
     "to be or not to be",
     " a  b  ",
     "",
     "",
     "  ",
-    "a😀 ￮ 😀",
-    "tab\tinside no break ",
-    "é é Be be.",
+    "a😀 \uffee 😀",
+    "tab\tinside no\u00a0break\u00a0",
+    "é e\u0301 Be be.",
     '"quoted", back\\slash %s \x00',
-    "next\u0085line separator",
+    "next\u0085line\u2028separator",
     "be " * 300 + "x" * 2000,
 ]
 
@@ -170,7 +170,7 @@ def _lines(lines: list[str]) -> list[tuple]:
 
 
 def _reviews(chance: random.Random) -> list[tuple]:
-    products = [*["p1"] * 8, *(f"p{i}" for i in range(2, 16)), "", "P1", "p😀", "p￮", None]
+    products = [*["p1"] * 8, *(f"p{i}" for i in range(2, 16)), "", "P1", "p😀", "p\uffee", None]
     users = [*["guest"] * 6, *(f"u{i}" for i in range(12)), "", "u1 ", None]
     ratings = [0.0, 1.0, 2.5, 4.0, 4.0, 5.0, 5.0, 5.0, None, nan, inf, -inf]
     rows = []
