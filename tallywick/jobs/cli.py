@@ -1,17 +1,19 @@
 """The command line. Each command's arguments are those of the job function that it names."""
 
-from argparse import ArgumentParser, ArgumentTypeError
+from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tallywick.functions.draws import DEFAULT_SEED
+from tallywick.jobs import table_updates
 from tallywick.jobs.clustering_evaluation import evaluate_clustering_files
 from tallywick.jobs.file_intake import AUDITED_KINDS, LOADERS, audit_input, load_files
 from tallywick.jobs.kmeans_sweep import sweep_point_files
 from tallywick.jobs.product_ranking import rank_products_in_files
 from tallywick.jobs.report import Report
+from tallywick.jobs.stored_queries import QUERIES, describe_queries, run_query
 from tallywick.jobs.word_statistics import count_words_in_files
 
 _PATH_HELP = "a text file, a folder or a glob"
@@ -47,8 +49,14 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(job=job)
         return command
 
-    for define in (_rank_products, _evaluate_clustering, _sweep_k, _word_statistics, _audit, _load):
-        define(add_command)
+    _rank_products(add_command)
+    _evaluate_clustering(add_command)
+    _sweep_k(add_command)
+    _word_statistics(add_command)
+    _audit(add_command)
+    _load(add_command)
+    _update(add_command)
+    _query(add_command)
     return parser
 
 
@@ -122,6 +130,27 @@ def _load(add_command: AddCommand) -> None:
             command.add_argument("--drop-last", action="store_true", help="skip the last field")
 
 
+def _update(add_command: AddCommand) -> None:
+    for name, job, summary in [
+        ("merge-words", table_updates.merge_word_counts, "add new files to stored word counts"),
+        ("merge-ratings", table_updates.merge_latest_ratings, "keep each user's latest ratings"),
+        ("refresh-scores", table_updates.refresh_product_scores, "update stored product scores"),
+        ("ingest-reviews", table_updates.ingest_reviews, "append newly arrived review files"),
+    ]:
+        command = add_command(name, job, summary)
+        command.add_argument("path", help="a folder of text files")
+        command.add_argument("store", help="the folder that holds the tables from run to run")
+
+
+def _query(add_command: AddCommand) -> None:
+    command = add_command("query", run_query, "run a ready-made analysis of Parquet tables")
+    command.formatter_class = RawDescriptionHelpFormatter
+    command.epilog = f"queries:\n{describe_queries()}"
+    command.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    command.add_argument("data_dir", help="the folder that holds the tables")
+    command.add_argument("table", help="a new folder for the result")
+
+
 def _add_strict(command: ArgumentParser) -> None:
     command.add_argument("--strict", action="store_true", help="fail on a malformed line")
 

@@ -30,7 +30,8 @@ def user_segments(
             F.stddev_pop("rating").alias("rating_spread"),
         )
     )
-    features = F.array("mean_rating", "rating_spread", F.log("n_reviews"))
+    # Users with the same ratings get the same point, in whatever order those were summed.
+    features = F.array(F.round("mean_rating", 9), F.round("rating_spread", 9), F.log("n_reviews"))
     points = users.withColumns({"point_id": F.col("user_id"), "features": features})
     centers = kmeans_fit(usable_points(points, 3), k, max_iter, seed)
     assigned = assign_nearest_center(points, centers)

@@ -5,7 +5,7 @@ there is one block. With more, the points are compared with one block after anot
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import zip_longest
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallywick.functions.kernels import NO_TARGET, Targets, row_slices, valid_points
 from tallywick.plans.evaluation import with_columns_once
+from tallywick.plans.side_tables import local_frame
 from tallywick.plans.workspace import materialize
 
 _COMPARISON = "struct<own_distance: double, distance: double, cluster_no: int>"
@@ -45,17 +46,13 @@ def distances_to_all(
 ) -> DataFrame:
     """``(*keep, other_cluster_no, distance)`` for every valid point and every target."""
     narrow = points.select(*keep, F.col("features").cast("array<double>"))
-    empty = narrow.select(
-        *keep,
-        F.lit(None).cast("int").alias("other_cluster_no"),
-        F.lit(None).cast("double").alias("distance"),
-    ).limit(0)
+    schema = narrow.schema[:-1].add("other_cluster_no", "integer").add("distance", "double")
     pieces: list[DataFrame] = []
     for block in targets:
         if pieces:
             pieces[-1] = materialize(pieces[-1])
-        pieces.append(narrow.mapInArrow(_list_distances(block), empty.schema))
-    return reduce(DataFrame.unionByName, pieces or [empty])
+        pieces.append(narrow.mapInArrow(partial(_list_distances, block), schema))
+    return reduce(DataFrame.unionByName, pieces or [local_frame(points.sparkSession, [], schema)])
 
 
 def _compare(targets: Targets, label: Column) -> Column:
@@ -87,18 +84,17 @@ def _nearer(first: Column, second: Column) -> Column:
     return F.struct(own_distance, best.distance, best.cluster_no).cast(_COMPARISON)
 
 
-def _list_distances(targets: Targets):
-    def list_distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels = targets.labels.astype(np.int32)
-        for batch in batches:
-            valid, points = valid_points(batch["features"], targets.dimension)
-            kept, row_numbers = batch.drop_columns("features"), np.flatnonzero(valid)
-            for rows in row_slices(len(points), len(labels)):
-                distances = targets.all_distances(points[rows])
-                yield (
-                    kept.take(row_numbers[rows].repeat(len(labels)))
-                    .append_column("other_cluster_no", pa.array(np.tile(labels, len(distances))))
-                    .append_column("distance", pa.array(distances.ravel()))
-                )
-
-    return list_distances
+def _list_distances(
+    targets: Targets, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    labels = targets.labels.astype(np.int32)
+    for batch in batches:
+        valid, points = valid_points(batch["features"], targets.dimension)
+        kept, row_numbers = batch.drop_columns("features"), np.flatnonzero(valid)
+        for rows in row_slices(len(points), len(labels)):
+            distances = targets.all_distances(points[rows])
+            yield (
+                kept.take(row_numbers[rows].repeat(len(labels)))
+                .append_column("other_cluster_no", pa.array(np.tile(labels, len(distances))))
+                .append_column("distance", pa.array(distances.ravel()))
+            )

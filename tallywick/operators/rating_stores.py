@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from tallywick.functions.numeric import epoch_seconds
 from tallywick.operators import ratings
-from tallywick.sources.audit import MERGED_FILES, unmerged_files
+from tallywick.plans.side_tables import local_frame
+from tallywick.sources.ledger import NewFiles
 from tallywick.sources.line_formats import review_format
 from tallywick.sources.versions import MAX_PARTS, Draft, VersionedStore
 
 # A score that moves by no more than this has only been summed in another order.
 SCORE_NOISE = 1e-9
 
+_CHANGES = "product_id string, old_score double, new_score double"
+
 
 class LatestRatings:
     """Each user's latest rating of each product.
@@ -69,15 +72,15 @@ class ProductScores:
             with self.store.new_version() as draft:
                 self._add(draft, reviews)
 
-    def merge_lines(self, lines: DataFrame) -> int:
-        """Add the ``(file_name, line)`` rows of files not merged before; return how many files."""
-        files = unmerged_files(lines, self.store.latest())
-        if files.n_rows:
-            reviews = review_format().records(files.join_to(lines, "file_name", "n_lines"))
-            with self.store.new_version() as draft:
-                self._add(draft, reviews)
-                draft.append(MERGED_FILES, files.frame)
-        return files.n_rows
+    def merge_lines(self, lines: DataFrame) -> DataFrame:
+        """Add the ``(file_name, line)`` rows of files not merged before; return what changed."""
+        new = NewFiles(lines, self.store.latest())
+        if new.count == 0:
+            return local_frame(lines.sparkSession, [], _CHANGES)
+        with self.store.new_version() as draft:
+            self._add(draft, review_format().records(new.lines))
+            new.record(draft)
+        return self.last_changes()
 
     def read(self) -> DataFrame:
         """``(product_id, max_norm_rating)``."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.operators.words import add_counts, word_count
-from tallywick.sources.audit import MERGED_FILES, unmerged_files
+from tallywick.sources.ledger import MERGED_FILES, NewFiles
 from tallywick.sources.versions import VersionedStore
 
 
@@ -22,15 +22,14 @@ class WordCounts:
     def merge_lines(self, lines: DataFrame) -> int:
         """Add the ``(file_name, line)`` rows of files not merged before; return how many files."""
         latest = self.store.latest()
-        files = unmerged_files(lines, latest)
-        if files.n_rows or latest is None:
-            new_lines = files.join_to(lines, "file_name", "n_lines")
-            in_files = word_count(new_lines.withColumnRenamed("line", "text"), ["file_name"])
+        new = NewFiles(lines, latest)
+        if new.count or latest is None:
+            in_files = word_count(new.lines.withColumnRenamed("line", "text"), ["file_name"])
             counts = add_counts(in_files.select("word", "n", F.lit(1).alias("n_files")))
             with self.store.new_version() as draft:
                 draft.merge("counts", counts, add_counts, self._max_parts)
-                draft.append(MERGED_FILES, files.frame)
-        return files.n_rows
+                new.record(draft)
+        return new.count
 
     def read(self) -> DataFrame:
         """``(word, n, n_files)``."""

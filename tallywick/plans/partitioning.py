@@ -1,5 +1,9 @@
 """How rows are divided among tasks."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +38,17 @@ def task_neighbourhood() -> Column:
     Merging partial results by it first keeps those of a million tasks from all meeting in one.
     """
     return F.floor(F.spark_partition_id() / _TASKS_PER_NEIGHBOURHOOD)
+
+
+def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row for each ``key`` in every Arrow batch, without a shuffle.
+
+    On a stream, ``dropDuplicates`` combines nothing ahead of its shuffle, so without this every
+    copy of a much repeated row would go to the same task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
+
+    return rows.mapInArrow(first_copies, rows.schema)

@@ -88,5 +88,4 @@ def product_score_refresh(
     """Store all product scores, merge the new review files in and list the scores that moved."""
     scores = ProductScores(spark, output or new_folder(spark, "product-scores"))
     scores.initialize(reviews(spark, data_dir))
-    n_new_files = scores.merge_lines(read_table(spark, data_dir, "review_lines"))
-    return scores.last_changes() if n_new_files else scores.last_changes().limit(0)
+    return scores.merge_lines(read_table(spark, data_dir, "review_lines"))

@@ -1,13 +1,9 @@
-"""Check input files before a run, and keep track of those already taken in."""
+"""Check input files before a run."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.plans.side_tables import SideTable
 from tallywick.sources.line_formats import LineFormat
-from tallywick.sources.versions import Version
-
-MERGED_FILES = "merged_files"
 
 
 def audit_files(lines: DataFrame, line_format: LineFormat) -> DataFrame:
@@ -30,11 +26,3 @@ def audit_files(lines: DataFrame, line_format: LineFormat) -> DataFrame:
             F.min(F.when(is_malformed, F.col("line_id"))).alias("first_bad_line_id"),
         )
     )
-
-
-def unmerged_files(lines: DataFrame, version: Version | None) -> SideTable:
-    """``(file_name, n_lines)`` for the files that the version's ``MERGED_FILES`` doesn't list."""
-    files = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"))
-    if version is not None and MERGED_FILES in version:
-        files = files.join(version.read(MERGED_FILES), "file_name", "left_anti")
-    return SideTable(files)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallywick.arguments import require_at_least
 from tallywick.operators import ratings
+from tallywick.plans.partitioning import drop_nearby_copies
 from tallywick.plans.workspace import cached
 from tallywick.sources.line_formats import review_format
 from tallywick.sources.versions import MAX_PARTS, Draft
@@ -66,7 +67,8 @@ class ProductRankingStream(StreamJob):
     """Keep the best ``n`` products current as reviews arrive and users' means shift.
 
     A new review moves the score of every product its user rated before, so the job keeps user
-    tallies and best ratings rather than scores. Each batch writes only its own share of them.
+    tallies and best ratings rather than scores. Each batch writes only its own share of them, but
+    reads them all, so choose an interval of minutes rather than seconds for a long history.
     """
 
     def __init__(self, spark: SparkSession, path: str, n: int):
@@ -100,9 +102,11 @@ class DailyRatingsStream(AggregatingStreamJob):
     def prepare(self, rows: DataFrame) -> DataFrame:
         is_late = F.col("received_at") > F.col("reviewed_at") + F.expr("INTERVAL 24 HOURS")
         day = F.col("reviewed_at").cast("date")
+        deliveries = ratings.usable_reviews(rows).select(
+            "review_id", "rating", day.alias("review_day"), is_late.alias("is_late")
+        )
         return (
-            ratings.usable_reviews(rows)
-            .select("review_id", "rating", day.alias("review_day"), is_late.alias("is_late"))
+            drop_nearby_copies(deliveries, "review_id")
             .dropDuplicates(["review_id"])
             .groupBy("review_day")
             .agg(

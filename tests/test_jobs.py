@@ -92,6 +92,30 @@ def test_load(run, tmp_path):
     assert lines_in(tmp_path / "bad") == ["1"]
 
 
+@pytest.mark.parametrize(
+    ("command", "first", "again"),
+    [
+        ("merge-words", "New files = 1", "New files = 0"),
+        ("merge-ratings", "Stored ratings = 2", "Stored ratings = 2"),
+        ("refresh-scores", "Changed scores = 2", "Changed scores = 0"),
+        ("ingest-reviews", "Stored reviews = 3", "Stored reviews = 3"),
+    ],
+)
+def test_an_update_can_be_run_again(run, tmp_path, command, first, again):
+    text_file(tmp_path / "inbox/monday", ["p1,u1,5,1", "p1,u1,4,2", "p2,u1,3", "p3"])
+    reports = [run(command, tmp_path / "inbox", tmp_path / "store") for _ in range(2)]
+    assert [report[0] for report in reports] == [first, again]
+
+
+def test_a_query_is_run_by_name(run, data_dirs, tmp_path, capsys):
+    table = tmp_path / "top"
+    report = run("query", "top_products", data_dirs["awkward"], table)
+    assert report == [f"Wrote 10 rows to {table}"]
+    with pytest.raises(SystemExit, match="0"):
+        run("query", "--help")
+    assert "top_products\n      The products with the highest scores." in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "command",
     [

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallywick.plans import joins, ranking, workspace
+from tallywick.plans import joins, partitioning, ranking, workspace
 from tallywick.plans.side_tables import SideTable
 from tallywick.queries import centers, clusters, ratings, words
 from tests.comparing import assert_same_rows, final_plan
@@ -57,6 +57,12 @@ def test_a_side_table_of_any_size_joins_and_lists_all_rows(skewed, max_rows):
     assert_same_rows(joined.select("key", "id", "n"), skewed.join(sizes, "key"))
 
 
+def test_copies_are_thinned_out_before_they_are_shuffled(skewed):
+    thinned = partitioning.drop_nearby_copies(skewed, "key")
+    assert thinned.where("key = 0").count() == skewed.rdd.getNumPartitions()
+    assert_same_rows(thinned.select("key").distinct(), skewed.select("key").distinct())
+
+
 def test_ranks_and_running_totals_cross_partitions(skewed):
     ranked = ranking.with_rank(skewed, ["key", F.desc("id")], {"total": "id"})
     ids = [row.id for row in sorted(skewed.collect(), key=lambda row: (row.key, -row.id))]

@@ -104,10 +104,10 @@ def test_a_new_review_moves_the_other_products_of_its_user(spark, tmp_path, hist
     with stopping_before_publishing(), pytest.raises(OSError, match="stopped"):
         scores.merge_lines(delivery(monday=["p4,u1,1"]))
 
-    assert scores.merge_lines(delivery(monday=["p4,u1,1"])) == 1
-    scores.initialize(history)
-    assert scores.merge_lines(delivery(monday=["p4,u1,1"])) == 0
     changes = [("p1", 1.0, 2.0), ("p2", -1.0, 0.0), ("p4", None, -2.0)]
+    assert_same_rows(scores.merge_lines(delivery(monday=["p4,u1,1"])), changes)
+    scores.initialize(history)
+    assert scores.merge_lines(delivery(monday=["p4,u1,1"])).isEmpty()
     assert_same_rows(scores.last_changes(), changes)
     assert_same_rows(scores.read(), [("p1", 2.0), ("p2", 0.0), ("p3", 0.0), ("p4", -2.0)])
 
