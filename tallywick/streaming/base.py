@@ -10,12 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallywick.arguments import require_at_least
 from tallywick.sources.versions import Draft, VersionedStore
 
-# State that grows with the stream must not live on the executors' heaps.
+# State that grows with the stream must not live on the executors' heaps. Counting its rows would
+# cost a lookup with every write.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
