@@ -32,7 +32,6 @@ class PackedPoints:
 
     def __init__(self, points: DataFrame, max_tasks: int | None = None):
         keyed = points.select(F.xxhash64("point_id"), F.col("features").cast("array<double>"))
-        self.spark = points.sparkSession
         self._cache = keyed.mapInArrow(_pack, _BLOCK)
         self._max_tasks = max_tasks
 

@@ -12,10 +12,15 @@ from tallywick.functions.kernels import NO_TARGET, Targets, uniform_draws
 from tallywick.kmeans.lloyd import Fit, cluster_totals, nearest_center
 from tallywick.kmeans.packed import PackedPoints
 
+# A scatter is the difference of two sums. Beyond this ratio too few of its digits are left.
+_MAX_COST_PER_SCATTER = 1e5
+
 
 def exact_silhouettes(points: PackedPoints, fits: Sequence[Fit]) -> list[float | None]:
-    """Each fit's exact silhouette, from one pass."""
-    return _mean_scores(points, fits, [_targets(fit, fit.sizes) for fit in fits], b_cap=None)
+    """Each fit's exact silhouette, from one pass; two if centers lie very far from their points."""
+    is_far = any(fit.cost > _MAX_COST_PER_SCATTER * fit.scatters.sum() for fit in fits)
+    clusters = _measured_from_means(points, fits) if is_far else fits
+    return _mean_scores(points, fits, [_targets(each, each.sizes) for each in clusters], b_cap=None)
 
 
 def sampled_silhouettes(
@@ -46,6 +51,13 @@ def sampled_silhouettes(
     return _mean_scores(points, fits, targets, b_cap)
 
 
+def _measured_from_means(points: PackedPoints, fits: Sequence[Fit]) -> list[Fit]:
+    def totals(block: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
+        return [cluster_totals(block, f.means, nearest_center(block, f.centers)) for f in fits]
+
+    return [Fit.from_totals(fit.means, sums) for fit, sums in zip(fits, points.sum(totals))]
+
+
 def _targets(members: Fit, divisors: np.ndarray) -> Targets:
     used = np.flatnonzero(divisors)
     return Targets(

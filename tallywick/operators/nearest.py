@@ -35,7 +35,7 @@ def with_nearest(
     for block_no, blocks in enumerate(zip_longest(*targets.values())):
         results = {name: _compare(block, label) for name, block in zip(targets, blocks) if block}
         if block_no > 0:
-            compared = materialize(compared)
+            compared = compared if compared.isStreaming else materialize(compared)
             results = {name: _nearer(F.col(name), result) for name, result in results.items()}
         compared = with_columns_once(compared, results)
     return compared

@@ -24,4 +24,4 @@ class NewFiles:
 
     def record(self, draft: Draft) -> None:
         """List the files in the same version that holds their effect."""
-        draft.append(MERGED_FILES, self._files.frame.hint("rebalance"))
+        draft.merge(MERGED_FILES, self._files.frame, lambda files: files.distinct())

@@ -46,12 +46,9 @@ class Version:
 
     def read(self, table: str, combine: Combine | None = None) -> DataFrame:
         """A table's rows, folded by ``combine`` if merges have left it in several parts."""
-        rows = self._read_parts(table, self.parts(table))
-        return combine(rows) if combine and len(self.parts(table)) > 1 else rows
-
-    def _read_parts(self, table: str, parts: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self.tables[table]["schema"])
-        return self._spark.read.schema(schema).parquet(*map(self._root.path_of, parts))
+        schema, parts = StructType.fromJson(self.tables[table]["schema"]), self.parts(table)
+        rows = self._spark.read.schema(schema).parquet(*map(self._root.path_of, parts))
+        return combine(rows) if combine and len(parts) > 1 else rows
 
 
 class Draft(Version):
@@ -61,13 +58,9 @@ class Draft(Version):
         super().__init__(spark, root, number, dict(tables))
         self.folder = f"v{number:010d}-{uuid.uuid4().hex}"
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as written."""
-        return self._write(table, rows, kept_parts=[])
-
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, and return them as written."""
-        return self._write(table, rows, kept_parts=self.parts(table))
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(table, rows, kept_parts=[])
 
     def merge(self, table: str, rows: DataFrame, combine: Combine, max_parts: int = 1) -> None:
         """Insert or update ``rows``, which have one row for each key.
@@ -76,15 +69,14 @@ class Draft(Version):
         writes just its own rows, and :meth:`read` combines them with the rest.
         """
         if len(self.parts(table)) < max_parts:
-            self.append(table, rows)
+            self._write(table, rows, kept_parts=self.parts(table))
         else:
             self.replace(table, combine(self.read(table).unionByName(rows)))
 
-    def _write(self, table: str, rows: DataFrame, kept_parts: list[str]) -> DataFrame:
+    def _write(self, table: str, rows: DataFrame, kept_parts: list[str]) -> None:
         part = f"{self.folder}/{table}"
         rows.write.parquet(self._root.path_of(part))
         self.tables[table] = {"schema": rows.schema.jsonValue(), "parts": [*kept_parts, part]}
-        return self._read_parts(table, [part])
 
 
 class VersionedStore:

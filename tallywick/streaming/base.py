@@ -10,6 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallywick.arguments import require_at_least
 from tallywick.sources.versions import Draft, VersionedStore
 
+# Rows are summed where they are read, so a small aggregate needs few partitions at any volume.
+SMALL_STATE_PARTITIONS = 4
+
 # State that grows with the stream must not live on the executors' heaps. Counting its rows would
 # cost a lookup with every write.
 _STATE_ON_DISK = {
@@ -21,13 +24,39 @@ _STATE_ON_DISK = {
 }
 
 
-def triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
+def _triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
     """Run every ``interval``, such as ``"1 minute"``, or else until the input at hand is done."""
     if interval is None:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=interval)
 
 
+class AppendedTable:
+    """The folder ``<path>/<name>``, to which a stream appends rows.
+
+    It is a Spark file sink, whose log lets readers see each row once across restarts.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, name: str, schema: str, file_format: str = "parquet"
+    ):
+        self._spark = spark
+        self._folder = f"{path}/{name}"
+        self._checkpoint = f"{path}/checkpoint/{name}"
+        self._schema = schema
+        self._format = file_format
+
+    def start(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
+        writer = rows.writeStream.option("checkpointLocation", self._checkpoint)
+        return _triggered(writer, interval).start(self._folder, self._format)
+
+    def read(self) -> DataFrame:
+        return self._spark.read.load(self._folder, self._format, self._schema)
+
+    def read_stream(self) -> DataFrame:
+        return self._spark.readStream.load(self._folder, self._format, self._schema)
+
+
 class StreamJob(ABC):
     """A stream whose every batch publishes one version of its tables, all kept under ``path``.
 
@@ -61,7 +90,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self._checkpoint)
             .foreachBatch(self._publish_once)
         )
-        return triggered(writer, interval).start()
+        return _triggered(writer, interval).start()
 
     def catch_up(self, rows: DataFrame) -> None:
         """Process whatever has arrived, then stop."""

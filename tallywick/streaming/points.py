@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallywick.arguments import require_positive
 from tallywick.functions.draws import DEFAULT_SEED
@@ -10,18 +11,24 @@ from tallywick.operators.moments import cluster_moments, coordinate_moments, gat
 from tallywick.operators.sampling import cluster_sizes, mark_sample
 from tallywick.plans.side_tables import SideTable
 from tallywick.sources.versions import Draft
-from tallywick.streaming.base import AggregatingStreamJob, StreamJob
+from tallywick.streaming.base import (
+    SMALL_STATE_PARTITIONS,
+    AggregatingStreamJob,
+    AppendedTable,
+    StreamJob,
+)
+
+_ASSIGNMENT = "point_id bigint, observed_day date, cluster_no int, sq_distance double"
 
 
 class ClusterProfilesStream(AggregatingStreamJob):
     """Keep each cluster's size, centroid and scatter as labeled points arrive.
 
-    The state is a few running moments for each cluster and coordinate, and the points are summed
-    where they are read, so a few state partitions serve a stream of any size.
+    The state is a few running moments for each cluster and coordinate.
     """
 
-    def __init__(self, spark: SparkSession, path: str, dimension: int, state_partitions: int = 4):
-        super().__init__(spark, path, state_partitions)
+    def __init__(self, spark: SparkSession, path: str, dimension: int):
+        super().__init__(spark, path, SMALL_STATE_PARTITIONS)
         self._dimension = dimension
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -69,38 +76,55 @@ class StratifiedSampleStream(StreamJob):
         return self.store.read("sample")
 
 
-class DailyClusterLoadStream(StreamJob):
+class DailyClusterLoadStream:
     """Label arriving points with fixed centers and follow each cluster's daily size and fit.
 
-    A point counts for the day of its ``observed_at``, however late it arrives.
+    One query appends the labels to the table ``<path>/assignments`` and a second sums that table
+    by day. A point counts for the day of its ``observed_at``, however late it arrives.
     """
 
     def __init__(self, spark: SparkSession, path: str, centers: DataFrame):
-        super().__init__(spark, path)
-        self._centers = SideTable(centers).frame
+        self._centers = SideTable(centers)
+        self._assignments = AppendedTable(spark, path, "assignments", _ASSIGNMENT)
+        self._days = _DailyLoad(spark, f"{path}/days", SMALL_STATE_PARTITIONS)
 
-    def publish(self, batch: DataFrame, draft: Draft) -> None:
-        day = F.col("observed_at").cast("date").alias("observed_day")
-        assigned = _labeled(assign_nearest_center(batch, self._centers))
-        labeled = assigned.select("point_id", day, "cluster_no", "sq_distance")
-        loads = draft.append("assignments", labeled).select(
-            "observed_day",
-            "cluster_no",
-            F.lit(1).alias("n_points"),
-            F.col("sq_distance").alias("cost"),
-            F.col("sq_distance").alias("max_sq_distance"),
-        )
-        draft.merge("days", _add_loads(loads), _add_loads)
+    def start(self, rows: DataFrame, interval: str) -> list[StreamingQuery]:
+        """Start both queries, or resume them from their checkpoints."""
+        labeling = self._assignments.start(self._label(rows), interval)
+        return [labeling, self._days.start(self._assignments.read_stream(), interval)]
+
+    def catch_up(self, rows: DataFrame) -> None:
+        """Process whatever has arrived, then stop."""
+        self._assignments.start(self._label(rows)).awaitTermination()
+        self._days.catch_up(self._assignments.read_stream())
 
     def read(self) -> DataFrame:
         """``(observed_day, cluster_no, n_points, mean_sq_distance, max_sq_distance)``."""
-        mean = (F.col("cost") / F.col("n_points")).alias("mean_sq_distance")
-        days = self.store.read("days")
-        return days.select("observed_day", "cluster_no", "n_points", mean, "max_sq_distance")
+        return self._days.read()
 
     def read_assignments(self) -> DataFrame:
         """``(point_id, observed_day, cluster_no, sq_distance)``, each point once."""
-        return self.store.read("assignments")
+        return self._assignments.read()
+
+    def _label(self, rows: DataFrame) -> DataFrame:
+        day = F.col("observed_at").cast("date").alias("observed_day")
+        assigned = _labeled(assign_nearest_center(rows, self._centers.frame))
+        return assigned.select(F.col("point_id").cast("bigint"), day, "cluster_no", "sq_distance")
+
+
+class _DailyLoad(AggregatingStreamJob):
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("observed_day", "cluster_no").agg(
+            F.count("*").alias("n_points"),
+            F.avg("sq_distance").alias("mean_sq_distance"),
+            F.max("sq_distance").alias("max_sq_distance"),
+        )
+
+    def publish(self, batch: DataFrame, draft: Draft) -> None:
+        draft.replace("days", batch)
+
+    def read(self) -> DataFrame:
+        return self.store.read("days")
 
 
 class KMeansStream(StreamJob):
@@ -138,11 +162,3 @@ def _labeled(points: DataFrame) -> DataFrame:
 
 def _add_sizes(sizes: DataFrame) -> DataFrame:
     return sizes.groupBy("cluster_no").agg(F.sum("cluster_size").alias("cluster_size"))
-
-
-def _add_loads(loads: DataFrame) -> DataFrame:
-    return loads.groupBy("observed_day", "cluster_no").agg(
-        F.sum("n_points").alias("n_points"),
-        F.sum("cost").alias("cost"),
-        F.max("max_sq_distance").alias("max_sq_distance"),
-    )

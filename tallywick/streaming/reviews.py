@@ -10,19 +10,21 @@ from tallywick.plans.partitioning import drop_nearby_copies
 from tallywick.plans.workspace import cached
 from tallywick.sources.line_formats import review_format
 from tallywick.sources.versions import MAX_PARTS, Draft
-from tallywick.streaming.base import AggregatingStreamJob, StreamJob, triggered
+from tallywick.streaming.base import AggregatingStreamJob, AppendedTable, StreamJob
+
+_REVIEW = "product_id string, user_id string, rating double"
 
 
 class ReviewIngest:
     """Load review files into the Parquet table ``<path>/reviews`` as they arrive in a folder.
 
-    Malformed lines go unchanged to text files in ``<path>/quarantine``. Both are Spark file
-    sinks, whose logs make each line count once across restarts.
+    Malformed lines go unchanged to text files in ``<path>/quarantine``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = path
+        self._reviews = AppendedTable(spark, path, "reviews", _REVIEW)
+        self._quarantine = AppendedTable(spark, path, "quarantine", "line string", "text")
 
     def start(
         self, inbox: str, files_per_batch: int | None = None, interval: str | None = None
@@ -33,8 +35,8 @@ class ReviewIngest:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         lines = reader.text(inbox).select(F.col("value").alias("line"))
         return [
-            self._append(review_format().records(lines), "reviews", "parquet", interval),
-            self._append(review_format().malformed(lines), "quarantine", "text", interval),
+            self._reviews.start(review_format().records(lines), interval),
+            self._quarantine.start(review_format().malformed(lines), interval),
         ]
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
@@ -49,18 +51,11 @@ class ReviewIngest:
 
     def read(self) -> DataFrame:
         """``(product_id, user_id, rating)``."""
-        reader = self._spark.read.schema("product_id string, user_id string, rating double")
-        return reader.parquet(f"{self._path}/reviews")
+        return self._reviews.read()
 
     def read_quarantine(self) -> DataFrame:
         """Each malformed ``line``."""
-        return self._spark.read.text(f"{self._path}/quarantine").toDF("line")
-
-    def _append(
-        self, rows: DataFrame, name: str, file_format: str, interval: str | None
-    ) -> StreamingQuery:
-        writer = rows.writeStream.option("checkpointLocation", f"{self._path}/checkpoint/{name}")
-        return triggered(writer, interval).start(f"{self._path}/{name}", file_format)
+        return self._quarantine.read()
 
 
 class ProductRankingStream(StreamJob):

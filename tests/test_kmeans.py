@@ -8,7 +8,13 @@ from tallywick.kmeans.packed import PackedPoints
 from tallywick.operators.assignment import assign_nearest_center
 from tallywick.plans.side_tables import local_frame
 from tallywick.queries import inputs
-from tests.brute_force import assert_describes_centers, clustering_frame, column, nearest
+from tests.brute_force import (
+    assert_describes_centers,
+    clustering_frame,
+    column,
+    nearest,
+    silhouette,
+)
 from tests.comparing import assert_same_rows
 from tests.failures import stopping_before_publishing
 
@@ -88,6 +94,14 @@ def test_the_cost_is_as_low_as_mllibs(spark, data_dirs, table, k):
     assert own <= 1.02 * mllibs
 
 
+def test_centers_far_from_their_points_are_scored_precisely(spark):
+    points = np.random.default_rng(2).normal(size=(200, 2))
+    rows = [("far", 0, [-1e8, 0.0]), ("far", 1, [1e8, 0.0])]
+    sets = local_frame(spark, rows, "set_name string, cluster_no int, center array<double>")
+    (row,) = selection.center_set_comparison(clustering_frame(spark, points), sets).collect()
+    assert row.silhouette == pytest.approx(silhouette(points, points[:, 0] > 0), abs=1e-9)
+
+
 def test_lost_blocks_are_rebuilt_and_the_cache_is_released(spark, planted):
     def cached_ids():
         return set(spark.sparkContext._jsc.getPersistentRDDs())

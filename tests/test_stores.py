@@ -53,12 +53,12 @@ def test_a_store_has_no_table_before_its_first_version(spark, tmp_path):
 def test_tables_are_published_together_or_not_at_all(spark, tmp_path):
     store = VersionedStore(spark, str(tmp_path))
     with store.new_version() as draft:
-        draft.append("first", one_count(spark))
+        draft.replace("first", one_count(spark))
     with pytest.raises(KeyboardInterrupt), store.new_version() as draft:
-        draft.append("first", one_count(spark))
-        draft.append("second", one_count(spark))
+        draft.merge("first", one_count(spark), add_counts)
+        draft.replace("second", one_count(spark))
         raise KeyboardInterrupt
-    assert store.read("first").count() == 1
+    assert_same_rows(store.read("first"), [("a", 1)])
     assert "second" not in store.latest()
 
 

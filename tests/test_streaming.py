@@ -106,6 +106,19 @@ def test_daily_cluster_load(spark, feed):
         assert_same_rows(job.read(), expected.groupBy("day", "cluster_no").agg(*figures))
 
 
+def test_daily_cluster_load_can_keep_running(spark, data_dirs, tmp_path):
+    data_dir, inbox = data_dirs["awkward"], str(tmp_path / "inbox")
+    read_table(spark, data_dir, "feature_points").write.parquet(inbox)
+    current = inputs.centers(spark, data_dir, "current")
+    job = points.DailyClusterLoadStream(spark, str(tmp_path / "job"), current)
+    stream = spark.readStream.schema(SCHEMAS["feature_points"]).parquet(inbox)
+    for query in job.start(stream, "0.1 seconds"):
+        query.processAllAvailable()
+        query.stop()
+    n_points = column(job.read().collect(), "n_points").sum()
+    assert n_points == len(brute_force.usable_rows(data_dir, "feature_points"))
+
+
 def test_kmeans_moves_each_center_to_the_mean_of_all_it_was_given(spark, feed):
     start = inputs.centers(spark, feed.source_dir, "current")
     numbers, positions = map(list, zip(*sorted(start.collect())))
