@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallywick.arguments import require_at_least
 from tallywick.functions.vectors import mean_offset, squared_distance
 from tallywick.plans.evaluation import with_columns_once
-from tallywick.plans.joins import for_each_salt, with_salt
-from tallywick.plans.partitioning import laid_out
+from tallywick.plans.joins import join_salted, with_salt
+from tallywick.plans.partitioning import laid_out, partitions_for
 from tallywick.plans.ranking import top_per_group
 from tallywick.plans.workspace import cached, materialize
 
@@ -26,7 +26,7 @@ def kmeans_by_group(
     require_at_least(1, dimension=dimension, k=k, iterations=iterations)
     members = points.where(F.isnotnull(group)).select(group, "point_id", "features")
     salted = with_salt(members, group, "salt", spread_by="point_id")
-    with cached(laid_out(salted, group, "salt")) as pieces:
+    with cached(laid_out(salted, partitions_for(members), group, "salt")) as pieces:
         centers = materialize(_first_centers(pieces, group, k))
         for _ in range(iterations):
             assigned = _assign(pieces, centers, group, dimension)
@@ -48,7 +48,7 @@ def _assign(pieces: DataFrame, centers: DataFrame, group: str, dimension: int) -
     point = F.col("features")
     distances = F.transform("centers", lambda center: squared_distance(point, center, dimension))
     nearest = F.array_position("distances", F.array_min("distances")) - 1
-    paired = pieces.join(for_each_salt(models, "salt"), [group, "salt"])
+    paired = join_salted(pieces, models, group, "salt")
     return (
         with_columns_once(paired, {"distances": distances})
         .withColumn("cluster_no", nearest.cast("int"))

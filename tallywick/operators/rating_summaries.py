@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallywick.arguments import require_at_least
 from tallywick.operators.ratings import normalize_ratings, user_mean_rating
 from tallywick.plans import joins
-from tallywick.plans.partitioning import laid_out
+from tallywick.plans.partitioning import laid_out, partitions_for
 from tallywick.plans.ranking import with_rank
 from tallywick.plans.side_tables import SideTable
 from tallywick.plans.workspace import cached, materialize
@@ -96,11 +96,12 @@ def user_and_product_biases(reviews: DataFrame, iterations: int) -> DataFrame:
             F.count("*").alias("n_reviews"), F.sum("rating").alias("rating_sum")
         )
     )
+    n_partitions = partitions_for(pairs)
     pairs = joins.with_salt(pairs, "user_id", "user_salt", spread_by="product_id")
     pairs = joins.with_salt(pairs, "product_id", "product_salt", spread_by="user_id")
     with (
-        cached(laid_out(pairs, "user_id", "user_salt")) as by_user,
-        cached(laid_out(pairs, "product_id", "product_salt")) as by_product,
+        cached(laid_out(pairs, n_partitions, "user_id", "user_salt")) as by_user,
+        cached(laid_out(pairs, n_partitions, "product_id", "product_salt")) as by_product,
     ):
         users = _mean_residuals(by_user.withColumn("bias", F.lit(0.0)), "user")
         for _ in range(iterations - 1):
@@ -112,9 +113,8 @@ def user_and_product_biases(reviews: DataFrame, iterations: int) -> DataFrame:
 
 
 def _with_biases(pairs: DataFrame, biases: DataFrame, kind: str) -> DataFrame:
-    keys = [f"{kind}_id", f"{kind}_salt"]
-    salted = joins.for_each_salt(biases.select(*keys, "bias"), f"{kind}_salt")
-    return pairs.join(salted, keys)
+    key, salt = f"{kind}_id", f"{kind}_salt"
+    return joins.join_salted(pairs, biases.select(key, salt, "bias"), key, salt)
 
 
 def _mean_residuals(pairs: DataFrame, kind: str) -> DataFrame:

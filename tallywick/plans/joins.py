@@ -51,7 +51,7 @@ def with_salt(rows: DataFrame, key: str, salt: str, spread_by: Column | str) ->
     """Add a ``salt`` that cuts each hot key into pieces, more of them the hotter it is.
 
     Other keys get salt 0. An iterative job partitions its large table by key and salt once, and
-    from then on moves only the small side, through :func:`for_each_salt`.
+    from then on moves only the small side, through :func:`join_salted`.
     """
     sizes = rows.groupBy(key).agg(F.count("*").alias("_n_rows"))
     wanted = F.coalesce(F.ceil(F.col("_n_rows") / HOT_KEY_ROWS), F.lit(1))
@@ -63,6 +63,10 @@ def with_salt(rows: DataFrame, key: str, salt: str, spread_by: Column | str) ->
     )
 
 
-def for_each_salt(lookup: DataFrame, salt: str) -> DataFrame:
-    """Repeat each row for every salt up to the greatest, which its ``salt`` column holds."""
-    return lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salt)))
+def join_salted(rows: DataFrame, lookup: DataFrame, key: str, salt: str) -> DataFrame:
+    """Inner join of salted rows with a ``lookup`` whose ``salt`` is each key's greatest.
+
+    If ``rows`` are partitioned and sorted by key and salt, only the lookup moves.
+    """
+    for_each_salt = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salt)))
+    return rows.join(for_each_salt.hint("merge"), [key, salt])

@@ -27,9 +27,15 @@ def spread(frame: DataFrame, min_partitions: int | None) -> DataFrame:
     return frame.repartition(min_partitions)
 
 
-def laid_out(rows: DataFrame, *keys: str) -> DataFrame:
+def partitions_for(frame: DataFrame) -> int:
+    """How many partitions suit a shuffle of ``frame`` that adaptive execution can't resize."""
+    needed = max(frame.rdd.getNumPartitions(), frame.sparkSession.sparkContext.defaultParallelism)
+    return min(needed, shuffle_partitions(frame))
+
+
+def laid_out(rows: DataFrame, n_partitions: int, *keys: str) -> DataFrame:
     """Partition and sort by ``keys``. Once cached, joins on them neither move nor sort the rows."""
-    return rows.repartition(*keys).sortWithinPartitions(*keys)
+    return rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
 
 
 def task_neighbourhood() -> Column:

@@ -38,10 +38,21 @@ def test_a_hot_key_is_joined_in_many_tasks(skewed):
 
 def test_salting_spreads_only_hot_keys_and_loses_no_match(skewed):
     salted = joins.with_salt(skewed, "key", "salt", spread_by="id")
-    lookup = joins.for_each_salt(salted.groupBy("key").agg(F.max("salt").alias("salt")), "salt")
+    lookup = salted.groupBy("key").agg(F.max("salt").alias("salt"))
     assert salted.where("key <> 0 AND salt <> 0").isEmpty()
     assert largest_task(salted.repartition("key", "salt")) < N_ROWS / 4
-    assert_same_rows(salted.join(lookup, ["key", "salt"]).select("id", "key"), skewed)
+    assert_same_rows(joins.join_salted(salted, lookup, "key", "salt").select("id", "key"), skewed)
+
+
+def test_rows_that_are_laid_out_stay_where_they_are(skewed, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    salted = workspace.materialize(joins.with_salt(skewed, "key", "salt", spread_by="id"))
+    lookup = workspace.materialize(salted.groupBy("key").agg(F.max("salt").alias("salt")))
+    with workspace.cached(partitioning.laid_out(salted, 5, "key", "salt")) as rows:
+        placed = rows.withColumn("before", F.spark_partition_id())
+        joined = joins.join_salted(placed, lookup, "key", "salt")
+        moves = joined.select("before", F.spark_partition_id()).collect()
+        assert set(moves) == {(i, i) for i in range(5)}
 
 
 @pytest.mark.parametrize("max_rows", [100, 5000])
