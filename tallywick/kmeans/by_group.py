@@ -9,7 +9,7 @@ from tallywick.plans.evaluation import with_columns_once
 from tallywick.plans.joins import join_salted, with_salt
 from tallywick.plans.partitioning import laid_out, partitions_for
 from tallywick.plans.ranking import top_per_group
-from tallywick.plans.workspace import cached, materialize
+from tallywick.plans.workspace import materialize
 
 
 def kmeans_by_group(
@@ -26,7 +26,7 @@ def kmeans_by_group(
     require_at_least(1, dimension=dimension, k=k, iterations=iterations)
     members = points.where(F.isnotnull(group)).select(group, "point_id", "features")
     salted = with_salt(members, group, "salt", spread_by="point_id")
-    with cached(laid_out(salted, partitions_for(members), group, "salt")) as pieces:
+    with laid_out(salted, partitions_for(members), group, "salt") as pieces:
         centers = materialize(_first_centers(pieces, group, k))
         for _ in range(iterations):
             assigned = _assign(pieces, centers, group, dimension)

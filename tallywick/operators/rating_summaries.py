@@ -9,7 +9,7 @@ from tallywick.plans import joins
 from tallywick.plans.partitioning import laid_out, partitions_for
 from tallywick.plans.ranking import with_rank
 from tallywick.plans.side_tables import SideTable
-from tallywick.plans.workspace import cached, materialize
+from tallywick.plans.workspace import materialize
 
 BEST_SELLER_REVIEWS = 50_000
 
@@ -100,8 +100,8 @@ def user_and_product_biases(reviews: DataFrame, iterations: int) -> DataFrame:
     pairs = joins.with_salt(pairs, "user_id", "user_salt", spread_by="product_id")
     pairs = joins.with_salt(pairs, "product_id", "product_salt", spread_by="user_id")
     with (
-        cached(laid_out(pairs, n_partitions, "user_id", "user_salt")) as by_user,
-        cached(laid_out(pairs, n_partitions, "product_id", "product_salt")) as by_product,
+        laid_out(pairs, n_partitions, "user_id", "user_salt") as by_user,
+        laid_out(pairs, n_partitions, "product_id", "product_salt") as by_product,
     ):
         users = _mean_residuals(by_user.withColumn("bias", F.lit(0.0)), "user")
         for _ in range(iterations - 1):

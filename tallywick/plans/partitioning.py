@@ -1,12 +1,15 @@
 """How rows are divided among tasks."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywick.plans.workspace import cached
+
 _TASKS_PER_NEIGHBOURHOOD = 256
 _PIECES_PER_PARTITION = 8
 
@@ -33,9 +36,13 @@ def partitions_for(frame: DataFrame) -> int:
     return min(needed, shuffle_partitions(frame))
 
 
-def laid_out(rows: DataFrame, n_partitions: int, *keys: str) -> DataFrame:
-    """Partition and sort by ``keys``. Once cached, joins on them neither move nor sort the rows."""
-    return rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
+@contextmanager
+def laid_out(rows: DataFrame, n_partitions: int, *keys: str) -> Iterator[DataFrame]:
+    """Cache the rows partitioned and sorted by ``keys``, so that joins on those leave them be."""
+    with cached(rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys)) as placed:
+        # The planner knows how a cache is partitioned only once it has been filled.
+        placed.count()
+        yield placed
 
 
 def task_neighbourhood() -> Column:

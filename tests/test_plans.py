@@ -48,7 +48,7 @@ def test_rows_that_are_laid_out_stay_where_they_are(skewed, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "10MB")
     salted = workspace.materialize(joins.with_salt(skewed, "key", "salt", spread_by="id"))
     lookup = workspace.materialize(salted.groupBy("key").agg(F.max("salt").alias("salt")))
-    with workspace.cached(partitioning.laid_out(salted, 5, "key", "salt")) as rows:
+    with partitioning.laid_out(salted, 5, "key", "salt") as rows:
         placed = rows.withColumn("before", F.spark_partition_id())
         joined = joins.join_salted(placed, lookup, "key", "salt")
         moves = joined.select("before", F.spark_partition_id()).collect()
