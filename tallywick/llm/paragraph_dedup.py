@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallywick.arguments import require_at_least
 from tallywick.llm.components import component_leaders
 from tallywick.llm.documents import KEY, KEY_SCHEMA, id_of, keyed, restored, with_findings
-from tallywick.llm.minhash import Banding
+from tallywick.llm.minhash import Banding, similarity_links
 from tallywick.llm.scratch import Scratch, broadcast_if_small, stored
 from tallywick.llm.shared_passages import repeated_passages
 from tallywick.llm.words import Words, bounds_of, ranges, small_batches
@@ -90,7 +90,7 @@ def _later_paragraphs(
     copies = scratch.store(paragraphs.select("node").join(nodes, "node", "anti"))
     distinct = paragraphs.join(broadcast_if_small(copies), "node", "anti")
 
-    leaders = component_leaders(nodes, banding.links(distinct, scratch), scratch)
+    leaders = component_leaders(nodes, similarity_links(distinct, banding, scratch), scratch)
     return (
         paragraphs.join(scratch.store(leaders.select("digest", "leader")), "digest")
         .where(F.struct(*_PLACE) != F.col("leader"))
