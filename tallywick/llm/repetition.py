@@ -104,18 +104,18 @@ def _measure(texts: pa.Array, min_words: int) -> pa.StructArray:
     np.maximum.at(longest, text_nos, stops - starts)
 
     after_gap = starts > np.append(0, stops)[:-1]
-    spans = run_bounds(np.cumsum(after_gap) + text_nos)
-    starts, stops = starts[spans[:-1]], stops[spans[1:] - 1]
+    merged = run_bounds(np.cumsum(after_gap) + text_nos)
+    starts, stops = starts[merged[:-1]], stops[merged[1:] - 1]
     span_bounds = np.searchsorted(starts, words.bounds)
     bytes_before = bounds_of(words.stops - words.starts)
     covered_bytes = np.diff(bounds_of(bytes_before[stops] - bytes_before[starts])[span_bounds])
+    origins = words.bounds[owners(span_bounds)]
+    spans = pa.StructArray.from_arrays([starts - origins, stops - origins], ["start", "stop"])
     columns = {
         "n_words": np.diff(words.bounds),
         "n_repeat_words": np.diff(bounds_of(stops - starts)[span_bounds]),
         "longest_repeat": longest,
         "covered_fraction": covered_bytes / np.maximum(np.diff(bytes_before[words.bounds]), 1),
-        "repeat_spans": pa.ListArray.from_arrays(
-            span_bounds, pa.StructArray.from_arrays([starts, stops], ["start", "stop"])
-        ),
+        "repeat_spans": pa.ListArray.from_arrays(span_bounds, spans),
     }
     return pa.record_batch(columns).to_struct_array()
