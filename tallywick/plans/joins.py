@@ -16,6 +16,26 @@ from tallywick.plans.partitioning import enough_pieces
 HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 10_000
 
+# So many keys are listed in a filter that a scan can use, and so many are broadcast as hashes.
+MAX_LISTED_KEYS = 100
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def with_keys_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``others``, which should be cheap to read again.
+
+    Unless the keys are too many to broadcast, the rows are filtered where they are read. A hash
+    collision may then let a further row through, but never loses one.
+    """
+    keys = others.select(key)
+    n_keys = keys.count()
+    if n_keys <= MAX_LISTED_KEYS:
+        return rows.where(F.col(key).isin([value for (value,) in keys.collect()]))
+    if n_keys > MAX_BROADCAST_KEYS:
+        return rows.join(keys, key, "semi")
+    hashes = F.broadcast(keys.select(F.xxhash64(key).alias("_key_hash")))
+    return rows.join(hashes, F.xxhash64(key) == F.col("_key_hash"), "semi")
+
 
 def hottest_keys(lookup: DataFrame, key: str, n_rows: str) -> DataFrame:
     """The at most ``MAX_HOT_KEYS`` rows of ``lookup`` whose ``n_rows`` make them hot."""

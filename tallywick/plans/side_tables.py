@@ -1,6 +1,7 @@
 """Summaries that are usually tiny, such as one row per cluster, but are never assumed to be."""
 
 import math
+import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 from itertools import islice
@@ -15,6 +16,7 @@ from tallywick.plans.joins import join_skewed
 from tallywick.plans.workspace import materialize
 
 MAX_SHIPPED_ROWS = 10_000
+MAX_SHIPPED_BYTES = 32 << 20
 
 
 def local_frame(
@@ -30,14 +32,20 @@ def local_frame(
 class SideTable:
     """A summary that is computed once and measured before anything ships it to executors.
 
-    Up to ``max_rows`` rows it is held in memory and broadcast. A larger one stays distributed:
-    joins with it shuffle, and tasks see it one bounded block at a time.
+    Up to ``max_rows`` rows and ``MAX_SHIPPED_BYTES``, it is held in memory and broadcast. A larger
+    one stays distributed: joins with it shuffle, and tasks see it ``block_rows`` rows at a time.
     """
 
     def __init__(self, summary: DataFrame, max_rows: int | None = None):
-        self._max_rows = max_rows or MAX_SHIPPED_ROWS
-        self._head = summary.take(self._max_rows + 1)
-        self.is_small = len(self._head) <= self._max_rows
+        self.block_rows, self.is_small = max_rows or MAX_SHIPPED_ROWS, True
+        self._head, n_bytes = [], 0
+        # Unlike take(), this runs the DataFrame's own plan, whose shuffles a checkpoint can reuse.
+        for row in summary.toLocalIterator():
+            self._head.append(row)
+            n_bytes += len(pickle.dumps(tuple(row)))
+            if len(self._head) > self.block_rows or n_bytes > MAX_SHIPPED_BYTES:
+                self.block_rows, self.is_small = max(len(self._head) - 1, 1), False
+                break
         self._summary = summary if self.is_small else materialize(summary)
 
     @cached_property
@@ -69,11 +77,11 @@ class SideTable:
         return self._summary.orderBy(by).toLocalIterator()
 
     def blocks(self) -> Iterator[list[Row]]:
-        """Every row once, in lists of at most ``max_rows``."""
+        """Every row once, in lists of at most ``block_rows``."""
         if self.is_small:
             rows = iter(self._head)
         else:
-            n_blocks = math.ceil(self.n_rows / self._max_rows)
+            n_blocks = math.ceil(self.n_rows / self.block_rows)
             rows = self._summary.repartition(n_blocks).toLocalIterator()
-        while block := list(islice(rows, self._max_rows)):
+        while block := list(islice(rows, self.block_rows)):
             yield block

@@ -39,15 +39,22 @@ def spark(tmp_path_factory):
     return session
 
 
+class _DataDirs(dict):
+    def __missing__(self, name: str):
+        pytest.skip(f"set TEST_DATA_DIR to run tests on the {name} tables")
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """Folders of tables by name: generated rows, hand-made odd rows, and no rows."""
-    size = os.environ.get("TEST_TABLES", "sf0.001")
-    return {
-        "generated": str(Path(os.environ["TEST_DATA_DIR"], size)),
-        "awkward": awkward_tables.write(tmp_path_factory.mktemp("awkward")),
-        "empty": awkward_tables.write(tmp_path_factory.mktemp("empty"), with_rows=False),
-    }
+    folders = _DataDirs(
+        awkward=awkward_tables.write(tmp_path_factory.mktemp("awkward")),
+        empty=awkward_tables.write(tmp_path_factory.mktemp("empty"), with_rows=False),
+    )
+    if "TEST_DATA_DIR" in os.environ:
+        size = os.environ.get("TEST_TABLES", "sf0.001")
+        folders["generated"] = str(Path(os.environ["TEST_DATA_DIR"], size))
+    return folders
 
 
 @pytest.fixture
@@ -72,6 +79,8 @@ def as_if_large(monkeypatch, settings):
     """Lower every size limit, so that small tables take the paths meant for large ones."""
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 4)
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 5)
     monkeypatch.setattr(side_tables, "MAX_SHIPPED_ROWS", 3)
     monkeypatch.setattr(ranking, "MAX_ROWS_IN_ONE_TASK", 3)
     monkeypatch.setattr(ratings, "LEADING_USERS", 3)

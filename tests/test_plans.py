@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallywick.plans import joins, partitioning, ranking, workspace
+from tallywick.plans import joins, partitioning, ranking, side_tables, workspace
 from tallywick.plans.side_tables import SideTable
 from tallywick.queries import centers, clusters, ratings, words
 from tests.comparing import assert_same_rows, final_plan
+from tests.measuring import measured
 
 N_ROWS = 12_000
 
@@ -149,3 +150,12 @@ def test_columns_and_filters_reach_the_scan(spark, data_dirs, settings):
     plan = final_plan(ratings.max_normalized_rating(spark, data_dirs["generated"]))
     assert "ReadSchema: struct<product_id:string,user_id:string,rating:double>" in plan
     assert "IsNotNull(user_id)" in plan
+
+
+def test_a_wide_summary_is_not_shipped_whole_nor_computed_twice(spark, monkeypatch):
+    monkeypatch.setattr(side_tables, "MAX_SHIPPED_BYTES", 10_000)
+    summary = spark.range(N_ROWS).groupBy(F.col("id") % 10).agg(F.collect_list("id"))
+    with measured(spark) as work:
+        table = SideTable(summary)
+    assert not table.is_small and work.rows_read == N_ROWS
+    assert [len(block) for block in table.blocks()] == [2] * 5
