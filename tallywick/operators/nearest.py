@@ -1,26 +1,40 @@
 """Compare points with clusters in a narrow pass: the points stay where they are.
 
 The clusters arrive as bounded blocks of :class:`~tallywick.functions.kernels.Targets`. Normally
-there is one block. With more, the points are compared with one block after another.
+there is one, which travels with the task. Further ones are broadcast, and each batch of points is
+compared with one block after another, so any number of clusters takes a single pass.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial, reduce
-from itertools import zip_longest
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.functions.kernels import NO_TARGET, Targets, row_slices, valid_points
 from tallywick.plans.evaluation import with_columns_once
-from tallywick.plans.side_tables import local_frame
-from tallywick.plans.workspace import materialize
 
 _COMPARISON = "struct<own_distance: double, distance: double, cluster_no: int>"
 
 
+class _Shipped:
+    """Blocks of targets on their way to the tasks. The sender holds only two at a time."""
+
+    def __init__(self, spark: SparkSession, blocks: Iterable[Targets]):
+        blocks = iter(blocks)
+        self.first = next(blocks, None)
+        self._others = [spark.sparkContext.broadcast(cloudpickle.dumps(each)) for each in blocks]
+
+    def __iter__(self) -> Iterator[Targets]:
+        if self.first:
+            yield self.first
+        for other in self._others:
+            yield cloudpickle.loads(other.value)
+
+
 def with_nearest(
     points: DataFrame, targets: Mapping[str, Iterable[Targets]], own: str | None = None
 ) -> DataFrame:
@@ -31,14 +45,9 @@ def with_nearest(
     Fields are null where there is no such target or the point's ``features`` aren't valid.
     """
     label = (F.col(own) if own else F.lit(None)).cast("int")
-    compared = points.withColumns({name: F.lit(None).cast(_COMPARISON) for name in targets})
-    for block_no, blocks in enumerate(zip_longest(*targets.values())):
-        results = {name: _compare(block, label) for name, block in zip(targets, blocks) if block}
-        if block_no > 0:
-            compared = compared if compared.isStreaming else materialize(compared)
-            results = {name: _nearer(F.col(name), result) for name, result in results.items()}
-        compared = with_columns_once(compared, results)
-    return compared
+    shipped = {name: _Shipped(points.sparkSession, blocks) for name, blocks in targets.items()}
+    comparisons = {name: _compare(blocks, label) for name, blocks in shipped.items()}
+    return with_columns_once(points, comparisons)
 
 
 def distances_to_all(
@@ -47,54 +56,57 @@ def distances_to_all(
     """``(*keep, other_cluster_no, distance)`` for every valid point and every target."""
     narrow = points.select(*keep, F.col("features").cast("array<double>"))
     schema = narrow.schema[:-1].add("other_cluster_no", "integer").add("distance", "double")
-    pieces: list[DataFrame] = []
-    for block in targets:
-        if pieces:
-            pieces[-1] = materialize(pieces[-1])
-        pieces.append(narrow.mapInArrow(partial(_list_distances, block), schema))
-    return reduce(DataFrame.unionByName, pieces or [local_frame(points.sparkSession, [], schema)])
+    blocks = _Shipped(points.sparkSession, targets)
+    return narrow.mapInArrow(partial(_list_distances, blocks), schema)
 
 
-def _compare(targets: Targets, label: Column) -> Column:
+def _compare(blocks: _Shipped, label: Column) -> Column:
+    if blocks.first is None:
+        return F.lit(None).cast(_COMPARISON)
+
     @F.arrow_udf(_COMPARISON)
     def compare_with_clusters(features: pa.Array, labels: pa.Array) -> pa.Array:
-        valid, points = valid_points(features, targets.dimension)
-        own = targets.index_of(labels.to_numpy(zero_copy_only=False)[valid])
-        other = targets.nearest(points, excluded=own)
-        found = pa.StructArray.from_arrays(
-            [
-                pa.array(targets.distance_to(points, own), mask=own == NO_TARGET),
-                pa.array(targets.distance_to(points, other), mask=other == NO_TARGET),
-                pa.array(targets.labels[other], pa.int32(), mask=other == NO_TARGET),
-            ],
-            names=["own_distance", "distance", "cluster_no"],
-        )
+        valid, points = valid_points(features, blocks.first.dimension)
+        found = _nearest_of_all(blocks, points, labels.to_numpy(zero_copy_only=False)[valid])
         return found if valid.all() else found.take(pa.array(valid.cumsum() - 1, mask=~valid))
 
     return compare_with_clusters(F.col("features").cast("array<double>"), label)
 
 
-def _nearer(first: Column, second: Column) -> Column:
-    def candidate(result: Column) -> Column:
-        pair = F.struct(result.distance.alias("distance"), result.cluster_no.alias("cluster_no"))
-        return F.when(result.cluster_no.isNotNull(), pair)
+def _nearest_of_all(blocks: _Shipped, points: np.ndarray, labels: np.ndarray) -> pa.Array:
+    (own_distance, least), nearest = np.zeros((2, len(points))), np.zeros(len(points), np.int32)
+    has_own, has_other = np.zeros((2, len(points)), bool)
+    for targets in blocks:
+        own = targets.index_of(labels)
+        np.copyto(own_distance, targets.distance_to(points, own), where=own != NO_TARGET)
+        has_own |= own != NO_TARGET
 
-    best = F.least(candidate(first), candidate(second))
-    own_distance = F.coalesce(first.own_distance, second.own_distance)
-    return F.struct(own_distance, best.distance, best.cluster_no).cast(_COMPARISON)
+        other = targets.nearest(points, excluded=own)
+        distance, label = targets.distance_to(points, other), targets.labels[other]
+        is_nearer = ~has_other | (distance < least) | ((distance == least) & (label < nearest))
+        is_nearer &= other != NO_TARGET
+        np.copyto(least, distance, where=is_nearer)
+        np.copyto(nearest, label, where=is_nearer)
+        has_other |= is_nearer
+    fields = [(own_distance, has_own), (least, has_other), (nearest, has_other)]
+    return pa.StructArray.from_arrays(
+        [pa.array(values, mask=~is_known) for values, is_known in fields],
+        names=["own_distance", "distance", "cluster_no"],
+    )
 
 
 def _list_distances(
-    targets: Targets, batches: Iterator[pa.RecordBatch]
+    blocks: _Shipped, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    labels = targets.labels.astype(np.int32)
     for batch in batches:
-        valid, points = valid_points(batch["features"], targets.dimension)
-        kept, row_numbers = batch.drop_columns("features"), np.flatnonzero(valid)
-        for rows in row_slices(len(points), len(labels)):
-            distances = targets.all_distances(points[rows])
-            yield (
-                kept.take(row_numbers[rows].repeat(len(labels)))
-                .append_column("other_cluster_no", pa.array(np.tile(labels, len(distances))))
-                .append_column("distance", pa.array(distances.ravel()))
-            )
+        for targets in blocks:
+            labels = targets.labels.astype(np.int32)
+            valid, points = valid_points(batch["features"], targets.dimension)
+            kept, row_numbers = batch.drop_columns("features"), np.flatnonzero(valid)
+            for rows in row_slices(len(points), len(labels)):
+                distances = targets.all_distances(points[rows])
+                yield (
+                    kept.take(row_numbers[rows].repeat(len(labels)))
+                    .append_column("other_cluster_no", pa.array(np.tile(labels, len(distances))))
+                    .append_column("distance", pa.array(distances.ravel()))
+                )

@@ -11,6 +11,7 @@ from tallywick.plans.side_tables import local_frame
 from tests import brute_force
 from tests.brute_force import clustering_frame, column
 from tests.comparing import assert_same_rows
+from tests.measuring import measured
 
 POINTS, LABELS = [0, 2, 10, 12], [0, 0, 1, 1]
 
@@ -148,3 +149,16 @@ def test_plain_distance_estimate(spark, t, error):
 )
 def test_plain_distance_corner_cases(spark, points, labels, expected):
     assert_same_rows(approx_plain_silhouette(clustering_frame(spark, points, labels), 10), expected)
+
+
+def test_hundreds_of_clusters_are_scored_without_storing_the_points(spark, tmp_path):
+    labels = np.arange(2_250) % 450
+    points = np.random.default_rng(1).normal(size=(2_250, 2)) + labels[:, None]
+    clustering_frame(spark, points, labels).write.parquet(str(tmp_path / "points"))
+    with measured(spark) as work:
+        rows = approx_plain_silhouette(spark.read.parquet(f"{tmp_path}/points"), 1_000).collect()
+    scores = brute_force.textbook_scores(points, labels)
+    means = np.bincount(labels, scores) / 5
+    assert column(sorted(rows), "mean_silhouette") == pytest.approx(means, abs=1e-7)
+    # One scan each for the centroids, the samples and the scores.
+    assert work.rows_read < 4 * len(points)
