@@ -20,33 +20,41 @@ def parse_records(raw: DataFrame) -> DataFrame:
     as ``name`` and ``value``, and the bytes of its ``payload``. What is missing or malformed is
     null, and a record with fewer bytes than it declares counts as truncated.
     """
-    # Latin-1 has one character for each byte, so the payload passes through unharmed.
-    record = F.col("record").cast("binary")
-    rows = raw.select(record.alias("record"), _head(record).alias("head"))
-    rows = with_columns_once(rows, {"fields": _header_lines(_as_utf8("head"))})
-    fields = F.col("fields")
+    record, fields = F.col("record").cast("binary"), F.col("fields")
+    rows = with_columns_once(raw.select(record.alias("record")), {"head": _head(record)})
+    head_text = F.make_valid_utf8(F.col("head").cast("string"))
+    rows = with_columns_once(rows, {"fields": _header_lines(head_text)})
     n_bytes = header(fields, "Content-Length").try_cast("int")
-    rows = rows.withColumn("block", F.substr("record", F.length("head") + 5, n_bytes))
-    rows = with_columns_once(rows.drop("record"), {"http_head": _head(F.col("block"))})
+    block = F.substr("record", F.length("head") + 5, n_bytes)
+    rows = rows.select("fields", block.alias("block")).withColumn("head", _head(F.col("block")))
+    rows = with_columns_once(rows, {"http_head": F.decode("head", "ISO-8859-1")})
     status = F.regexp_extract("http_head", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int")
-    is_whole = F.coalesce(F.length("block") == n_bytes, F.lit(False))
-    return rows.select(
-        header(fields, "WARC-Record-ID").alias("record_id"),
-        F.lower(header(fields, "WARC-Type")).alias("warc_type"),
-        header(fields, "WARC-Target-URI").alias("url"),
-        header(fields, "WARC-Date").try_cast("timestamp").alias("captured_at"),
-        header(fields, "WARC-Profile").alias("profile"),
-        header(fields, "WARC-Payload-Digest").alias("payload_digest"),
-        (F.isnotnull(header(fields, "WARC-Truncated")) | ~is_whole).alias("is_truncated"),
-        status.alias("status"),
-        F.when(F.isnotnull(status), _header_lines(F.col("http_head"))).alias("headers"),
-        F.when(F.isnotnull(status), F.substr("block", F.length("http_head") + 5)).alias("payload"),
-    )
+    rows = with_columns_once(rows, {"status": status})
+
+    is_http, is_whole = F.isnotnull("status"), F.length("block") == n_bytes
+    is_flagged = F.isnotnull(header(fields, "WARC-Truncated"))
+    parsed = {
+        "record_id": header(fields, "WARC-Record-ID"),
+        "warc_type": F.lower(header(fields, "WARC-Type")),
+        "url": header(fields, "WARC-Target-URI"),
+        "captured_at": header(fields, "WARC-Date").try_cast("timestamp"),
+        "profile": header(fields, "WARC-Profile"),
+        "payload_digest": header(fields, "WARC-Payload-Digest"),
+        "is_truncated": is_flagged | ~is_whole.eqNullSafe(True),
+        "status": F.col("status"),
+        "headers": F.when(is_http, _header_lines(F.col("http_head"))),
+        "payload": F.when(is_http, F.substr("block", F.length("head") + 5)),
+    }
+    return with_columns_once(rows, parsed).select(*parsed)
 
 
 def header(headers: Column, name: str) -> Column:
     """The first value under a name, in any case, or null."""
-    return F.get(F.filter(headers, lambda each: each["name"].rlike(f"(?i)^{name}$")), 0)["value"]
+
+    def is_named(each: Column) -> Column:
+        return (F.octet_length(each["name"]) == len(name)) & (F.lower(each["name"]) == name.lower())
+
+    return F.get(F.filter(headers, is_named), 0)["value"]
 
 
 def canonical_url(url: Column) -> Column:
@@ -59,7 +67,8 @@ def canonical_url(url: Column) -> Column:
     bare = F.btrim(url, F.lit(" \t\r\n<>"))
     scheme, host, path, query = (F.regexp_extract(bare, _URL, group) for group in range(1, 5))
     site = F.lower(F.concat(scheme, F.lit("://"), host))
-    site = F.regexp_replace(site, r"^(?:(?:http)?://(.*?)(?::80)?|https://(.*?)(?::443)?):?$", "$1$2")
+    without_defaults = r"^(?:(?:http)?://(.*?)(?::80)?|https://(.*?)(?::443)?):?$"
+    site = F.regexp_replace(site, without_defaults, "$1$2")
     site = F.regexp_replace(site, r"^www\.|\.(?=(:\d+)?$)", "")
     parameters = F.filter(
         F.split(_tidy_escapes(query), "&"),
@@ -71,11 +80,8 @@ def canonical_url(url: Column) -> Column:
 
 
 def _head(message: Column) -> Column:
-    return F.substring_index(F.decode(message, "ISO-8859-1"), "\r\n\r\n", 1)
-
-
-def _as_utf8(latin: str) -> Column:
-    return F.make_valid_utf8(F.encode(latin, "ISO-8859-1").cast("string"))
+    """The bytes before the first blank line. Neither cast looks at them."""
+    return F.substring_index(message.cast("string"), "\r\n\r\n", 1).cast("binary")
 
 
 def _header_lines(head: Column) -> Column:
