@@ -38,7 +38,8 @@ def prefix_target_examples(
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     in_order = F.struct(F.isnull("turn"), "turn", role.alias("role"), text.alias("text"))
-    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(in_order)).alias("all"))
+    all_turns = F.sort_array(F.collect_list(in_order))
+    conversations = turns.groupBy("conv_id").agg(all_turns.alias("all"))
 
     def describe(turn: Column, index: Column) -> Column:
         return F.struct(

@@ -47,7 +47,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         forks = parents.where(F.col("least") < F.col("most")).select("node")
         if chains.union(forks).count() == 0:
             roots = parents.select("least").distinct().select("least", "least")
-            return scratch.store(parents.select("node", "least").union(roots).toDF("node", "component"))
+            below = parents.select("node", F.col("least").alias("component"))
+            return scratch.store(below.union(roots))
         links = (
             climbed.select("node", F.coalesce("least", "parent").alias("parent"))
             .repartition("node")

@@ -130,7 +130,7 @@ def _item_windows(benchmark: DataFrame, window: int, min_item: int) -> DataFrame
 
 def _document_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The windows that may be in the benchmark; the rest never leave their task."""
-    shapes = [tuple(row) for row in items.select("is_template", F.size("slots")).distinct().collect()]
+    shapes = list(map(tuple, items.select("is_template", F.size("slots")).distinct().collect()))
     shipped = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items))
 
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,9 +146,11 @@ def _document_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
                     starts = starts[(found[starts] >> ((hashes[starts] >> shift) & 63)) & 1 == 1]
                 ends = view.bounds[np.searchsorted(view.bounds, starts, side="right")]
                 starts = starts[starts + width <= ends]
-                yield _window_rows(batch.select(KEY), view, is_template, width, starts, hashes[starts])
+                keys = batch.select(KEY)
+                yield _window_rows(keys, view, is_template, width, starts, hashes[starts])
 
-    return keyed(docs).select(*KEY, "text").mapInArrow(list_windows, f"{KEY_SCHEMA}, {_WINDOW_SCHEMA}")
+    texts = keyed(docs).select(*KEY, "text")
+    return texts.mapInArrow(list_windows, f"{KEY_SCHEMA}, {_WINDOW_SCHEMA}")
 
 
 def _bloom_filter(items: DataFrame) -> np.ndarray:

@@ -64,7 +64,9 @@ class HuffmanCode:
         bits = words.astype(">u4").tobytes()[: (offsets[-1] + 7) // 8]
         return bits, np.append(offsets[:-1:block_ids], offsets[-1])
 
-    def decode(self, bits: bytes, checkpoints: np.ndarray, n_ids: int, block_ids: int) -> np.ndarray:
+    def decode(
+        self, bits: bytes, checkpoints: np.ndarray, n_ids: int, block_ids: int
+    ) -> np.ndarray:
         """The ``n_ids`` ids of the blocks between consecutive ``checkpoints``.
 
         The blocks are independent, so all of them advance together, one table lookup for each id.

@@ -40,7 +40,9 @@ class Banding:
     n_rows: int
 
     @classmethod
-    def tuned(cls, shingle_words: int, threshold: float, recall: float, max_hashes: int) -> "Banding":
+    def tuned(
+        cls, shingle_words: int, threshold: float, recall: float, max_hashes: int
+    ) -> "Banding":
         """The longest bands with which a pair at the threshold collides with chance ``recall``."""
         if not (0 < threshold <= 1 and 0 < recall < 1):
             raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")
@@ -170,7 +172,8 @@ def _strays(members: DataFrame, components: DataFrame, scratch: Scratch) -> Data
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     sizes = placed.groupBy("bucket", "component").count()
     largest = sizes.groupBy("bucket").agg(F.max_by("component", "count").alias("component"))
-    outside = placed.join(broadcast_if_small(scratch.store(largest)), ["bucket", "component"], "anti")
+    largest = broadcast_if_small(scratch.store(largest))
+    outside = placed.join(largest, ["bucket", "component"], "anti")
     return outside.select(*members.columns)
 
 

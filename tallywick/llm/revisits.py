@@ -167,7 +167,8 @@ def _merged(stored_headers: Column, sent: Column, refreshable: Sequence[str]) ->
 
     def replace(fresh: Column) -> Column:
         def is_stale(old: Column) -> Column:
-            return F.exists(fresh, lambda new: F.lower(new["name"]).eqNullSafe(F.lower(old["name"])))
+            name = F.lower(old["name"])
+            return F.exists(fresh, lambda new: F.lower(new["name"]).eqNullSafe(name))
 
         return F.concat(F.filter(stored_headers, lambda old: ~is_stale(old)), fresh)
 

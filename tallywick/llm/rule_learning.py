@@ -74,7 +74,9 @@ def boosted_paths(
                 margins[_holds(path, sample)] += _LEARNING_RATE * step
 
 
-def lasso_logistic(fired: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
+def lasso_logistic(
+    fired: np.ndarray, labels: np.ndarray, penalty: float
+) -> tuple[float, np.ndarray]:
     """Minimize the mean log loss plus ``penalty`` times the sum of the absolute weights.
 
     This is accelerated proximal gradient descent with restarts, on the distinct rows.

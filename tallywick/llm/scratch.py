@@ -59,7 +59,7 @@ def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a write's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark free a write's shuffle files when it ends, not at a later garbage collection."""
     earlier = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, True)
     try:

@@ -43,7 +43,11 @@ def repeated_passages(docs: DataFrame, min_words: int, scratch: Scratch) -> Data
         repeats.withColumn("after_gap", after_gap.cast("int"))
         .withColumn("span_no", F.sum("after_gap").over(in_text))
         .groupBy(*KEY, "span_no")
-        .agg(*(F.min(name).alias(name) for name in ("start", "source")), F.max("stop").alias("stop"))
+        .agg(
+            F.min("start").alias("start"),
+            F.max("stop").alias("stop"),
+            F.min("source").alias("source"),
+        )
         .drop("span_no")
     )
 
@@ -77,7 +81,7 @@ def _suspect_windows(docs: DataFrame, width: int, scratch: Scratch) -> DataFrame
     texts = keyed(docs).select(*KEY, "text")
     lists = scratch.store(texts.mapInArrow(list_minima, f"{KEY_SCHEMA}, minima array<bigint>"))
     minima = lists.select(*KEY, F.explode("minima").alias("minimum"))
-    spread = minima.groupBy("minimum").agg((F.min("doc_order") < F.max("doc_order")).alias("shared"))
+    spread = minima.groupBy("minimum").agg(F.expr("min(doc_order) < max(doc_order) AS shared"))
     shared = broadcast_if_small(scratch.store(spread.where("shared").select("minimum")))
     held = minima.join(shared, "minimum", "semi")
     suspects = scratch.store(held.groupBy(*KEY).agg(F.collect_set("minimum").alias("minima")))

@@ -30,7 +30,9 @@ UNIT_WORDS = frozenset(
 )
 
 # Symbols of units, which may be ordinary words unless they follow a number.
-UNIT_SYMBOLS = frozenset("mm cm m km ft yd mi mg g kg oz lb lbs ml l s min h hr hrs mph kph".split())
+UNIT_SYMBOLS = frozenset(
+    "mm cm m km ft yd mi mg g kg oz lb lbs ml l s min h hr hrs mph kph".split()
+)
 
 # English words that often open a sentence, where their capital doesn't make them names.
 OPENING_WORDS = frozenset(
@@ -44,7 +46,7 @@ OPENING_WORDS = frozenset(
 PRONOUNS = frozenset("he she him her his hers himself herself".split())
 
 _IRREGULAR_PLURALS = {"inches": "inch", "feet": "foot"}
-_IDEOGRAPHS = "぀-ヿ㐀-鿿"
+_IDEOGRAPHS = "\u3040-\u30ff\u3400-\u9fff"
 _TOKEN = re.compile(rf"[^\W\d_{_IDEOGRAPHS}]+|\d+(?:[.,:/]\d+)*|[{_IDEOGRAPHS}$€£¥°%]")
 _PLACEHOLDERS = np.array([xxhash.xxh3_64_intdigest(f"<{kind}>") for kind in range(4)], np.uint64)
 

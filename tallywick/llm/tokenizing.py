@@ -21,7 +21,7 @@ _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 # No chunk holds this, because a chunk would have been cut at its space.
 _SEPARATOR = "\x01 \x02"
 _CHUNKS_PER_CALL = 64
-_PROBE = "Don't stop,  OK? x.\n\n  It's 12.5%\tnaïve   Σ!\r\n é ́ 日本 a.b "
+_PROBE = "Don't stop,  OK? x.\n\n  It's 12.5%\tnaïve\u00a0 \u00a0Σ!\r\n e\u0301 \u0301 日本 a.b "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

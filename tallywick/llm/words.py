@@ -125,7 +125,9 @@ class WordCache:
         self._convert = convert
         self._clear()
 
-    def expand(self, words: pa.DictionaryArray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def expand(
+        self, words: pa.DictionaryArray, bounds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all words, and the ``bounds`` between words as bounds between numbers."""
         if len(self._entries) > MAX_CACHED_WORDS:
             self._clear()

@@ -1,6 +1,15 @@
 import pytest
 
-from tallywick.llm import components, line_dedup, minhash, packing, scratch, simhash, token_files, words
+from tallywick.llm import (
+    components,
+    line_dedup,
+    minhash,
+    packing,
+    scratch,
+    simhash,
+    token_files,
+    words,
+)
 
 
 @pytest.fixture(autouse=True)

@@ -31,7 +31,7 @@ ODD_DOCS: Docs = [
     (9003, " \t\r\n\x0b\x0c"),
     (9004, "one"),
     (9005, "Two  WORDS\n\n"),
-    (9006, "no break   😀 İstanbul \x00 日本語 é"),
+    (9006, "no\u00a0break \u2028 😀 İstanbul \x00 日本語 e\u0301"),
     (9007, prose(30, 9007)),
     (9007, prose(30, 9007)),
     (9008, prose(12, 9008)),

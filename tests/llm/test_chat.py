@@ -27,7 +27,8 @@ def test_each_reply_is_trained_once_with_all_turns_before_it(spark):
         (1, 2, first, first.index("Yo"), 2, False),
         (1, 3, second, second.index("Bye"), 3, False),
     ]
-    examples = prefix_target_examples(turns(spark, [*rows, (1, 4, "user", "?"), (2, 0, "user", "")]))
+    unanswered = [(1, 4, "user", "?"), (2, 0, "user", "")]
+    examples = prefix_target_examples(turns(spark, rows + unanswered))
     assert_same_rows(examples, expected)
     with_ends = prefix_target_examples(turns(spark, rows), train_on_end=True).select(trained_text())
     assert_same_rows(with_ends, [("Yo<|im_end|>",), ("Bye<|im_end|>",)])

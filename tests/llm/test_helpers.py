@@ -18,8 +18,9 @@ from tallywick.plans.workspace import shared_folder
 from tests.comparing import final_plan
 from tests.llm.corpora import least_reachable, shingles_of, words_of
 
-PIECES = [*" \t\n\r\x0b\x1c\x85  　aZé́Σ1.,'!<|\x01\x02😀", "'s", "<|endoftext|>"]
-TEXTS = st.lists(st.none() | st.text() | st.lists(st.sampled_from(PIECES), max_size=30).map("".join))
+PIECES = [*" \t\n\r\x0b\x1c\x85\u00a0\u2003\u3000aZé\u0301Σ1.,'!<|\x01\x02😀", "'s", "<|endoftext|>"]
+TRICKY = st.lists(st.sampled_from(PIECES), max_size=30).map("".join)
+TEXTS = st.lists(st.none() | st.text() | TRICKY)
 
 
 @given(TEXTS)
@@ -27,7 +28,8 @@ TEXTS = st.lists(st.none() | st.text() | st.lists(st.sampled_from(PIECES), max_s
 def test_words_are_cut_at_ascii_white_space(texts):
     words = Words(pa.array(["skipped", *texts], pa.string())[1:])
     found = [word.decode() for word in words.encoded().to_pylist()]
-    assert [found[start:stop] for start, stop in pairwise(words.bounds)] == list(map(words_of, texts))
+    by_text = [found[start:stop] for start, stop in pairwise(words.bounds)]
+    assert by_text == list(map(words_of, texts))
 
 
 @given(st.lists(st.sampled_from("ab"), max_size=40), st.integers(1, 11))
@@ -92,4 +94,5 @@ def test_only_a_small_table_is_broadcast(spark, request, monkeypatch):
     table = scratch.stored(spark.range(10), "side")
     assert "Broadcast" in final_plan(spark.range(99).join(scratch.broadcast_if_small(table), "id"))
     monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 9)
-    assert "Broadcast" not in final_plan(spark.range(99).join(scratch.broadcast_if_small(table), "id"))
+    too_large = scratch.broadcast_if_small(table)
+    assert "Broadcast" not in final_plan(spark.range(99).join(too_large, "id"))

@@ -67,7 +67,8 @@ def test_a_crowd_of_near_copies_needs_few_pairs_and_no_python(spark, stored_fram
     assert [row.doc_id for row in result.collect() if row.text] == [0]
     assert sum(n_rows for columns, _, n_rows in stored_frames if "one_id" in columns) < 10 * 600
     plans = "".join([final_plan(result), *(plan for _, plan, _ in stored_frames)])
-    assert not any(name in plans for name in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    for name in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"):
+        assert name not in plans
 
 
 def test_the_rarity_table_is_not_copied_to_rows(spark):

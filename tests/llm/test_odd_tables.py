@@ -15,7 +15,9 @@ STEPS = dict(corpus_pipeline.STAGES) | {
     "paragraphs": lambda spark, docs, folder: dedup_paragraphs(docs),
     "repetition": lambda spark, docs, folder: check_repetition(docs),
     "score": lambda spark, docs, folder: score_quality(docs, RuleEnsemble(0.0, {})),
-    "marks": lambda spark, docs, folder: mark_contaminated(docs, read_table(spark, folder, "benchmark")),
+    "marks": lambda spark, docs, folder: mark_contaminated(
+        docs, read_table(spark, folder, "benchmark")
+    ),
 }
 REPLACED = {"repetition": {"kept"}, "score": {"score"}, "marks": {"item_ids"}}
 CLASHING = """row doc_order text_hash node count first leader line lines kept cut spans found words
@@ -24,7 +26,7 @@ CLASHING = """row doc_order text_hash node count first leader line lines kept cu
 
 @pytest.mark.parametrize("name", STEPS)
 def test_extra_columns_pass_through_whatever_their_names(spark, data_dirs, name):
-    extra = {column: F.lit("own") for column in CLASHING} | {"tags": F.create_map(F.lit(1), F.lit(2))}
+    extra = dict.fromkeys(CLASHING, F.lit("own")) | {"tags": F.create_map(F.lit(1), F.lit(2))}
     docs = frame(spark, ODD_DOCS).withColumns(extra | {"n_chars": F.lit(None).cast("bigint")})
     result = STEPS[name](spark, docs, data_dirs["generated"])
     rows = result.collect()

@@ -59,18 +59,20 @@ def staying_words(result):
 @pytest.mark.usefixtures("any_size")
 @pytest.mark.parametrize("with_passages", [False, True])
 def test_matches_brute_force(spark, with_passages):
-    result = dedup_paragraphs(frame(spark, corpus()), recall=1 - 1e-7, pasted_passages=with_passages)
+    docs = frame(spark, corpus())
+    result = dedup_paragraphs(docs, recall=1 - 1e-7, pasted_passages=with_passages)
     assert_same_rows(staying_words(result), plain_dedup(corpus(), with_passages))
 
 
 def test_gaps_close_and_spans_name_their_source(spark):
     shared = prose(60, 1)
     size = len(shared.encode())
-    docs = [(7, shared), (8, f"é\n{shared}\nb"), (9, f" a {shared} b\n"), (None, shared), (1, None)]
+    docs = [(7, shared), (8, f"é\n{shared}\nb"), (9, f" a {shared} c\n")]
+    docs += [(None, shared), (1, None)]
     expected = [
         (7, shared, 0, []),
         (8, "é\nb", 60, [(3, 3 + size, 7)]),
-        (9, " a b\n", 60, [(3, 3 + size, 7)]),
+        (9, " a c\n", 60, [(3, 3 + size, 7)]),
         (None, "", 60, [(0, size, 7)]),
         (1, None, 0, []),
     ]

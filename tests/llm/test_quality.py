@@ -11,7 +11,8 @@ from tests.llm.corpora import ODD_DOCS, frame, prose
 
 def labeled_text(n):
     """Prose, or for every third id one of three kinds of made-up junk."""
-    text = " ".join(prose(5 + (n + k) % 9, 50 * n + k).capitalize() + "." for k in range(2 + n % 20))
+    sentences = (prose(5 + (n + k) % 9, 50 * n + k) for k in range(2 + n % 20))
+    text = " ".join(f"{sentence.capitalize()}." for sentence in sentences)
     junk = [text.upper(), text.replace(" ", "### "), f"{text.split()[1]} " * 60]
     return (text, 1) if n % 3 else (junk[n // 3 % 3], 0)
 

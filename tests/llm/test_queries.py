@@ -30,7 +30,8 @@ def docs(folder):
 
 
 def rows_of(folder, table, *columns):
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet").select(columns).to_pydict().values()))
+    rows = pq.read_table(f"{folder}/{table}.parquet").select(columns).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def token_ids(docs, name, end_id):

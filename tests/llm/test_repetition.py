@@ -54,6 +54,6 @@ def test_either_limit_rejects_a_text(spark):
 
     texts = [twice(10, 200), twice(60, 200), twice(200, 4_000), twice(201, 4_000), None]
     result = check_repetition(frame(spark, enumerate(texts)))
-    assert [row.kept for row in result.orderBy("doc_id").collect()] == [True, False, True, False, True]
+    assert {row.doc_id for row in result.collect() if not row.kept} == {1, 3}
     plan = final_plan(result.where("kept"))
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1

@@ -125,7 +125,7 @@ def test_a_hot_url_cut_into_ranges_matches_brute_force(spark, settings):
     result = resolve_revisits(parsed(spark, records + [revisit(*each) for each in revisited]))
     expected = []
     for name, url, second in revisited:
-        earlier = [(then, other) for other, there, then in fetched if there == url and then < second]
+        earlier = [(then, other) for other, at, then in fetched if at == url and then < second]
         _, original = max(earlier, default=(None, None))
         expected.append((name, original, original and original.encode()))
     assert_same_rows(result.select("record_id", "original_id", "payload"), expected)

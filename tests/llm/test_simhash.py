@@ -42,7 +42,8 @@ def clustered_values(n_values, seed):
     draw = random.Random(seed)
     values = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(30))]
     while len(values) < n_values:
-        values.append(draw.choice(values) ^ sum(1 << n for n in draw.sample(range(64), draw.randint(1, 4))))
+        flipped = sum(1 << n for n in draw.sample(range(64), draw.randint(1, 4)))
+        values.append(draw.choice(values) ^ flipped)
     return sorted(set(values))
 
 
@@ -59,7 +60,7 @@ def test_the_walk_finds_each_close_pair_once(distance):
     values = clustered_values(500, distance)
     leaves = np.array(values, np.uint64)
     steps = simhash._walk(leaves, leaves, 0, distance)
-    found = [pair for ends in steps for pair in zip(*(end.view(np.uint64).tolist() for end in ends))]
+    found = [pair for ends in steps for pair in zip(*np.array(ends).view(np.uint64).tolist())]
     assert sorted(found) == close_pairs(values, distance)
 
 
@@ -68,7 +69,8 @@ def test_a_crowded_branch_is_walked_deeper_and_loses_no_link(spark, monkeypatch)
     values = sorted({*clustered_values(300, 1), *(0xABC << 52 | n << 45 for n in range(0, 128, 2))})
     nodes = local_frame(spark, [(value - (value >> 63 << 64),) for value in values], "node bigint")
     with Scratch(spark) as scratch:
-        links = [(a % 2**64, b % 2**64) for a, b in simhash.hamming_links(nodes, 3, scratch).collect()]
+        signed = simhash.hamming_links(nodes, 3, scratch).collect()
+        links = [(node % 2**64, parent % 2**64) for node, parent in signed]
     assert least_reachable(values, links) == least_reachable(values, close_pairs(values, 3))
 
 

@@ -40,7 +40,9 @@ def test_codes_are_canonical():
     assert (bits, checkpoints.tolist()) == (bytes([0b00111101, 0]), [0, 6, 9])
 
 
-@given(st.lists(st.integers(0, 39), min_size=1, max_size=300), st.integers(1, 40), st.integers(6, 24))
+@given(
+    st.lists(st.integers(0, 39), min_size=1, max_size=300), st.integers(1, 40), st.integers(6, 24)
+)
 @settings(deadline=None, max_examples=60)
 def test_every_block_decodes_on_its_own(ids, block_ids, max_bits):
     counts = np.where(np.isin(np.arange(40), ids), 2 ** np.arange(40), 0)
@@ -63,7 +65,8 @@ def test_round_trip_in_id_order(spark, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER))
     write_token_files(frame(spark, docs), str(tmp_path), tokenizer_file(TOKENIZER), 0, block_ids=64)
     rows, ids = read_back(spark, tmp_path)
-    expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for _, text in docs]
+    encodings = tokenizer.encode_batch([text or "" for _, text in docs], add_special_tokens=False)
+    expected = [[*encoding.ids, 0] for encoding in encodings]
     doc_ids = [doc_id for doc_id, _ in docs]
     assert_same_rows(zip((row.doc_id for row in rows), ids), zip(doc_ids, expected))
     assert [row.doc_id for row in rows] == sorted(doc_ids, key=lambda n: (n is None, n or 0))
