@@ -19,7 +19,7 @@ from tallywick.llm.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that rules learned from the folder's labels reject; a tie with the bar stays."""
+    """Drop the rows that score below the bar, by rules learned from the folder's labels."""
     return drop_low_quality(docs, quality_model(spark, sf_dir), MIN_QUALITY_SCORE)
 
 
