@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tallywick.functions.numeric import epoch_seconds
 from tallywick.operators import ratings
+from tallywick.plans.joins import with_keys_of
 from tallywick.plans.side_tables import local_frame
+from tallywick.plans.workspace import cached, materialize
 from tallywick.sources.ledger import NewFiles
 from tallywick.sources.line_formats import review_format
 from tallywick.sources.versions import MAX_PARTS, Draft, VersionedStore
@@ -23,11 +25,11 @@ class LatestRatings:
     """Each user's latest rating of each product.
 
     A missing time is earlier than any other and ties go to the higher rating, so neither the
-    order of merges nor merging the same lines twice makes a difference. With ``max_parts`` above
-    1, the table is rewritten only once in that many merges, which suits frequent small ones.
+    order of merges nor merging the same lines twice makes a difference. A merge writes only its own
+    pairs, as one of at most ``max_parts`` parts.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_parts: int = 1):
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = MAX_PARTS):
         self.store = VersionedStore(spark, path)
         self._max_parts = max_parts
 
@@ -59,8 +61,8 @@ class ProductScores:
     """Every product's score, kept current without reading the review history again.
 
     The store holds each user's tallies and each user's best rating of each product. A new review
-    moves its user's mean and with it every product that user ever rated, so one busy account
-    touches most products; the scores are therefore derived afresh from those two summaries.
+    moves its user's mean and with it every product that user ever rated. A merge picks those
+    out of the stored tables as it scans them, and shuffles and writes nothing else.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -84,24 +86,56 @@ class ProductScores:
 
     def read(self) -> DataFrame:
         """``(product_id, max_norm_rating)``."""
-        return self.store.read("scores").select(
-            "product_id", F.col("new_score").alias("max_norm_rating")
-        )
+        scores = self.store.read("scores", _latest_scores)
+        return scores.select("product_id", F.col("best.score").alias("max_norm_rating"))
 
     def last_changes(self) -> DataFrame:
         """``(product_id, old_score, new_score)`` for what the last merge added or moved."""
+        written = self.store.read("scores").where(F.col("version_no") == self.store.latest().number)
+        changes = written.select("product_id", "old_score", F.col("best.score").alias("new_score"))
         moved = F.abs(F.col("new_score") - F.col("old_score")) > SCORE_NOISE
-        return self.store.read("scores").where(F.isnull("old_score") | moved)
+        return changes.where(F.isnull("old_score") | moved)
 
     @staticmethod
     def _add(draft: Draft, reviews: DataFrame) -> None:
-        draft.merge("users", ratings.user_tallies(reviews), ratings.add_user_tallies)
-        draft.merge("best_ratings", ratings.best_ratings(reviews), ratings.best_ratings, MAX_PARTS)
-        scores = ratings.max_normalized_rating(draft.read("best_ratings"), draft.read("users"))
-        if "scores" in draft:
-            old = draft.read("scores").select("product_id", F.col("new_score").alias("old_score"))
-            scores = scores.join(old, "product_id", "left")
-        else:
-            scores = scores.withColumn("old_score", F.lit(None).cast("double"))
-        new_score = F.col("max_norm_rating").alias("new_score")
-        draft.replace("scores", scores.select("product_id", "old_score", new_score))
+        with cached(ratings.user_tallies(reviews)) as arrivals:
+            draft.merge("users", arrivals, ratings.add_user_tallies)
+            draft.merge("best_ratings", ratings.best_ratings(reviews), ratings.best_ratings)
+            if "scores" in draft:
+                scores = _rescored(draft, arrivals)
+            else:
+                scores = _best_reviews(draft.read("best_ratings"), draft.read("users"))
+                scores = scores.withColumn("old_score", F.lit(None).cast("double"))
+        draft.merge("scores", scores.withColumn("version_no", F.lit(draft.number)), _latest_scores)
+
+
+def _rescored(draft: Draft, arrivals: DataFrame) -> DataFrame:
+    """The new ``best`` and the ``old_score`` of each product that the arriving users have moved.
+
+    Other users' ratings of a product matter only if the review that gave its score has fallen.
+    """
+    pairs, users = draft.read("best_ratings"), draft.read("users")
+    touched = materialize(ratings.add_user_tallies(with_keys_of(users, arrivals, "user_id")))
+    offers = materialize(_best_reviews(with_keys_of(pairs, touched, "user_id"), touched))
+    standing = _latest_scores(with_keys_of(draft.read("scores"), offers, "product_id"))
+    old = standing.select("product_id", F.col("best.score").alias("old_score"), "best.user_id")
+    compared = materialize(offers.join(old, "product_id", "left"))
+
+    offered, old_score = F.col("best.score"), F.col("old_score")
+    risen = compared.where(F.isnull(old_score) | (offered > old_score)).drop("user_id")
+    fallen = materialize(with_keys_of(compared.where(offered < old_score), touched, "user_id"))
+    rivals = materialize(with_keys_of(pairs, fallen, "product_id"))
+    rival_users = ratings.add_user_tallies(with_keys_of(users, rivals, "user_id"))
+    replaced = _best_reviews(rivals, rival_users)
+    return risen.unionByName(replaced.join(fallen.select("product_id", "old_score"), "product_id"))
+
+
+def _best_reviews(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    """Each product's ``best``: its ``score`` and the ``user_id`` behind it."""
+    best = F.max(F.struct(F.col("norm_rating").alias("score"), "user_id")).alias("best")
+    return ratings.normalize_ratings(pairs, users).groupBy("product_id").agg(best)
+
+
+def _latest_scores(scores: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("version_no", "best", "old_score")).alias("latest")
+    return scores.groupBy("product_id").agg(latest).select("product_id", "latest.*")

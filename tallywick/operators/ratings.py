@@ -11,13 +11,16 @@ from tallywick.arguments import require_at_least
 from tallywick.functions.numeric import COMPARED_DECIMALS, comparable, is_finite
 from tallywick.plans.joins import join_skewed
 from tallywick.plans.ranking import collect_top, top_per_group, top_rows, with_rank
-from tallywick.plans.side_tables import local_frame
-from tallywick.plans.workspace import materialize
+from tallywick.plans.side_tables import SideTable, local_frame
+from tallywick.plans.workspace import cached, materialize
 
 # How many users are looked at when trying to settle a top list without scoring every product.
 # This also bounds the broadcast of their means.
 LEADING_USERS = 500
 
+# Scores further apart than this can't be equal once they are rounded.
+TIE_MARGIN = 2 * 10**-COMPARED_DECIMALS
+
 
 def usable_reviews(reviews: DataFrame) -> DataFrame:
     """The reviews that have a product, a user and a finite rating."""
@@ -58,20 +61,24 @@ def user_tallies(reviews: DataFrame) -> DataFrame:
     Besides ``n_reviews`` and ``rating_sum``, that is the user's ``best_rating`` and a hash of a
     product that got it, ``favourite``.
     """
-    return add_user_tallies(
-        reviews.select(
-            "user_id",
-            F.lit(1).alias("n_reviews"),
-            F.col("rating").alias("rating_sum"),
-            F.col("rating").alias("best_rating"),
-            F.xxhash64("product_id").alias("favourite"),
-        )
+    return add_user_tallies(review_tallies(reviews))
+
+
+def review_tallies(reviews: DataFrame) -> DataFrame:
+    """What each review adds to the :func:`user_tallies`."""
+    return reviews.select(
+        "user_id",
+        "product_id",
+        F.lit(1).alias("n_reviews"),
+        F.col("rating").alias("rating_sum"),
+        F.col("rating").alias("best_rating"),
+        F.xxhash64("product_id").alias("favourite"),
     )
 
 
-def add_user_tallies(tallies: DataFrame) -> DataFrame:
-    """Fold several :func:`user_tallies` of a user into one."""
-    return tallies.groupBy("user_id").agg(
+def add_user_tallies(tallies: DataFrame, *within: str) -> DataFrame:
+    """Fold a user's tallies into one, or into one for each value of the columns ``within``."""
+    return tallies.groupBy("user_id", *within).agg(
         F.sum("n_reviews").alias("n_reviews"),
         F.sum("rating_sum").alias("rating_sum"),
         F.max("best_rating").alias("best_rating"),
@@ -108,7 +115,7 @@ def top_products_with_evidence(reviews: DataFrame, n: int) -> DataFrame:
     """The best ``n`` products and all that tie with them, each with the review behind its score.
 
     Tied products share a ``rank_no``. Of several reviews that reach a score, the one with the
-    least ``review_id`` is shown. The at most ``n`` leading scores are broadcast.
+    least ``review_id`` is shown.
     """
     evidence = F.struct(
         (-comparable("norm_rating")).alias("shortfall"),
@@ -125,9 +132,15 @@ def top_products_with_evidence(reviews: DataFrame, n: int) -> DataFrame:
         .select("product_id", "max_norm_rating", "evidence.*")
     )
     leading = top_rows(products.select("shortfall"), n, ["shortfall"])
-    ranks = leading.groupBy("shortfall").agg(F.min("rank_no").alias("rank_no"))
+    ranks = SideTable(leading.groupBy("shortfall").agg(F.min("rank_no").alias("rank_no")))
+    shipped = F.broadcast(ranks.frame) if ranks.is_small else ranks.frame
     shown = [name for name in products.columns if name != "shortfall"]
-    return products.join(F.broadcast(ranks), "shortfall").select("rank_no", *shown)
+    return products.join(shipped, "shortfall").select("rank_no", *shown)
+
+
+def user_lead() -> Column:
+    """From a user's tallies, the highest score that they give any product."""
+    return F.col("best_rating") - F.col("mean_rating")
 
 
 def _with_norm_rating(with_means: DataFrame) -> DataFrame:
@@ -147,23 +160,24 @@ def _contending_reviews(reviews: DataFrame, n: int, tallies: DataFrame | None =
 
     A top list is nearly always decided by the few users whose best rating lies furthest above
     their mean. When that can be proven, only their reviews are scored and the rest are never
-    shuffled. Otherwise every review is.
+    shuffled. Otherwise every review is, with the tallies that the attempt has computed.
     """
     require_at_least(0, n=n)
-    deciding = _deciding_users(user_tallies(reviews) if tallies is None else tallies, n)
-    if deciding is None:
-        return normalize_ratings(reviews, tallies)
+    with cached(user_tallies(reviews) if tallies is None else tallies) as users:
+        deciding = _deciding_users(users, n)
+        if deciding is None:
+            return normalize_ratings(reviews, materialize(users))
     return _with_norm_rating(reviews.join(F.broadcast(deciding), "user_id"))
 
 
 def _deciding_users(tallies: DataFrame, n: int) -> DataFrame | None:
     """The few users whose reviews can reach the top ``n``, or ``None`` if they may be many."""
-    lead = (F.col("best_rating") - F.col("mean_rating")).alias("lead")
+    lead = user_lead().alias("lead")
     leads = tallies.select("user_id", "n_reviews", "mean_rating", "favourite", lead)
     leaders = collect_top(leads, LEADING_USERS, [F.desc("lead"), "user_id"])
     if len(leaders) == LEADING_USERS:
         bar = _assured_score(leaders, n)
-        if bar is None or not leaders[-1].lead < bar - 2 * 10**-COMPARED_DECIMALS:
+        if bar is None or not leaders[-1].lead < bar - TIE_MARGIN:
             return None
     means = [(user.user_id, user.n_reviews, user.mean_rating) for user in leaders]
     return local_frame(tallies.sparkSession, means, leads.schema[:3])

@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from tallywick.operators.words import add_counts, word_count
 from tallywick.sources.ledger import MERGED_FILES, NewFiles
-from tallywick.sources.versions import VersionedStore
+from tallywick.sources.versions import MAX_PARTS, VersionedStore
 
 
 class WordCounts:
     """Word counts in which each file counts once, however often it is delivered.
 
     The counts and the list of merged files are published together, so a merge that stops can be
-    rerun. With ``max_parts`` above 1, the table is rewritten only once in that many merges.
+    rerun. A merge writes only its own words' counts, as one of at most ``max_parts`` parts.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_parts: int = 1):
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = MAX_PARTS):
         self.store = VersionedStore(spark, path)
         self._max_parts = max_parts
 
@@ -24,7 +24,7 @@ class WordCounts:
         latest = self.store.latest()
         new = NewFiles(lines, latest)
         if new.count or latest is None:
-            in_files = word_count(new.lines.withColumnRenamed("line", "text"), ["file_name"])
+            in_files = word_count(new.lines.withColumnRenamed("line", "text"), ["file_path"])
             counts = add_counts(in_files.select("word", "n", F.lit(1).alias("n_files")))
             with self.store.new_version() as draft:
                 draft.merge("counts", counts, add_counts, self._max_parts)
@@ -37,4 +37,4 @@ class WordCounts:
 
     def merged_files(self) -> DataFrame:
         """``(file_name, n_lines)`` for every file that has been counted."""
-        return self.store.read(MERGED_FILES)
+        return self.store.read(MERGED_FILES).select("file_name", "n_lines")

@@ -27,6 +27,10 @@ class Folder:
         entries = self._files.listStatus(self._resolve(""))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size_of(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._resolve(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._resolve(name))
         try:

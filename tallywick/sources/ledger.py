@@ -8,19 +8,31 @@ from tallywick.sources.versions import Draft, Version
 
 MERGED_FILES = "merged_files"
 
+_IDENTITY = ["file_name", "n_lines", "checksum"]
+
 
 class NewFiles:
-    """Those of a delivery's ``(file_name, line)`` rows whose file ``version`` hasn't recorded."""
+    """Those of a delivery's ``(file_name, line)`` rows whose file ``version`` hasn't recorded.
+
+    A file is known by its name together with its content. One with a known name and other lines is
+    new, while a copy in another folder is not. A ``file_path`` column, if there is one, tells apart
+    the files of one delivery that share a name.
+    """
 
     def __init__(self, lines: DataFrame, version: Version | None):
-        delivered = SideTable(lines.groupBy("file_name").agg(F.count("*").alias("n_lines")))
-        self._files = delivered
+        if "file_path" not in lines.columns:
+            lines = lines.withColumn("file_path", F.col("file_name"))
+        checksum = F.sum(F.xxhash64("line").cast("decimal(28, 0)")).alias("checksum")
+        by_file = lines.groupBy("file_path", "file_name")
+        delivered = SideTable(by_file.agg(F.count("*").alias("n_lines"), checksum))
+        new = delivered.frame.groupBy(*_IDENTITY).agg(F.min("file_path").alias("file_path"))
         if version is not None and MERGED_FILES in version:
-            recorded = version.read(MERGED_FILES)
-            self._files = SideTable(delivered.frame.join(recorded, "file_name", "left_anti"))
+            new = new.join(version.read(MERGED_FILES), _IDENTITY, "left_anti")
+        self._files = SideTable(new)
         self.count = self._files.n_rows
-        all_new = self.count == delivered.n_rows
-        self.lines = lines if all_new else self._files.join_to(lines, "file_name", "n_lines")
+        if self.count < delivered.n_rows:
+            lines = self._files.join_to(lines.drop("file_name"), "file_path", "n_lines")
+        self.lines = lines.select("file_path", "line")
 
     def record(self, draft: Draft) -> None:
         """List the files in the same version that holds their effect."""

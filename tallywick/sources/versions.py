@@ -1,6 +1,6 @@
 """Parquet tables that change together, and all at once.
 
-Each change is written to a new folder and counts only when its manifest appears there. Nothing
+Each change is written to a new folder and counts only when its numbered manifest appears. Nothing
 is overwritten or deleted, so a job that stops halfway leaves the previous version readable and
 can simply be run again. One job at a time may write to a store.
 """
@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,10 @@ from tallywick.sources.folders import Folder
 # Folds all rows of a key into one row with the same columns.
 Combine = Callable[[DataFrame], DataFrame]
 
-# A table that takes many small merges is rewritten when it has this many parts.
+# When a table has this many parts, its small ones are folded into one.
 MAX_PARTS = 16
 
-_MANIFEST = "_manifest.json"
+_MANIFEST = "_manifests/{:010d}.json"
 _VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]{32}")
 
 
@@ -40,15 +41,18 @@ class Version:
     def __contains__(self, table: str) -> bool:
         return table in self.tables
 
-    def parts(self, table: str) -> list[str]:
-        """The Parquet folders that make up a table, relative to the store."""
-        return self.tables[table]["parts"] if table in self else []
+    def parts(self, table: str) -> dict[str, int]:
+        """The Parquet folders that make up a table, relative to the store, and their bytes."""
+        return self.tables[table]["parts"] if table in self else {}
 
     def read(self, table: str, combine: Combine | None = None) -> DataFrame:
         """A table's rows, folded by ``combine`` if merges have left it in several parts."""
-        schema, parts = StructType.fromJson(self.tables[table]["schema"]), self.parts(table)
-        rows = self._spark.read.schema(schema).parquet(*map(self._root.path_of, parts))
-        return combine(rows) if combine and len(parts) > 1 else rows
+        rows = self._read_parts(table, self.parts(table))
+        return combine(rows) if combine and len(self.parts(table)) > 1 else rows
+
+    def _read_parts(self, table: str, parts: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(self.tables[table]["schema"])
+        return self._spark.read.schema(schema).parquet(*map(self._root.path_of, parts))
 
 
 class Draft(Version):
@@ -60,27 +64,34 @@ class Draft(Version):
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(table, rows, kept_parts=[])
+        self._write(table, rows, kept_parts={})
 
-    def merge(self, table: str, rows: DataFrame, combine: Combine, max_parts: int = 1) -> None:
+    def merge(
+        self, table: str, rows: DataFrame, combine: Combine, max_parts: int = MAX_PARTS
+    ) -> None:
         """Insert or update ``rows``, which have one row for each key.
 
-        The table is rewritten only when it would exceed ``max_parts`` parts. Until then a merge
-        writes just its own rows, and :meth:`read` combines them with the rest.
+        A merge writes just its own rows, and :meth:`read` combines them with the rest. At
+        ``max_parts`` parts it takes the smallest along, and each next one that isn't much larger
+        than those together. A large part is thus rewritten only after about as much has been added.
         """
-        if len(self.parts(table)) < max_parts:
-            self._write(table, rows, kept_parts=self.parts(table))
-        else:
-            self.replace(table, combine(self.read(table).unionByName(rows)))
-
-    def _write(self, table: str, rows: DataFrame, kept_parts: list[str]) -> None:
+        kept, folded = dict(self.parts(table)), {}
+        if len(kept) >= max_parts:
+            for part in sorted(kept, key=kept.get):
+                if len(kept) >= max_parts or kept[part] <= 2 * sum(folded.values()):
+                    folded[part] = kept.pop(part)
+            rows = combine(self._read_parts(table, folded).unionByName(rows))
+        self._write(table, rows, kept)
+
+    def _write(self, table: str, rows: DataFrame, kept_parts: dict[str, int]) -> None:
         part = f"{self.folder}/{table}"
         rows.write.parquet(self._root.path_of(part))
-        self.tables[table] = {"schema": rows.schema.jsonValue(), "parts": [*kept_parts, part]}
+        parts = kept_parts | {part: self._root.size_of(part)}
+        self.tables[table] = {"schema": rows.schema.jsonValue(), "parts": parts}
 
 
 class VersionedStore:
-    """A folder of numbered versions."""
+    """A folder of versions, numbered from 0 without gaps."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -88,11 +99,7 @@ class VersionedStore:
 
     def versions(self) -> Iterator[Version]:
         """The finished versions, from the highest number down."""
-        for folder, number in reversed(self._attempts()):
-            manifest = f"{folder}/{_MANIFEST}"
-            if self._root.exists(manifest):
-                tables = json.loads(self._root.read_text(manifest))
-                yield Version(self._spark, self._root, number, tables)
+        return map(self._load, reversed(range(self._n_versions())))
 
     def latest(self) -> Version | None:
         return next(self.versions(), None)
@@ -106,19 +113,20 @@ class VersionedStore:
 
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[Draft]:
-        """Write a version, by default the next. It is published if the block ends normally."""
+        """Write the next version, which must be ``number`` if that is given.
+
+        It is published if the block ends normally.
+        """
         latest = self.latest()
-        if number is None:
-            number = latest.number + 1 if latest else 0
-        draft = Draft(self._spark, self._root, number, latest.tables if latest else {})
+        following = latest.number + 1 if latest else 0
+        if number not in (None, following):
+            raise ValueError(f"the next version of {self._root.path} is {following}, not {number}")
+        draft = Draft(self._spark, self._root, following, latest.tables if latest else {})
         yield draft
-        if self.is_finished(number):
-            raise FileExistsError(f"another job wrote version {number} of {self._root.path}")
-        self._root.write_lines(f"{draft.folder}/{_MANIFEST}", [json.dumps(draft.tables)])
+        self._root.write_lines(_MANIFEST.format(following), [json.dumps(draft.tables)])
 
     def is_finished(self, number: int) -> bool:
-        attempts = (folder for folder, attempted in self._attempts() if attempted == number)
-        return any(self._root.exists(f"{folder}/{_MANIFEST}") for folder in attempts)
+        return self._root.exists(_MANIFEST.format(number))
 
     def superseded_folders(self) -> list[str]:
         """Older folders that the latest version doesn't use, for a retention job to remove."""
@@ -132,6 +140,17 @@ class VersionedStore:
             if number < latest.number and folder not in used
         ]
 
+    def _n_versions(self) -> int:
+        """Find the first missing manifest by doubling and halving, without listing the folder."""
+        beyond = 1
+        while self.is_finished(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2, key=lambda n: not self.is_finished(n))
+
+    def _load(self, number: int) -> Version:
+        tables = json.loads(self._root.read_text(_MANIFEST.format(number)))
+        return Version(self._spark, self._root, number, tables)
+
     def _attempts(self) -> list[tuple[str, int]]:
         matches = filter(None, map(_VERSION_FOLDER.fullmatch, self._root.names()))
         return [(match[0], int(match[1])) for match in matches]

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tallywick.arguments import require_at_least
 from tallywick.sources.versions import Draft, VersionedStore
@@ -24,6 +24,16 @@ _STATE_ON_DISK = {
 }
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every file that arrives, whatever its modification time.
+
+    By default Spark silently passes over files a week older than the newest, such as a backfill
+    that was moved in. In return, this one remembers the name of every file that it has read.
+    """
+    reader = spark.readStream.option("maxFileAge", "365000d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def _triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
     """Run every ``interval``, such as ``"1 minute"``, or else until the input at hand is done."""
     if interval is None:
@@ -54,7 +64,7 @@ class AppendedTable:
         return self._spark.read.load(self._folder, self._format, self._schema)
 
     def read_stream(self) -> DataFrame:
-        return self._spark.readStream.load(self._folder, self._format, self._schema)
+        return file_stream(self._spark).load(self._folder, self._format, self._schema)
 
 
 class StreamJob(ABC):
@@ -106,7 +116,7 @@ class StreamJob(ABC):
 
 
 class AggregatingStreamJob(StreamJob):
-    """A stream whose aggregate Spark keeps in its state store and hands over whole each batch.
+    """A stream whose aggregate Spark keeps in its state store and by default hands over whole.
 
     The store is RocksDB unless the session names another. ``state_partitions`` defaults to the
     session's shuffle partitions and can't change after the first run.

@@ -27,8 +27,14 @@ class ClusterProfilesStream(AggregatingStreamJob):
     The state is a few running moments for each cluster and coordinate.
     """
 
-    def __init__(self, spark: SparkSession, path: str, dimension: int):
-        super().__init__(spark, path, SMALL_STATE_PARTITIONS)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        dimension: int,
+        state_partitions: int = SMALL_STATE_PARTITIONS,
+    ):
+        super().__init__(spark, path, state_partitions)
         self._dimension = dimension
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -64,7 +70,7 @@ class StratifiedSampleStream(StreamJob):
         return usable.select("point_id", "cluster_no", "features")
 
     def publish(self, batch: DataFrame, draft: Draft) -> None:
-        draft.merge("sizes", cluster_sizes(batch), _add_sizes)
+        draft.merge("sizes", cluster_sizes(batch), _add_sizes, max_parts=1)
         candidates = batch
         if "sample" in draft:
             candidates = batch.unionByName(draft.read("sample").drop("cluster_size"))
@@ -83,10 +89,16 @@ class DailyClusterLoadStream:
     by day. A point counts for the day of its ``observed_at``, however late it arrives.
     """
 
-    def __init__(self, spark: SparkSession, path: str, centers: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        centers: DataFrame,
+        state_partitions: int = SMALL_STATE_PARTITIONS,
+    ):
         self._centers = SideTable(centers)
         self._assignments = AppendedTable(spark, path, "assignments", _ASSIGNMENT)
-        self._days = _DailyLoad(spark, f"{path}/days", SMALL_STATE_PARTITIONS)
+        self._days = _DailyLoad(spark, f"{path}/days", state_partitions)
 
     def start(self, rows: DataFrame, interval: str) -> list[StreamingQuery]:
         """Start both queries, or resume them from their checkpoints."""

@@ -1,16 +1,21 @@
 """Streams of reviews."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywick.arguments import require_at_least
 from tallywick.operators import ratings
+from tallywick.plans.joins import with_keys_of
 from tallywick.plans.partitioning import drop_nearby_copies
-from tallywick.plans.workspace import cached
+from tallywick.plans.ranking import collect_top
+from tallywick.plans.side_tables import local_frame
+from tallywick.plans.workspace import cached, materialize
 from tallywick.sources.line_formats import review_format
 from tallywick.sources.versions import MAX_PARTS, Draft
-from tallywick.streaming.base import AggregatingStreamJob, AppendedTable, StreamJob
+from tallywick.streaming.base import AggregatingStreamJob, AppendedTable, file_stream
 
 _REVIEW = "product_id string, user_id string, rating double"
 
@@ -30,10 +35,7 @@ class ReviewIngest:
         self, inbox: str, files_per_batch: int | None = None, interval: str | None = None
     ) -> list[StreamingQuery]:
         """Start, or resume from the checkpoints, one query for each sink."""
-        reader = self._spark.readStream
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        lines = reader.text(inbox).select(F.col("value").alias("line"))
+        lines = file_stream(self._spark, files_per_batch).text(inbox).selectExpr("value AS line")
         return [
             self._reviews.start(review_format().records(lines), interval),
             self._quarantine.start(review_format().malformed(lines), interval),
@@ -58,34 +60,85 @@ class ReviewIngest:
         return self._quarantine.read()
 
 
-class ProductRankingStream(StreamJob):
+class ProductRankingStream(AggregatingStreamJob):
     """Keep the best ``n`` products current as reviews arrive and users' means shift.
 
-    A new review moves the score of every product its user rated before, so the job keeps user
-    tallies and best ratings rather than scores. Each batch writes only its own share of them, but
-    reads them all, so choose an interval of minutes rather than seconds for a long history.
+    A new review moves the score of every product its user rated before. Spark's state store keeps
+    each user's tallies and hands over only those that a batch changed. The ranking is taken from
+    the *contenders*: the users whose best rating lies at least a stored ``floor`` above their mean.
+    So a batch costs what it holds, plus a look-up of the earlier ratings of any new contender. All
+    users are read again only when the last place of the ranking sinks to the floor.
     """
 
-    def __init__(self, spark: SparkSession, path: str, n: int):
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, path: str, n: int, state_partitions: int | None = None):
         require_at_least(0, n=n)
-        super().__init__(spark, path)
+        super().__init__(spark, path, state_partitions)
         self._n = n
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return ratings.usable_reviews(rows).select("product_id", "user_id", "rating")
+        """Tallies for each user and product, and under a null product for each user."""
+        products = F.explode(F.array("product_id", F.lit(None)))
+        tallies = ratings.review_tallies(ratings.usable_reviews(rows))
+        return ratings.add_user_tallies(tallies.withColumn("product_id", products), "product_id")
 
     def publish(self, batch: DataFrame, draft: Draft) -> None:
         with cached(batch):
-            tallies, best = ratings.user_tallies(batch), ratings.best_ratings(batch)
-            draft.merge("users", tallies, ratings.add_user_tallies, MAX_PARTS)
-            draft.merge("best_ratings", best, ratings.best_ratings, MAX_PARTS)
-        users = draft.read("users", ratings.add_user_tallies)
-        draft.replace("ranking", ratings.top_products(draft.read("best_ratings"), self._n, users))
+            users = batch.where(F.isnull("product_id")).drop("product_id")
+            pairs = batch.where(F.isnotnull("product_id"))
+            pairs = pairs.select("user_id", "product_id", F.col("best_rating").alias("rating"))
+            draft.merge("users", users, _latest_tallies, MAX_PARTS)
+            draft.merge("best_ratings", pairs.sortWithinPartitions("user_id"), _by_user, MAX_PARTS)
+            if "floor" in draft and self._rank(draft, *_updated_contenders(draft, users, pairs)):
+                return
+        everyone = materialize(draft.read("users", _latest_tallies))
+        self._rank(draft, -math.inf, everyone, draft.read("best_ratings"))
 
     def read(self) -> DataFrame:
         """``(rank_no, product_id, max_norm_rating)``."""
         return self.store.read("ranking")
 
+    def _rank(self, draft: Draft, floor: float, users: DataFrame, pairs: DataFrame) -> bool:
+        """Write the ranking of the users from ``floor`` up, unless one below could change it."""
+        ranking = materialize(ratings.top_products(pairs, self._n, users))
+        n_ranked, last = ranking.agg(F.count("*"), F.min("max_norm_rating")).first()
+        bar = -math.inf if n_ranked < self._n else math.inf if last is None else last
+        if bar - ratings.TIE_MARGIN < floor:
+            return False
+        leads = users.select(ratings.user_lead().alias("lead"))
+        leaders = collect_top(leads, ratings.LEADING_USERS + 2 * self._n, [F.desc("lead")])
+        if len(leaders) == ratings.LEADING_USERS + 2 * self._n:
+            floor = min(leaders[-1].lead, bar - ratings.TIE_MARGIN)
+        draft.replace("ranking", ranking)
+        draft.replace("floor", local_frame(users.sparkSession, [(floor,)], "floor double"))
+        draft.replace("contenders", users.where(ratings.user_lead() >= floor))
+        draft.replace("contending", with_keys_of(pairs, draft.read("contenders"), "user_id"))
+        return True
+
+
+def _updated_contenders(
+    draft: Draft, users: DataFrame, pairs: DataFrame
+) -> tuple[float, DataFrame, DataFrame]:
+    """The floor, the users who reach it after a batch has changed ``users``, and their ratings."""
+    (floor,), before = draft.read("floor").first(), draft.read("contenders")
+    candidates = _latest_tallies(before.unionByName(users))
+    now = materialize(candidates.where(ratings.user_lead() >= floor))
+    newcomers = materialize(now.join(before, "user_id", "anti"))
+    looked_up = with_keys_of(draft.read("best_ratings"), newcomers, "user_id")
+    at_hand = with_keys_of(draft.read("contending").unionByName(pairs), now, "user_id")
+    return floor, now, materialize(ratings.best_ratings(at_hand.unionByName(looked_up)))
+
+
+def _latest_tallies(users: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct("*"), "n_reviews").alias("latest")
+    return users.groupBy("user_id").agg(latest).select("latest.*")
+
+
+def _by_user(pairs: DataFrame) -> DataFrame:
+    """Best ratings in user order, so that a look-up can skip most of each file."""
+    return ratings.best_ratings(pairs).sortWithinPartitions("user_id")
+
 
 class DailyRatingsStream(AggregatingStreamJob):
     """Keep daily figures from a feed that delivers some reviews late or twice.

@@ -1,18 +1,22 @@
 """Stored tables: merging, redelivery, and recovery from a merge that stops."""
 
+import random
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from tallywick.operators.rating_stores import LatestRatings, ProductScores
+from tallywick.operators.ratings import max_normalized_rating
 from tallywick.operators.word_store import WordCounts
 from tallywick.operators.words import add_counts
 from tallywick.plans.side_tables import local_frame
+from tallywick.sources.folders import Folder
 from tallywick.sources.readers import read_lines
 from tallywick.sources.versions import VersionedStore
 from tests.comparing import assert_same_rows
 from tests.failures import stopping_after_publishing, stopping_before_publishing
+from tests.measuring import measured
 from tests.text_files import text_file
 
 HISTORY = [
@@ -77,7 +81,7 @@ def test_merged_parts_are_compacted_and_old_versions_stay_readable(spark, tmp_pa
     versions = list(store.versions())
     assert [len(version.parts("counts")) for version in versions] == [2, 1, 3, 2, 1]
     assert [each.read("counts", add_counts).first().n for each in versions] == [5, 4, 3, 2, 1]
-    assert list(map(Path, store.superseded_folders())) == sorted(tmp_path.iterdir())[:3]
+    assert list(map(Path, store.superseded_folders())) == sorted(tmp_path.glob("v*"))[:3]
 
 
 @pytest.mark.parametrize("max_parts", [1, 2])
@@ -123,3 +127,72 @@ def test_each_file_is_counted_once(spark, tmp_path, delivery, stopping):
 
     assert_same_rows(counts.read(), [("a", 3, 2), ("b", 1, 1), ("c", 1, 1)])
     assert_same_rows(counts.merged_files(), [("one", 1), ("blank", 1), ("two", 2)])
+
+
+def test_files_are_known_by_name_and_content(spark, tmp_path):
+    def merge(folders):
+        return counts.merge_lines(read_lines(spark, f"{tmp_path}/{folders}"))
+
+    for folder, line in [("d1", "a"), ("d2", "a b"), ("e1", "a c"), ("e2", "a c"), ("e3", "d")]:
+        text_file(tmp_path / folder / "part-00000", [line])
+    counts = WordCounts(spark, str(tmp_path / "store"))
+    assert [merge("d1"), merge("d2"), merge("d1"), merge("[de]?"), merge("e2")] == [1, 1, 0, 2, 0]
+    assert_same_rows(counts.read(), [("a", 3, 3), ("b", 1, 1), ("c", 1, 1), ("d", 1, 1)])
+
+
+def test_the_latest_of_many_versions_is_found_in_few_steps(spark, tmp_path, monkeypatch):
+    store, probes, exists = VersionedStore(spark, str(tmp_path)), [], Folder.exists
+    for number in range(37):
+        with store.new_version() as draft:
+            assert draft.number == number
+    with pytest.raises(ValueError, match="is 37, not 39"), store.new_version(39):
+        pass
+    monkeypatch.delattr(Folder, "names")
+    monkeypatch.setattr(Folder, "exists", lambda *given: probes.append(given) or exists(*given))
+    assert store.latest().number == 36
+    assert len(probes) <= 13
+
+
+def many_reviews(spark):
+    """Four reviews for each of 5,000 users and as many products."""
+    return spark.range(20_000).selectExpr(
+        "concat('p', id % 5000) AS product_id",
+        "concat('u', id DIV 4) AS user_id",
+        "double(1 + id % 5) AS rating",
+        "CAST(NULL AS timestamp_ntz) AS reviewed_at",
+    )
+
+
+def test_small_merges_write_few_rows_even_when_they_compact(spark, tmp_path, delivery):
+    latest, counts = LatestRatings(spark, f"{tmp_path}/a", 3), WordCounts(spark, f"{tmp_path}/b", 3)
+    latest.merge_history(many_reviews(spark))
+    counts.merge_lines(delivery(large=map(str, range(20_000))))
+    with measured(spark) as work:
+        for day in range(4):
+            for store in (latest, counts):
+                store.merge_lines(delivery(small=[f"p1,u0,{day},{day}"]))
+    assert 0 < work.rows_written < 30 and work.rows_shuffled < 100
+    assert (latest.read().count(), counts.read().count()) == (20_000, 20_004)
+
+
+def test_a_small_refresh_leaves_the_stored_pairs_in_place(spark, tmp_path, delivery):
+    scores = ProductScores(spark, str(tmp_path))
+    scores.initialize(many_reviews(spark))
+    with measured(spark) as work:
+        changes = scores.merge_lines(delivery(small=["p0,u0,5"]))
+    assert not changes.isEmpty()
+    assert 0 < work.rows_written < 10 and work.rows_shuffled < 100
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_refreshes_equal_a_full_recompute(spark, tmp_path, delivery, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    draw, scores, so_far = random.Random(1), ProductScores(spark, str(tmp_path)), []
+    for guest_rating in (2.0, 5.0, 1.0):
+        new = [(f"p{draw.randrange(30)}", "guest", guest_rating) for _ in range(15)]
+        new += [(f"p{n}", f"u{draw.randrange(40)}", draw.randint(2, 10) / 2) for n in range(30)]
+        scores.merge_lines(delivery(same_name=[",".join(map(str, review)) for review in new]))
+        so_far += new
+        everything = local_frame(spark, so_far, "product_id string, user_id string, rating double")
+        assert_same_rows(scores.read(), max_normalized_rating(everything))

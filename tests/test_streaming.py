@@ -1,5 +1,7 @@
 """Every stream must equal its batch counterpart after each delivery, across stops and restarts."""
 
+import os
+import time
 from pathlib import Path
 
 import numpy as np
@@ -8,13 +10,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallywick.operators import ratings as rating_operators
+from tallywick.plans.side_tables import local_frame
 from tallywick.queries import centers, clusters, inputs, ratings, words_sql
 from tallywick.sources.tables import SCHEMAS, read_table
 from tallywick.streaming import points, reviews, words
+from tallywick.streaming.base import file_stream
 from tests import awkward_tables, brute_force
 from tests.brute_force import column
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.failures import stopping_after_publishing, stopping_before_publishing
+from tests.measuring import measured
 from tests.text_files import text_file
 
 
@@ -54,6 +60,26 @@ def test_product_ranking(spark, feed, monkeypatch):
         assert_same_rows(job.read(), ratings.top_products(spark, feed.data_dir))
 
 
+def test_the_ranking_reads_all_users_only_when_its_leaders_fall(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rating_operators, "LEADING_USERS", 3)
+    schema, inbox = "product_id string, user_id string, rating double", str(tmp_path / "inbox")
+    job = reviews.ProductRankingStream(spark, str(tmp_path / "job"), n=2, state_partitions=2)
+
+    def rows_shuffled_for(rows):
+        local_frame(spark, rows, schema).write.parquet(inbox, mode="append")
+        with measured(spark) as work:
+            job.catch_up(file_stream(spark).schema(schema).parquet(inbox))
+        assert_same_rows(job.read(), rating_operators.top_products(spark.read.parquet(inbox), 2))
+        return work.rows_shuffled
+
+    # User n leads by n / 2, and the guest by 1.5 until a very low rating moves their mean.
+    history = [(f"p{n}-{k}", f"u{n}", float(n * k)) for n in range(5_000) for k in (0, 1)]
+    rows_shuffled_for([*history, ("liked", "guest", 4.0), ("p7-1", "guest", 1.0)])
+    assert rows_shuffled_for([("p1-1", "u8", 3.0), ("new", "guest", -9_000.0)]) < 300
+    settling = [("new", f"u{n}", float(n)) for n in range(4_990, 5_000) for _ in range(9)]
+    assert rows_shuffled_for(settling + [("liked", "guest", 4.0)] * 90) > 5_000
+
+
 def test_daily_ratings_count_each_review_once(spark, feed):
     job = reviews.DailyRatingsStream(spark, feed.job_dir)
     for _ in feed.run(job, "product_reviews"):
@@ -164,3 +190,15 @@ def test_ingest_takes_each_line_once_when_a_batch_is_replayed(spark, tmp_path):
     good = [line.split(",")[:3] for line in lines[:13]]
     assert_same_rows(ingest.read(), [(*ids, float(rating)) for *ids, rating in good] * 3)
     assert_same_rows(ingest.read_quarantine(), [(line,) for line in lines[13:]] * 3)
+
+
+def test_ingest_takes_a_backfill_of_any_age_once(spark, tmp_path):
+    inbox, ingest = tmp_path / "inbox", reviews.ReviewIngest(spark, str(tmp_path / "job"))
+    text_file(inbox / "today.csv", ["p1,u1,5"])
+    ingest.catch_up(str(inbox))
+    for name, modified in [("month.csv", time.time() - 30 * 86_400), ("ancient.csv", 0)]:
+        os.utime(text_file(inbox / name, [f"{name},u1,1"]), (modified, modified))
+    for _ in range(2):
+        ingest.catch_up(str(inbox))
+        products = sorted(row.product_id for row in ingest.read().collect())
+        assert products == ["ancient.csv", "month.csv", "p1"]
