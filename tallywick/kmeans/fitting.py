@@ -3,6 +3,9 @@
 A point belongs to its nearest center by squared Euclidean distance, the lowest-numbered on ties.
 ``cluster_size`` and ``cost`` always describe the returned centers. Random choices are hashes of
 the seed and ``point_id``, so a fit repeats however the rows are ordered or divided.
+
+A fit runs until its centers settle or ``max_iter`` runs out. Given a ``tolerance``, such as 0.001,
+it also stops once another iteration would save no more than that share of its cost.
 """
 
 import math
@@ -24,13 +27,6 @@ from tallywick.operators.assignment import with_size_and_cost
 from tallywick.operators.moments import cluster_moments
 from tallywick.plans.ranking import collect_top
 from tallywick.plans.side_tables import local_frame
-from tallywick.timing import Stopwatch
-
-# A fit stops once moving the centers would save no more than this share of its cost.
-DEFAULT_TOLERANCE = 1e-3
-
-# Centers travel with every task, which limits how many a model may have.
-MAX_CENTERS = 10_000
 
 _SAMPLED_POINTS_PER_TASK = 100_000
 _CLUSTERS = "cluster_no int, center array<double>, cluster_size bigint"
@@ -41,16 +37,13 @@ def fit_models(
     k_values: Sequence[int],
     max_iter: int,
     seeds: Sequence[int] = (DEFAULT_SEED,),
-    tolerance: float = DEFAULT_TOLERANCE,
+    tolerance: float = 0.0,
 ) -> list[Fit]:
     """Fit each seed and, within it, each k, all in the same passes over the points."""
     require_at_least(1, k=min(k_values), max_iter=max_iter)
-    check_model_size(max(k_values))
-    with Stopwatch() as seeding:
-        starts = choose_starts(points, k_values, seeds)
+    starts, seeding = choose_starts(points, k_values, seeds)
     fits = lloyd.converge(points, starts, max_iter, tolerance)
-    shares = lloyd.share_out(seeding.seconds, fits)
-    return [replace(fit, seconds=fit.seconds + share) for fit, share in zip(fits, shares)]
+    return [replace(fit, seconds=fit.seconds + seconds) for fit, seconds in zip(fits, seeding)]
 
 
 def kmeans_fit(
@@ -58,7 +51,7 @@ def kmeans_fit(
     k: int,
     max_iter: int = 20,
     seed: int = DEFAULT_SEED,
-    tolerance: float = DEFAULT_TOLERANCE,
+    tolerance: float = 0.0,
 ) -> DataFrame:
     """``(cluster_no, center, cluster_size, cost)`` for ``k`` clusters, none of them empty.
 
@@ -70,7 +63,12 @@ def kmeans_fit(
 
 
 def kmeans_fit_on_sample(
-    points: DataFrame, k: int, sample_size: float, max_iter: int = 20, seed: int = DEFAULT_SEED
+    points: DataFrame,
+    k: int,
+    sample_size: float,
+    max_iter: int = 20,
+    seed: int = DEFAULT_SEED,
+    tolerance: float = 0.0,
 ) -> DataFrame:
     """Fit a uniform sample of about ``sample_size`` points, then measure the centers on all.
 
@@ -79,12 +77,12 @@ def kmeans_fit_on_sample(
     require_positive(sample_size=sample_size)
     sample = points.where(hashed_draw("point_id", seed) * points.count() <= sample_size)
     compact = sample.repartition(math.ceil(sample_size / _SAMPLED_POINTS_PER_TASK))
-    learned = kmeans_fit(compact, k, max_iter, seed).withColumnRenamed("cluster_size", "n_sampled")
-    return with_size_and_cost(learned.drop("cost"), points)
+    learned = kmeans_fit(compact, k, max_iter, seed, tolerance).drop("cost")
+    return with_size_and_cost(learned.withColumnRenamed("cluster_size", "n_sampled"), points)
 
 
 def kmeans_standardized(
-    points: DataFrame, k: int, max_iter: int = 20, seed: int = DEFAULT_SEED
+    points: DataFrame, k: int, max_iter: int = 20, seed: int = DEFAULT_SEED, tolerance: float = 0.0
 ) -> DataFrame:
     """Like :func:`kmeans_fit`, with every coordinate scaled to a population variance of 1.
 
@@ -97,7 +95,7 @@ def kmeans_standardized(
     weight = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
     scaled = F.transform("features", lambda x, i: (x - F.lit(mean)[i]) * F.lit(weight)[i])
     with PackedPoints(points.withColumn("features", scaled)) as packed:
-        (fit,) = fit_models(packed, [k], max_iter, [seed])
+        (fit,) = fit_models(packed, [k], max_iter, [seed], tolerance)
     return clusters_frame(points.sparkSession, replace(fit, centers=mean + fit.centers * spread))
 
 
@@ -119,7 +117,7 @@ def kmeans_from_given_centers(points: DataFrame, centers: DataFrame, iterations:
 
 
 def kmeans_convergence_trace(
-    points: DataFrame, centers: DataFrame, max_iter: int = 20, min_move: float = 1e-4
+    points: DataFrame, centers: DataFrame, max_iter: int = 20, min_move: float = lloyd.MIN_MOVE
 ) -> DataFrame:
     """``(round_no, cost, n_changed, max_move)`` for each iteration from the given centers.
 
@@ -140,23 +138,16 @@ def kmeans_convergence_trace(
 
 def first_points(points: DataFrame, k: int) -> np.ndarray:
     """The ``k`` points of least ``point_id``: a start that needs no seed."""
-    check_model_size(k)
     rows = collect_top(points.select("point_id", "features"), k, ["point_id"])
     return np.array([row.features for row in rows], dtype=float) if rows else np.empty((0, 1))
 
 
 def collect_centers(centers: DataFrame) -> tuple[list[int], np.ndarray]:
     """The numbers and positions of one model's ``(cluster_no, center)`` rows, in number order."""
-    rows = sorted(centers.select("cluster_no", "center").take(MAX_CENTERS + 1))
-    check_model_size(len(rows))
+    rows = sorted(centers.select("cluster_no", "center").collect())
     return [row.cluster_no for row in rows], np.array([row.center for row in rows], dtype=float)
 
 
-def check_model_size(n_centers: int) -> None:
-    if n_centers > MAX_CENTERS:
-        raise ValueError(f"a k-means model may have at most {MAX_CENTERS} centers")
-
-
 def clusters_frame(spark: SparkSession, fit: Fit) -> DataFrame:
     """A fit as ``(cluster_no, center, cluster_size, cost)`` rows."""
     rows = zip(count(), fit.centers.tolist(), fit.sizes.tolist(), fit.costs.tolist())

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,13 +18,17 @@ from tallywick.functions.kernels import Targets, squared_norms, sum_by_group
 from tallywick.kmeans.packed import PackedPoints
 from tallywick.timing import Stopwatch
 
+# A fit has settled when no center would move further than this, or than this share of the points'
+# typical distance from their centers if that is less.
+MIN_MOVE = 1e-4
+
 
 @dataclass(frozen=True)
 class Fit:
     """Centers, and what is known about the points nearest to each.
 
     ``costs`` add up their squared distances to the center and ``shifts`` lead from the center to
-    their mean. ``seconds`` is this fit's share of the passes that it took part in.
+    their mean. ``seconds`` is this fit's measured share of the passes that it took part in.
     """
 
     centers: np.ndarray
@@ -34,10 +39,11 @@ class Fit:
     seconds: float = 0.0
 
     @classmethod
-    def from_totals(cls, centers: np.ndarray, totals: np.ndarray) -> Fit:
+    def from_totals(cls, centers: np.ndarray, totals: np.ndarray, seconds: float = 0.0) -> Fit:
         """Read the summed results of :func:`cluster_totals`."""
         sizes = totals[:, 0].round().astype(np.int64)
-        return cls(centers, sizes, totals[:, 1], totals[:, 2:] / sizes.clip(min=1)[:, None])
+        shifts = totals[:, 2:] / sizes.clip(min=1)[:, None]
+        return cls(centers, sizes, totals[:, 1], shifts, seconds=seconds)
 
     @property
     def cost(self) -> float:
@@ -48,6 +54,15 @@ class Fit:
         """Where an iteration moves the centers. One without points stays."""
         return self.centers + self.shifts
 
+    @property
+    def max_move(self) -> float:
+        return float(np.sqrt(squared_norms(self.shifts).max(initial=0)))
+
+    @property
+    def is_settled(self) -> bool:
+        radius = np.sqrt(self.cost / max(self.sizes.sum(), 1))
+        return not self.max_move > MIN_MOVE * min(radius, 1)
+
     @property
     def gains(self) -> np.ndarray:
         """By how much that move lowers each cluster's cost."""
@@ -88,13 +103,11 @@ def measure(points: PackedPoints, center_sets: Sequence[np.ndarray]) -> list[Fit
     if points.n_points and any(centers.shape[1] != points.dimension for centers in center_sets):
         raise ValueError(f"centers must have the points' {points.dimension} coordinates")
 
-    def totals(block: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
-        return [
-            cluster_totals(block, centers, nearest_center(block, centers))
-            for centers in center_sets
-        ]
+    def totals(centers: np.ndarray, block: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        return cluster_totals(block, centers, nearest_center(block, centers))
 
-    return list(map(Fit.from_totals, center_sets, points.sum(totals)))
+    sums, seconds = points.timed_sum([partial(totals, centers) for centers in center_sets])
+    return list(map(Fit.from_totals, center_sets, sums, seconds))
 
 
 def iterate(points: PackedPoints, start: np.ndarray, iterations: int) -> Fit:
@@ -113,16 +126,17 @@ def trace(points: PackedPoints, start: np.ndarray) -> Iterator[Step]:
     centers, previous = start, None
     while True:
         fit, n_changed = _measure_changes(points, centers, previous)
-        yield Step(fit.cost, n_changed, float(np.sqrt(squared_norms(fit.shifts).max())))
+        yield Step(fit.cost, n_changed, fit.max_move)
         centers, previous = fit.means, centers
 
 
 def converge(
-    points: PackedPoints, starts: Sequence[np.ndarray], max_iter: int, tolerance: float
+    points: PackedPoints, starts: Sequence[np.ndarray], max_iter: int, tolerance: float = 0.0
 ) -> list[Fit]:
-    """Iterate each start until another move would save at most ``tolerance`` of its cost.
+    """Iterate each start until its centers settle or ``max_iter`` runs out.
 
-    A center that loses all its points is moved to the worst-fitted point, so that no returned
+    With a ``tolerance``, a fit also stops when another move would save at most that share of its
+    cost. A center that loses all its points is moved to a worst-fitted point, so that no returned
     cluster is empty.
     """
     pending = dict(enumerate(starts))
@@ -130,31 +144,28 @@ def converge(
     finished = {}
     iteration = 0
     while pending:
-        with Stopwatch() as shared_pass:
-            fits = dict(zip(pending, measure(points, list(pending.values()))))
-        shares = share_out(shared_pass.seconds, list(fits.values()))
-        pending = {}
-        for (model, fit), share in zip(fits.items(), shares):
-            seconds[model] += share
-            moves = iteration < max_iter and fit.gains.sum() > tolerance * fit.cost
+        fits = dict(zip(pending, measure(points, list(pending.values()))))
+        pending, short = {}, {}
+        for model, fit in fits.items():
+            seconds[model] += fit.seconds
+            is_worthwhile = not fit.is_settled and fit.gains.sum() > tolerance * fit.cost
+            moves = iteration < max_iter and is_worthwhile
             centers = fit.means if moves else fit.centers
             if not fit.sizes.all():
-                pending[model] = _refill(points, centers[fit.sizes > 0], len(centers))
+                short[model] = (centers[fit.sizes > 0], len(centers))
             elif moves:
                 pending[model] = centers
             else:
                 iterations = min(iteration, max_iter)
                 finished[model] = replace(fit, iterations=iterations, seconds=seconds[model])
+        with Stopwatch() as refilling:
+            pending |= _refilled(points, short)
+        for model in short:
+            seconds[model] += refilling.seconds / len(short)
         iteration += 1
     return [finished[model] for model in range(len(starts))]
 
 
-def share_out(seconds: float, fits: Sequence[Fit]) -> list[float]:
-    """Divide the time of a shared pass among its fits, by their numbers of centers."""
-    weights = [max(len(fit.centers), 1) for fit in fits]
-    return [seconds * weight / sum(weights) for weight in weights]
-
-
 def _measure_changes(
     points: PackedPoints, centers: np.ndarray, previous: np.ndarray | None
 ) -> tuple[Fit, int]:
@@ -167,16 +178,28 @@ def _measure_changes(
     return Fit.from_totals(centers, totals), int(n_changed[0])
 
 
-def _refill(points: PackedPoints, centers: np.ndarray, k: int) -> np.ndarray:
-    """Add the worst-fitted point as a center until there are ``k`` or every point is a center."""
-    while len(centers) < k and len(farthest := _farthest_point(points, centers)):
-        centers = np.concatenate([centers, farthest])
-    return centers
-
+def _refilled(
+    points: PackedPoints, short: dict[int, tuple[np.ndarray, int]]
+) -> dict[int, np.ndarray]:
+    """Add the worst-fitted points to each model's centers until it has its k, or every point.
 
-def _farthest_point(points: PackedPoints, centers: np.ndarray) -> np.ndarray:
-    def closeness(block: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
-        distances = nearest_distance(block, centers)
-        return [np.where(distances > 0, -distances, np.inf)]
-
-    return points.lowest(closeness, 1)[0]
+    One pass serves all models. Only equal points among the worst make another necessary.
+    """
+    filled = {model: centers for model, (centers, _) in short.items()}
+    n_missing = {model: k - len(centers) for model, (centers, k) in short.items()}
+    while n_missing:
+        closeness = partial(_closeness, [filled[model] for model in n_missing])
+        farthest = dict(zip(n_missing, points.lowest(closeness, max(n_missing.values()))))
+        for model, found in farthest.items():
+            added = np.unique(found[: n_missing[model]], axis=0)
+            filled[model] = np.concatenate([filled[model], added])
+            n_missing[model] -= len(added)
+        n_missing = {model: n for model, n in n_missing.items() if n and len(farthest[model])}
+    return filled
+
+
+def _closeness(
+    center_sets: list[np.ndarray], block: np.ndarray, keys: np.ndarray
+) -> list[np.ndarray]:
+    distances = (nearest_distance(block, centers) for centers in center_sets)
+    return [np.where(each > 0, -each, np.inf) for each in distances]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 from tallywick.functions.kernels import valid_points
 from tallywick.plans.partitioning import task_neighbourhood
 from tallywick.plans.ranking import top_per_group
+from tallywick.timing import Stopwatch
 
 # Gets a block's points as a matrix and a 64-bit hash of each one's id; gives an array per model.
 BlockFunction = Callable[[np.ndarray, np.ndarray], list[np.ndarray]]
+ModelFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 # If the tasks' partial results hold more numbers than this, Spark reduces them by a shuffle.
 MAX_COLLECTED_VALUES = 1_000_000
 
-_BLOCK = "n_points long, dimension long, keys binary, coordinates binary"
+_BLOCK = "n_points long, dimension long, keys binary, nonzero binary, coordinates binary"
+_TYPES = (np.uint64, np.uint8, np.float64)
 
 
 class PackedPoints:
@@ -27,26 +30,24 @@ class PackedPoints:
 
     Converting rows to Arrow costs several times as much as a k-means step, so it is done once.
     The cache keeps its lineage, and a lost block is rebuilt. Use this as a context manager, which
-    releases the cache. ``max_tasks`` limits how many tasks work on a pass.
+    releases the cache. A block that is mostly zeros is kept sparse and expanded only while in use.
     """
 
-    def __init__(self, points: DataFrame, max_tasks: int | None = None):
+    def __init__(self, points: DataFrame):
         keyed = points.select(F.xxhash64("point_id"), F.col("features").cast("array<double>"))
-        self._cache = keyed.mapInArrow(_pack, _BLOCK)
-        self._max_tasks = max_tasks
+        self._blocks = keyed.mapInArrow(_pack, _BLOCK)
 
     def __enter__(self) -> PackedPoints:
-        self._cache.persist()
-        self._blocks = self._cache.coalesce(self._max_tasks) if self._max_tasks else self._cache
+        self._blocks.persist()
         try:
             self.n_points, self.dimension, self._n_tasks = self._fill_cache()
         except BaseException:
-            self._cache.unpersist()
+            self._blocks.unpersist()
             raise
         return self
 
     def __exit__(self, *exception) -> None:
-        self._cache.unpersist()
+        self._blocks.unpersist()
 
     def sum(self, statistics: BlockFunction) -> list[np.ndarray]:
         """Add up ``statistics``, arrays of fixed shapes, over all blocks in one pass."""
@@ -70,6 +71,24 @@ class PackedPoints:
         total = np.bincount(sums["slot"].to_numpy(), sums["value"].to_numpy(), width)
         return [part.reshape(zero.shape) for part, zero in zip(np.split(total, ends[1:]), zeros)]
 
+    def timed_sum(self, models: Sequence[ModelFunction]) -> tuple[list[np.ndarray], list[float]]:
+        """The :meth:`sum` for each model, and its seconds of the one pass that they share.
+
+        The tasks time each model's work, and the pass's wall time is divided in that proportion.
+        """
+
+        def timed(points: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
+            results, seconds = [], np.zeros(len(models))
+            for model_no, statistics in enumerate(models):
+                with Stopwatch() as work:
+                    results.append(statistics(points, keys))
+                seconds[model_no] = work.seconds
+            return [*results, seconds]
+
+        with Stopwatch() as whole_pass:
+            *sums, work = self.sum(timed)
+        return sums, (whole_pass.seconds * work / (work.sum() or 1)).tolist()
+
     def lowest(self, priorities: BlockFunction, n: int) -> list[np.ndarray]:
         """For each of ``priorities``, the ``n`` points of least priority short of infinity."""
         dimension = self.dimension
@@ -122,21 +141,32 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         valid, points = valid_points(vectors, len(vectors[0].as_py() or [0]))
         if not valid.all():
             raise ValueError("points must have the same number of coordinates, all finite")
+        nonzero = points != 0
+        is_sparse = nonzero.mean() < 0.5
         yield pa.record_batch(
             {
                 "n_points": [len(points)],
                 "dimension": [points.shape[1]],
                 "keys": [keys.to_numpy().tobytes()],
-                "coordinates": [points.tobytes()],
+                "nonzero": [np.packbits(nonzero).tobytes() if is_sparse else b""],
+                "coordinates": [(points[nonzero] if is_sparse else points).tobytes()],
             }
         )
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
-        for packed_keys, coordinates in zip(batch["keys"], batch["coordinates"]):
-            keys = np.frombuffer(packed_keys.as_buffer(), np.uint64)
-            yield np.frombuffer(coordinates.as_buffer()).reshape(len(keys), -1), keys
+        for block in zip(batch["keys"], batch["nonzero"], batch["coordinates"]):
+            keys, nonzero, values = map(np.frombuffer, (part.as_buffer() for part in block), _TYPES)
+            yield _expanded(nonzero, values, (len(keys), batch["dimension"][0].as_py())), keys
+
+
+def _expanded(nonzero: np.ndarray, values: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    if not len(nonzero):
+        return values.reshape(shape)
+    points = np.zeros(shape)
+    points[np.unpackbits(nonzero, count=points.size).view(bool).reshape(shape)] = values
+    return points
 
 
 def _lowest(priority: np.ndarray, points: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

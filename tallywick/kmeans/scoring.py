@@ -4,6 +4,7 @@ The definitions are those of :mod:`tallywick.operators.silhouette`. Empty cluste
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 
@@ -20,7 +21,8 @@ def exact_silhouettes(points: PackedPoints, fits: Sequence[Fit]) -> list[float |
     """Each fit's exact silhouette, from one pass; two if centers lie very far from their points."""
     is_far = any(fit.cost > _MAX_COST_PER_SCATTER * fit.scatters.sum() for fit in fits)
     clusters = _measured_from_means(points, fits) if is_far else fits
-    return _mean_scores(points, fits, [_targets(each, each.sizes) for each in clusters], b_cap=None)
+    targets = [_targets(each, each.sizes) for each in clusters]
+    return _mean_scores(points, fits, targets, b_cap=None)[0]
 
 
 def sampled_silhouettes(
@@ -29,26 +31,27 @@ def sampled_silhouettes(
     t_values: Sequence[float],
     seed: int,
     b_cap: float | None = None,
-) -> list[float | None]:
-    """Each fit's silhouette against a sample of about its ``t`` points per cluster."""
+) -> tuple[list[float | None], list[float]]:
+    """Each fit's silhouette against about its ``t`` points per cluster, and the seconds it took."""
     require_positive(t=min(t_values))
-    chances = [t / fit.sizes.clip(min=1) for fit, t in zip(fits, t_values)]
-
-    def sample_totals(block: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
-        draws = uniform_draws(keys, seed)
-        totals = []
-        for fit, chance in zip(fits, chances):
-            possible = np.flatnonzero(draws <= chance.max(initial=0))
-            labels = nearest_center(block[possible], fit.centers)
-            drawn = draws[possible] <= chance[labels]
-            totals.append(cluster_totals(block[possible[drawn]], fit.centers, labels[drawn]))
-        return totals
-
+    models = [partial(_sample_totals, fit, t, seed) for fit, t in zip(fits, t_values)]
+    samples, sampling = points.timed_sum(models)
     targets = [
         _targets(Fit.from_totals(fit.centers, totals), np.minimum(t, fit.sizes))
-        for fit, t, totals in zip(fits, t_values, points.sum(sample_totals))
+        for fit, t, totals in zip(fits, t_values, samples)
     ]
-    return _mean_scores(points, fits, targets, b_cap)
+    scores, scoring = _mean_scores(points, fits, targets, b_cap)
+    return scores, np.add(sampling, scoring).tolist()
+
+
+def _sample_totals(
+    fit: Fit, t: float, seed: int, block: np.ndarray, keys: np.ndarray
+) -> np.ndarray:
+    draws, chance = uniform_draws(keys, seed), t / fit.sizes.clip(min=1)
+    possible = np.flatnonzero(draws <= chance.max(initial=0))
+    labels = nearest_center(block[possible], fit.centers)
+    drawn = draws[possible] <= chance[labels]
+    return cluster_totals(block[possible[drawn]], fit.centers, labels[drawn])
 
 
 def _measured_from_means(points: PackedPoints, fits: Sequence[Fit]) -> list[Fit]:
@@ -70,17 +73,15 @@ def _targets(members: Fit, divisors: np.ndarray) -> Targets:
 
 def _mean_scores(
     points: PackedPoints, fits: Sequence[Fit], targets: Sequence[Targets], b_cap: float | None
-) -> list[float | None]:
-    def score_sums(block: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
-        return [
-            _scores(block, fit.centers, clusters, b_cap).sum(keepdims=True)
-            for fit, clusters in zip(fits, targets)
-        ]
+) -> tuple[list[float | None], list[float]]:
+    def score_sum(fit: Fit, clusters: Targets, block: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        return _scores(block, fit.centers, clusters, b_cap).sum(keepdims=True)
 
     if points.n_points == 0:
-        return [None] * len(fits)
-    sums = np.concatenate([[], *points.sum(score_sums)])
-    return [None if np.isnan(total) else float(total / points.n_points) for total in sums]
+        return [None] * len(fits), [0.0] * len(fits)
+    sums, seconds = points.timed_sum([partial(score_sum, *model) for model in zip(fits, targets)])
+    means = [None if np.isnan(total) else float(total / points.n_points) for (total,) in sums]
+    return means, seconds
 
 
 def _scores(

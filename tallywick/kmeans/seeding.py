@@ -6,6 +6,7 @@ small weighted summary is clustered in memory, which leaves the full data few it
 and one summary serves every k of a sweep.
 """
 
+import heapq
 import math
 from collections.abc import Sequence
 from itertools import count
@@ -15,6 +16,7 @@ import numpy as np
 from tallywick.functions.kernels import squared_norms, sum_by_group, uniform_draws
 from tallywick.kmeans.lloyd import Fit, measure, nearest_center, nearest_distance
 from tallywick.kmeans.packed import PackedPoints
+from tallywick.timing import Stopwatch
 
 _DRAWS = 3
 _CANDIDATES_PER_CENTER = 4
@@ -24,18 +26,27 @@ _SUMMARY_ITERATIONS = 30
 # The best of several attempts is kept. With many centers luck evens out, and fewer are made.
 _MAX_ATTEMPTS = 8
 _CENTERS_IN_ALL_ATTEMPTS = 256
+# An attempt is quadratic in k, so for more centers than this the summary is bisected instead.
+_MAX_GREEDY_CENTERS = 256
 
 
 def choose_starts(
     points: PackedPoints, k_values: Sequence[int], seeds: Sequence[int]
-) -> list[np.ndarray]:
-    """Centers for each seed and, within it, each k; fewer only for lack of distinct points."""
-    summaries = measure(points, _draw_candidates(points, max(k_values), seeds))
-    return [
-        _cluster_summary(summary, k, np.random.default_rng([seed % 2**64, k]))
-        for seed, summary in zip(seeds, summaries)
-        for k in k_values
-    ]
+) -> tuple[list[np.ndarray], list[float]]:
+    """Centers for each seed and, within it, each k; fewer only for lack of distinct points.
+
+    Each start's seconds are those of its own work, plus an even share of the common passes.
+    """
+    with Stopwatch() as passes:
+        summaries = measure(points, _draw_candidates(points, max(k_values), seeds))
+    starts, seconds = [], []
+    for seed, summary in zip(seeds, summaries):
+        for k in k_values:
+            with Stopwatch() as own:
+                random = np.random.default_rng([seed % 2**64, k])
+                starts.append(_cluster_summary(summary, k, random))
+            seconds.append(own.seconds + passes.seconds / (len(seeds) * len(k_values)))
+    return starts, seconds
 
 
 def _draw_candidates(points: PackedPoints, k: int, seeds: Sequence[int]) -> list[np.ndarray]:
@@ -72,12 +83,36 @@ def _cluster_summary(summary: Fit, k: int, random: np.random.Generator) -> np.nd
     cells, weights = summary.means, summary.sizes
     if len(cells) <= k:
         return cells
+    if k > _MAX_GREEDY_CENTERS:
+        return _bisect(cells, weights, k)
     n_attempts = min(_MAX_ATTEMPTS, math.ceil(_CENTERS_IN_ALL_ATTEMPTS / k))
     starts = (_spread_out(cells, weights, k, random) for _ in range(n_attempts))
     attempts = (_settle(cells, weights, start) for start in starts)
     return min(attempts, key=lambda centers: weights @ nearest_distance(cells, centers))
 
 
+def _bisect(cells: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """Split the costliest group of cells in two until there are ``k`` groups."""
+
+    def group_of(members: np.ndarray) -> tuple[float, int, np.ndarray, np.ndarray]:
+        mean = np.average(cells[members], axis=0, weights=weights[members])
+        cost = weights[members] @ squared_norms(cells[members] - mean) if len(members) > 1 else -1
+        return -cost, members[0], members, mean
+
+    groups = [group_of(np.arange(len(cells)))]
+    while len(groups) < k:
+        _, _, members, mean = heapq.heappop(groups)
+        own = cells[members]
+        one_end = own[squared_norms(own - mean).argmax()]
+        ends = np.array([one_end, own[squared_norms(own - one_end).argmax()]])
+        sides = nearest_center(own, _settle(own, weights[members], ends))
+        if sides.min() == sides.max():
+            sides = np.arange(len(members)) % 2
+        for side in (0, 1):
+            heapq.heappush(groups, group_of(members[sides == side]))
+    return np.array([mean for *_, mean in groups])
+
+
 def _spread_out(
     cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:

@@ -16,7 +16,7 @@ from tallywick.plans.workspace import materialize
 
 
 def user_segments(
-    reviews: DataFrame, k: int, max_iter: int = 20, seed: int = DEFAULT_SEED
+    reviews: DataFrame, k: int, max_iter: int = 20, seed: int = DEFAULT_SEED, tolerance: float = 0.0
 ) -> DataFrame:
     """``(user_id, n_reviews, mean_rating, rating_spread, segment_no)``.
 
@@ -33,7 +33,7 @@ def user_segments(
     # Users with the same ratings get the same point, in whatever order those were summed.
     features = F.array(F.round("mean_rating", 9), F.round("rating_spread", 9), F.log("n_reviews"))
     points = users.withColumns({"point_id": F.col("user_id"), "features": features})
-    centers = kmeans_fit(usable_points(points, 3), k, max_iter, seed)
+    centers = kmeans_fit(usable_points(points, 3), k, max_iter, seed, tolerance)
     assigned = assign_nearest_center(points, centers)
     return assigned.select(*users.columns, F.col("cluster_no").alias("segment_no"))
 
@@ -45,6 +45,7 @@ def document_clusters(
     k: int,
     max_iter: int = 20,
     seed: int = DEFAULT_SEED,
+    tolerance: float = 0.0,
 ) -> DataFrame:
     """``(key, n_terms, cluster_no)``: documents grouped by their use of the commonest words.
 
@@ -59,7 +60,7 @@ def document_clusters(
         return documents.select(key).withColumns(nothing)
 
     points = _term_vectors(documents.select(F.col(key).alias("point_id"), "text"), terms)
-    centers = kmeans_fit(points.where(F.col("n_terms") > 0), k, max_iter, seed)
+    centers = kmeans_fit(points.where(F.col("n_terms") > 0), k, max_iter, seed, tolerance)
     assigned = assign_nearest_center(points, centers)
     return assigned.select(F.col("point_id").alias(key), "n_terms", "cluster_no")
 

@@ -1,6 +1,6 @@
 """Choose among clusterings: over k, over random starts, or over stored sets of centers."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import groupby
 
@@ -18,13 +18,16 @@ from tallywick.kmeans.scoring import exact_silhouettes
 from tallywick.operators.assignment import assign_nearest_center
 from tallywick.operators.silhouette import exact_silhouette
 from tallywick.plans.side_tables import SideTable, local_frame
-from tallywick.plans.workspace import materialize
 from tallywick.sources.versions import VersionedStore
 
 _CANDIDATE = (
     "n_points bigint, centers array<array<double>>, cost double, silhouette double, is_best boolean"
 )
 _CENTER_SET = "set_name string, n_centers int, n_clusters int, cost double, silhouette double"
+_AGREEMENT = (
+    "n_points bigint, k int, centers array<array<double>>, purity double,"
+    " given_silhouette double, learned_silhouette double"
+)
 
 
 def kmeans_best_k(
@@ -33,6 +36,7 @@ def kmeans_best_k(
     path: str,
     max_iter: int = 20,
     seed: int = DEFAULT_SEED,
+    tolerance: float = 0.0,
 ) -> DataFrame:
     """Fit each k and mark the greatest exact silhouette ``is_best``; the smaller k wins ties.
 
@@ -41,7 +45,7 @@ def kmeans_best_k(
     """
     spark, k_values = points.sparkSession, sorted(set(k_values))
     with PackedPoints(points) as packed:
-        fits = fit_models(packed, k_values, max_iter, [seed])
+        fits = fit_models(packed, k_values, max_iter, [seed], tolerance)
         scores = exact_silhouettes(packed, fits)
     best = int(np.argmax([-np.inf if score is None else score for score in scores]))
     centers = clusters_frame(spark, fits[best])
@@ -53,11 +57,11 @@ def kmeans_best_k(
 
 
 def kmeans_seed_stability(
-    points: DataFrame, k: int, seeds: Sequence[int], max_iter: int = 20
+    points: DataFrame, k: int, seeds: Sequence[int], max_iter: int = 20, tolerance: float = 0.0
 ) -> DataFrame:
     """Fit the same k once for each seed and mark the least cost ``is_best``."""
     with PackedPoints(points) as packed:
-        fits = fit_models(packed, [k], max_iter, seeds)
+        fits = fit_models(packed, [k], max_iter, seeds, tolerance)
         scores = exact_silhouettes(packed, fits)
     best = int(np.argmin([fit.cost for fit in fits]))
     rows = _candidates(range(1, len(seeds) + 1), fits, scores, best)
@@ -76,8 +80,8 @@ def resumable_sweep(
     require_at_least(1, k=min(k_values))
     require_at_least(0, iterations=iterations)
     spark = points.sparkSession
-    store = VersionedStore(spark, path)
-    missing = [k for k in sorted(set(k_values)) if not store.is_finished(k)]
+    stores = {k: VersionedStore(spark, f"{path}/k{k}") for k in sorted(set(k_values))}
+    missing = [k for k, store in stores.items() if store.latest() is None]
     if missing:
         start = first_points(points, max(missing))
         with PackedPoints(points) as packed:
@@ -89,25 +93,28 @@ def resumable_sweep(
                     [(k, fit.cost, score, fit.centers.tolist())],
                     "k int, cost double, silhouette double, centers array<array<double>>",
                 )
-                with store.new_version(k) as draft:
+                with stores[k].new_version() as draft:
                     draft.replace("result", result)
-    results = (saved.read("result") for saved in store.versions() if saved.number in k_values)
-    return reduce(DataFrame.unionByName, results)
+    return reduce(DataFrame.unionByName, (store.read("result") for store in stores.values()))
 
 
 def center_set_comparison(points: DataFrame, center_sets: DataFrame) -> DataFrame:
     """``(set_name, n_centers, n_clusters, cost, silhouette)`` for each stored set of centers.
 
-    ``n_clusters`` counts the centers that get a point. Unless there are too many centers to ship
-    at once, all sets share two passes over the points.
+    ``n_clusters`` counts the centers that get a point. The points are cached once, and as many
+    whole sets as can be shipped together share two passes over them.
     """
-    centers = SideTable(center_sets.select("set_name", "cluster_no", "center"))
-    compare = _compare_together if centers.is_small else _compare_one_by_one
-    return local_frame(points.sparkSession, compare(points, centers), _CENTER_SET)
+    centers, rows = SideTable(center_sets.select("set_name", "cluster_no", "center")), []
+    with PackedPoints(points) as packed:
+        for sets in _groups_of_sets(centers):
+            fits = lloyd.measure(packed, list(sets.values()))
+            for name, fit, score in zip(sets, fits, exact_silhouettes(packed, fits)):
+                rows.append((name, len(fit.centers), np.count_nonzero(fit.sizes), fit.cost, score))
+    return local_frame(points.sparkSession, rows, _CENTER_SET)
 
 
 def kmeans_label_agreement(
-    clustering: DataFrame, max_iter: int = 20, seed: int = DEFAULT_SEED
+    clustering: DataFrame, max_iter: int = 20, seed: int = DEFAULT_SEED, tolerance: float = 0.0
 ) -> DataFrame:
     """Check a clustering against a fresh fit with as many centers as it has labels.
 
@@ -117,24 +124,20 @@ def kmeans_label_agreement(
     spark = clustering.sparkSession
     n_points, k, given_score = exact_silhouette(clustering).first()
     with PackedPoints(clustering) as packed:
-        (fit,) = fit_models(packed, [max(k, 1)], max_iter, [seed])
+        (fit,) = fit_models(packed, [max(k, 1)], max_iter, [seed], tolerance)
         (learned_score,) = exact_silhouettes(packed, [fit])
     labeled = clustering.withColumnRenamed("cluster_no", "label")
-    return (
+    (purity,) = (
         assign_nearest_center(labeled, clusters_frame(spark, fit))
         .groupBy("cluster_no", "label")
         .count()
         .groupBy("cluster_no")
         .agg(F.max("count").alias("n_agreeing"))
-        .agg(
-            F.lit(n_points).cast("long").alias("n_points"),
-            F.lit(k).alias("k"),
-            F.lit(fit.centers.tolist()).cast("array<array<double>>").alias("centers"),
-            F.try_divide(F.sum("n_agreeing"), F.lit(n_points)).alias("purity"),
-            F.lit(given_score).cast("double").alias("given_silhouette"),
-            F.lit(learned_score).cast("double").alias("learned_silhouette"),
-        )
+        .agg(F.try_divide(F.sum("n_agreeing"), F.lit(n_points)))
+        .first()
     )
+    row = (n_points, k, fit.centers.tolist(), purity, given_score, learned_score)
+    return local_frame(spark, [row], _AGREEMENT)
 
 
 def _candidates(
@@ -146,27 +149,15 @@ def _candidates(
     ]
 
 
-def _compare_together(points: DataFrame, centers: SideTable) -> list[tuple]:
-    rows = sorted(next(centers.blocks(), []))
-    sets = {
-        name: np.array([row.center for row in members], dtype=float)
-        for name, members in groupby(rows, key=lambda row: row.set_name)
-    }
-    with PackedPoints(points) as packed:
-        fits = lloyd.measure(packed, list(sets.values()))
-        scores = exact_silhouettes(packed, fits)
-    return [
-        (name, len(fit.centers), np.count_nonzero(fit.sizes), fit.cost, score)
-        for name, fit, score in zip(sets, fits, scores)
-    ]
-
-
-def _compare_one_by_one(points: DataFrame, centers: SideTable) -> list[tuple]:
-    results = []
-    for name, n_centers in centers.frame.groupBy("set_name").count().toLocalIterator():
-        one_set = centers.frame.where(F.col("set_name") == name)
-        assigned = materialize(assign_nearest_center(points, one_set))
-        (cost,) = assigned.agg(F.sum("sq_distance")).first()
-        _, n_clusters, score = exact_silhouette(assigned).first()
-        results.append((name, n_centers, n_clusters, cost or 0.0, score))
-    return results
+def _groups_of_sets(centers: SideTable) -> Iterator[dict[str, np.ndarray]]:
+    """Whole sets by name, in groups that fit a block of the table or else hold a single set."""
+    group, n_centers = {}, 0
+    for name, members in groupby(centers.sorted_rows("set_name"), key=lambda row: row.set_name):
+        positions = np.array([row.center for row in sorted(members)], dtype=float)
+        if group and n_centers + len(positions) > centers.block_rows:
+            yield group
+            group, n_centers = {}, 0
+        group[name] = positions
+        n_centers += len(positions)
+    if group:
+        yield group

@@ -6,20 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallywick.arguments import require_at_least
 from tallywick.functions.draws import DEFAULT_SEED
 from tallywick.kmeans.fitting import fit_models
-from tallywick.kmeans.lloyd import Fit, share_out
+from tallywick.kmeans.lloyd import Fit
 from tallywick.kmeans.packed import PackedPoints
 from tallywick.kmeans.scoring import sampled_silhouettes
-from tallywick.plans.partitioning import spread
 from tallywick.plans.side_tables import local_frame
-from tallywick.timing import Stopwatch, milliseconds
-
-_STUDY = (
-    "n_executors int, n_cores int, n_points bigint, silhouette double, reading_ms bigint,"
-    " clustering_ms bigint, silhouette_ms bigint, speedup double"
-)
+from tallywick.timing import Stopwatch
 
 
 @dataclass(frozen=True)
@@ -32,16 +25,12 @@ class ScoredFit:
 
 @dataclass(frozen=True)
 class TimedSweep:
-    """The values of k share their passes, whose time is divided among them in proportion to k."""
+    """The values of k share their passes, and are charged by the work that each measurably did."""
 
     n_points: int
     reading_seconds: float
     models: list[ScoredFit]
 
-    @property
-    def seconds(self) -> float:
-        return self.reading_seconds + sum(m.fit.seconds + m.silhouette_seconds for m in self.models)
-
 
 def timed_sweep(
     points: DataFrame,
@@ -49,19 +38,18 @@ def timed_sweep(
     sample_budget: float,
     max_iter: int = 20,
     seed: int = DEFAULT_SEED,
+    tolerance: float = 0.0,
     *,
     b_cap: float | None = None,
-    max_tasks: int | None = None,
 ) -> TimedSweep:
     """Read the points, fit each k and score it against ``sample_budget / k`` points a cluster."""
     with ExitStack() as cache:
         with Stopwatch() as reading:
-            packed = cache.enter_context(PackedPoints(points, max_tasks))
-        fits = fit_models(packed, k_values, max_iter, [seed])
-        with Stopwatch() as scoring:
-            t_values = [sample_budget / k for k in k_values]
-            scores = sampled_silhouettes(packed, fits, t_values, seed, b_cap)
-    models = map(ScoredFit, k_values, fits, scores, share_out(scoring.seconds, fits))
+            packed = cache.enter_context(PackedPoints(points))
+        fits = fit_models(packed, k_values, max_iter, [seed], tolerance)
+        t_values = [sample_budget / k for k in k_values]
+        scores, seconds = sampled_silhouettes(packed, fits, t_values, seed, b_cap)
+    models = map(ScoredFit, k_values, fits, scores, seconds)
     return TimedSweep(packed.n_points, reading.seconds, list(models))
 
 
@@ -71,44 +59,9 @@ def kmeans_sweep(
     sample_budget: float,
     max_iter: int = 20,
     seed: int = DEFAULT_SEED,
+    tolerance: float = 0.0,
 ) -> DataFrame:
     """``(k, cost, silhouette)`` for each k of a :func:`timed_sweep`."""
-    sweep = timed_sweep(points, k_values, sample_budget, max_iter, seed)
+    sweep = timed_sweep(points, k_values, sample_budget, max_iter, seed, tolerance)
     rows = [(model.k, model.fit.cost, model.silhouette) for model in sweep.models]
     return local_frame(points.sparkSession, rows, "k int, cost double, silhouette double")
-
-
-def scaling_study(
-    points: DataFrame,
-    k: int,
-    sample_budget: float,
-    executor_counts: Sequence[int],
-    max_iter: int = 20,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Time the same fit and silhouette as if on each number of executors, to size a cluster.
-
-    A session can't resize itself, so each run is held to as many concurrent tasks as that many
-    executors have cores. ``n_cores`` tells how many of them this session could supply, and
-    ``speedup`` compares the total time with that of the fewest executors. An untimed run comes
-    first, so that no timed one pays for starting workers.
-    """
-    require_at_least(1, n_executors=min(executor_counts))
-    spark, counts = points.sparkSession, sorted(set(executor_counts))
-    cores_per_executor = int(spark.conf.get("spark.executor.cores", "1"))
-    divided = spread(points, counts[-1] * cores_per_executor)
-
-    def run(n_executors: int) -> TimedSweep:
-        max_tasks = n_executors * cores_per_executor
-        return timed_sweep(divided, [k], sample_budget, max_iter, seed, max_tasks=max_tasks)
-
-    run(counts[-1])
-    sweeps = [run(n_executors) for n_executors in counts]
-    rows = []
-    for n_executors, sweep in zip(counts, sweeps):
-        (model,) = sweep.models
-        n_cores = min(n_executors * cores_per_executor, spark.sparkContext.defaultParallelism)
-        phases = [sweep.reading_seconds, model.fit.seconds, model.silhouette_seconds]
-        times = [*map(milliseconds, phases), sweeps[0].seconds / sweep.seconds]
-        rows.append((n_executors, n_cores, sweep.n_points, model.silhouette, *times))
-    return local_frame(spark, rows, _STUDY)

@@ -114,18 +114,6 @@ def kmeans_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.kmeans_label_agreement(clustering(spark, data_dir))
 
 
-def kmeans_scaling_study(
-    spark: SparkSession,
-    data_dir: str,
-    k: int = 5,
-    sample_budget: int = 4000,
-    executor_counts: Sequence[int] = (2, 4, 8, 16),
-) -> DataFrame:
-    """The time to read, cluster and score ``wide_points`` with more and more executors."""
-    wide_points = points(spark, data_dir, "wide_points")
-    return sweep.scaling_study(wide_points, k, sample_budget, executor_counts)
-
-
 def user_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Group the users of ``product_reviews`` by how high, how varied and how often they rate."""
     return segments.user_segments(reviews(spark, data_dir), k)

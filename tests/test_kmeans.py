@@ -1,11 +1,14 @@
 """K-means on planted groups and degenerate inputs."""
 
+import time
+
 import numpy as np
 import pytest
 
-from tallywick.kmeans import fitting, lloyd, mllib, selection, sweep
+from tallywick.kmeans import fitting, lloyd, mllib, scoring, selection, sweep
 from tallywick.kmeans.packed import PackedPoints
 from tallywick.operators.assignment import assign_nearest_center
+from tallywick.plans import side_tables
 from tallywick.plans.side_tables import local_frame
 from tallywick.queries import inputs
 from tests.brute_force import (
@@ -14,9 +17,11 @@ from tests.brute_force import (
     column,
     nearest,
     silhouette,
+    usable_rows,
 )
 from tests.comparing import assert_same_rows
 from tests.failures import stopping_before_publishing
+from tests.measuring import measured
 
 PLANTED = np.array([[0, 0, 0], [30, 0, 0], [0, 30, 0], [0, 0, 30], [90, 90, 90]], dtype=float)
 PLANTED_SIZES = [3000, 900, 300, 100, 5]
@@ -67,6 +72,67 @@ def test_figures_describe_the_returned_centers_when_iterations_run_out(spark):
     assert_describes_centers(points, fit(spark, points, 7, max_iter=1, tolerance=0))
 
 
+def test_a_fit_runs_until_it_settles_unless_a_tolerance_is_given(spark, data_dirs):
+    wide = column(usable_rows(data_dirs["generated"], "wide_points"), "features")
+    # With too few points, the seeding alone would settle the fit.
+    jittered = np.random.default_rng(3).normal(np.resize(wide, (2_000, 28)), wide.std(axis=0) / 2)
+    with PackedPoints(clustering_frame(spark, jittered)) as packed:
+        full = fitting.fit_models(packed, [5], 20, range(5))
+        hasty = fitting.fit_models(packed, [5], 20, range(5), tolerance=0.05)
+    assert all(each.max_move <= lloyd.MIN_MOVE or each.iterations == 20 for each in full)
+    assert sum(each.iterations for each in hasty) < sum(each.iterations for each in full)
+
+
+def test_a_slow_model_is_charged_for_its_time(spark, planted, monkeypatch):
+    nearest_center = lloyd.nearest_center
+
+    def slow_for_two(points, centers):
+        time.sleep(0.2 * (len(centers) == 2 and len(points) > 1_000))
+        return nearest_center(points, centers)
+
+    for module in (lloyd, scoring):
+        monkeypatch.setattr(module, "nearest_center", slow_for_two)
+    points = clustering_frame(spark, planted).coalesce(1)
+    slow, quick = sweep.timed_sweep(points, [2, 5], 100, max_iter=1).models
+    assert slow.fit.seconds > quick.fit.seconds + 0.15
+    assert slow.silhouette_seconds > quick.silhouette_seconds
+
+
+def test_many_centers_are_seeded_by_bisection(spark):
+    spots = np.random.default_rng(4).random((300, 3)) * 1_000
+    points = spots.repeat(6, axis=0) + np.random.default_rng(5).normal(size=(1_800, 3)) / 100
+    assert column(fit(spark, points, 300), "cluster_size").tolist() == [6] * 300
+
+
+def test_sets_beyond_one_block_share_one_scan(spark, planted, tmp_path, monkeypatch):
+    monkeypatch.setattr(side_tables, "MAX_SHIPPED_ROWS", 6)
+    sets = {str(size): planted[:: len(planted) // size][:size] for size in (2, 3, 4, 9)}
+    rows = [(name, *center) for name, own in sets.items() for center in enumerate(own.tolist())]
+    stored = local_frame(spark, rows, "set_name string, cluster_no int, center array<double>")
+    clustering_frame(spark, planted).write.parquet(str(tmp_path / "points"))
+    with measured(spark) as work:
+        points = spark.read.parquet(str(tmp_path / "points"))
+        result = selection.center_set_comparison(points, stored)
+    assert work.rows_read < 1.2 * len(planted)
+    expected = [(name, silhouette(planted, nearest(planted, own)[0])) for name, own in sets.items()]
+    assert_same_rows(result.select("set_name", "silhouette"), expected)
+
+
+def test_mostly_zero_points_are_cached_sparse(spark):
+    points = np.random.default_rng(6).random((2_000, 100))
+    points[points < 0.92] = 0
+
+    def cached_bytes():
+        return {info.id(): info.memSize() for info in spark._jsc.sc().getRDDStorageInfo()}
+
+    before = cached_bytes()
+    with PackedPoints(clustering_frame(spark, points)) as packed:
+        (overall,) = lloyd.measure(packed, [np.zeros((1, 100))])
+        size = sum(n_bytes for rdd, n_bytes in cached_bytes().items() if rdd not in before)
+    assert 0 < size < points.nbytes / 7
+    assert overall.means[0] == pytest.approx(points.mean(axis=0))
+
+
 def test_a_fit_is_the_same_however_the_work_is_divided(spark, planted, request):
     points = clustering_frame(spark, planted)
     usual = fitting.kmeans_fit(points.coalesce(1), 7).collect()

@@ -127,16 +127,6 @@ def test_a_fresh_fit_agrees_with_labels_that_are_mostly_right(spark, data_dirs):
     assert kmeans.kmeans_label_agreement(spark, data_dirs["generated"]).first().purity > 0.7
 
 
-def test_every_degree_of_parallelism_does_the_same_work(spark, data_dir):
-    rows = sorted(kmeans.kmeans_scaling_study(spark, data_dir, executor_counts=[4, 2]).collect())
-    assert column(rows, "n_executors").tolist() == [2, 4]
-    assert rows[0].speedup == 1
-    for row in rows:
-        assert row.n_points == len(points_of(data_dir, "wide_points"))
-        assert row.silhouette == pytest.approx(rows[0].silhouette)
-        assert min(row.reading_ms, row.clustering_ms, row.silhouette_ms) > 0
-
-
 def test_user_segments(spark, data_dir):
     ratings = defaultdict(list)
     for row in inputs.reviews(spark, data_dir).select("user_id", "rating").collect():
