@@ -1,5 +1,6 @@
 """The command line. Each command's arguments are those of the job function that it names."""
 
+import sys
 from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -23,10 +24,12 @@ AddCommand = Callable[[str, Callable[..., Report], str], ArgumentParser]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and print its report."""
+    """Run one job and print its report. Skipped input lines are mentioned on standard error."""
     arguments = vars(build_parser().parse_args(argv))
     job, report_file = arguments.pop("job"), arguments.pop("report")
     report = job(create_session(), **arguments)
+    if report.line_counts and report.line_counts.n_skipped:
+        print(report.line_counts, file=sys.stderr)
     if report_file is None:
         for line in report.lines():
             print(line)
@@ -36,7 +39,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def create_session() -> SparkSession:
     """A session whose master, resources and checkpoint folder come from ``spark-submit``."""
-    return SparkSession.builder.appName("tallywick").config("spark.ui.enabled", False).getOrCreate()
+    settings = {"spark.ui.enabled": False, "spark.cleaner.referenceTracking.cleanCheckpoints": True}
+    return SparkSession.builder.appName("tallywick").config(map=settings).getOrCreate()
 
 
 def build_parser() -> ArgumentParser:
@@ -95,6 +99,12 @@ def _sweep_k(add_command: AddCommand) -> None:
         action="store_false",
         help="use a line's last field as a coordinate too",
     )
+    command.add_argument(
+        "--tolerance",
+        type=float,
+        default=0.0,
+        help="also stop a fit when an iteration would save at most this share of its cost",
+    )
     command.add_argument("--seed", type=int, default=DEFAULT_SEED)
     _add_dimension(command)
     _add_strict(command)
@@ -153,6 +163,9 @@ def _query(add_command: AddCommand) -> None:
 
 def _add_strict(command: ArgumentParser) -> None:
     command.add_argument("--strict", action="store_true", help="fail on a malformed line")
+    command.add_argument(
+        "--require-usable", action="store_true", help="fail if every line is malformed"
+    )
 
 
 def _add_dimension(command: ArgumentParser) -> None:

@@ -10,6 +10,7 @@ from tallywick.operators.sampling import mark_sample
 from tallywick.operators.silhouette import REPORT_B_CAP, SharedSample, mean_score
 from tallywick.plans.side_tables import local_frame
 from tallywick.plans.workspace import cached
+from tallywick.sources.line_counts import LineCounter
 from tallywick.sources.line_ids import with_position_ids
 from tallywick.sources.readers import read_labeled_points
 from tallywick.timing import Stopwatch, milliseconds
@@ -25,6 +26,7 @@ def evaluate_clustering_files(
     *,
     dimension: int | None = None,
     strict: bool = False,
+    require_usable: bool = False,
     seed: int = DEFAULT_SEED,
 ) -> Report:
     """Score the ``x1,...,xd,label`` lines at ``path`` from one sample of ``t`` points a cluster.
@@ -34,8 +36,17 @@ def evaluate_clustering_files(
     """
     require_at_least(1, k=k)
     require_positive(t=t)
-    points = read_labeled_points(spark, path, dimension, strict=strict, ids=with_position_ids)
-    with cached(_with_labels_below(points, k, strict)) as clustering:
+    counter = LineCounter()
+    points = read_labeled_points(
+        spark,
+        path,
+        dimension,
+        n_labels=None if strict else k,
+        strict=strict,
+        counter=counter,
+        ids=with_position_ids,
+    )
+    with cached(_failing_on_other_labels(points, k) if strict else points) as clustering:
         sample = SharedSample(mark_sample(clustering, t, seed), t, REPORT_B_CAP)
         with Stopwatch() as approx_time:
             n_points, approx = _count_and_mean(sample.approximate_scores())
@@ -50,15 +61,12 @@ def evaluate_clustering_files(
         f"Time to compute exactSilhSample = {milliseconds(exact_time.seconds)} ms",
     ]
     result = local_frame(spark, [(n_points, sample_size, approx, exact)], _RESULT)
-    return Report(result, lambda: lines)
+    return Report(result, lambda: lines, counter.counts(require_usable))
 
 
-def _with_labels_below(points: DataFrame, k: int, strict: bool) -> DataFrame:
-    keep = F.col("cluster_no").between(0, k - 1)
-    if strict:
-        complaint = F.format_string(f"label %d is outside 0 to {k - 1}", "cluster_no")
-        keep = F.when(~keep, F.raise_error(complaint)).otherwise(True)
-    return points.where(keep)
+def _failing_on_other_labels(points: DataFrame, k: int) -> DataFrame:
+    complaint = F.format_string(f"label %d is outside 0 to {k - 1}", "cluster_no")
+    return points.where(F.isnull(F.assert_true(F.col("cluster_no").between(0, k - 1), complaint)))
 
 
 def _count_and_mean(scored: DataFrame) -> tuple[int, float | None]:

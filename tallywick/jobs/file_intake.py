@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from tallywick.jobs.report import Report
 from tallywick.plans.side_tables import SideTable
 from tallywick.sources import loading, readers
-from tallywick.sources.audit import audit_files
+from tallywick.sources.audit import audit_text_files
 from tallywick.sources.line_formats import labeled_point_format, point_format, review_format
 
 LOADERS = {
@@ -29,14 +29,14 @@ def load_files(spark: SparkSession, kind: str, path: str, table: str, **options)
 
 def audit_input(spark: SparkSession, kind: str, path: str, dimension: int | None = None) -> Report:
     """Report on each file at ``path``, with the number of its first malformed line."""
-    lines = readers.read_numbered_lines(spark, path)
     if kind == "reviews":
         line_format = review_format()
     else:
         if dimension is None:
+            lines = readers.read_lines(spark, path)
             dimension = readers.commonest_dimension(lines, _POINT_FORMATS[kind](None))
         line_format = _POINT_FORMATS[kind](dimension)
-    audit = SideTable(audit_files(lines, line_format))
+    audit = SideTable(audit_text_files(spark, path, line_format))
 
     def report_lines() -> Iterator[str]:
         for file in audit.sorted_rows("file_name"):

@@ -8,6 +8,7 @@ from tallywick.jobs.report import Report, shown
 from tallywick.kmeans.sweep import timed_sweep
 from tallywick.operators.silhouette import REPORT_B_CAP
 from tallywick.plans.side_tables import local_frame
+from tallywick.sources.line_counts import LineCounter
 from tallywick.sources.line_ids import with_position_ids
 from tallywick.sources.readers import read_points
 from tallywick.timing import milliseconds
@@ -27,7 +28,9 @@ def sweep_point_files(
     dimension: int | None = None,
     drop_last: bool = True,
     strict: bool = False,
+    require_usable: bool = False,
     seed: int = DEFAULT_SEED,
+    tolerance: float = 0.0,
 ) -> Report:
     """Fit ``n_values`` values of k from ``k_start`` on to the space-separated points at ``path``.
 
@@ -42,17 +45,21 @@ def sweep_point_files(
         sample_budget=sample_budget,
         min_partitions=min_partitions,
     )
+    counter = LineCounter()
     points = read_points(
         spark,
         path,
         dimension,
         drop_last=drop_last,
         strict=strict,
+        counter=counter,
         ids=with_position_ids,
         min_partitions=min_partitions,
     )
     k_values = range(k_start, k_start + n_values)
-    sweep = timed_sweep(points, k_values, sample_budget, max_iter, seed, b_cap=REPORT_B_CAP)
+    sweep = timed_sweep(
+        points, k_values, sample_budget, max_iter, seed, tolerance, b_cap=REPORT_B_CAP
+    )
 
     lines = [f"Time for input reading = {milliseconds(sweep.reading_seconds)}", ""]
     for model in sweep.models:
@@ -64,4 +71,4 @@ def sweep_point_files(
             "",
         ]
     rows = [(m.k, sweep.n_points, m.fit.centers.tolist(), m.silhouette) for m in sweep.models]
-    return Report(local_frame(spark, rows, _RESULT), lambda: lines)
+    return Report(local_frame(spark, rows, _RESULT), lambda: lines, counter.counts(require_usable))

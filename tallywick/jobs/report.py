@@ -7,14 +7,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallywick.sources.folders import Folder
+from tallywick.sources.line_counts import LineCounts
 
 
 @dataclass(frozen=True)
 class Report:
-    """A job's ``result`` as a table, and a function that gives it as ``lines`` of text."""
+    """A job's ``result`` as a table, and a function that gives it as ``lines`` of text.
+
+    A job that may skip input lines tells how many in ``line_counts``.
+    """
 
     result: DataFrame
     lines: Callable[[], Iterable[str]]
+    line_counts: LineCounts | None = None
 
     def save(self, path: str) -> None:
         """Write the lines to a new file on any file system that Spark can reach."""

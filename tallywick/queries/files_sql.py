@@ -3,7 +3,7 @@
 _DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
-def _is_number(field: str) -> str:
+def is_number(field: str) -> str:
     return (
         f"coalesce(regexp_full_match({field}, ' *{_DECIMAL} *')"
         f" AND isfinite(try_cast({field} AS DOUBLE)), false)"
@@ -15,7 +15,7 @@ SELECT line_id, file_name, line, fields[1] AS product_id, fields[2] AS user_id,
        try_cast(fields[3] AS DOUBLE) AS rating,
        CASE WHEN regexp_full_match(fields[4], '[0-9]{{1,18}}') THEN fields[4]::BIGINT END
            AS review_time,
-       {_is_number("fields[3]")} AS well_formed
+       {is_number("fields[3]")} AS well_formed
 FROM (SELECT *, string_split(line, ',') AS fields FROM review_lines)
 """
 
@@ -23,7 +23,7 @@ PARSED_LABELED_LINES = f"""
 SELECT line_id, file_name, line,
        [try_cast(fields[1] AS DOUBLE), try_cast(fields[2] AS DOUBLE)] AS features,
        try_cast(fields[3] AS INTEGER) AS cluster_no,
-       len(fields) = 3 AND {_is_number("fields[1]")} AND {_is_number("fields[2]")}
+       len(fields) = 3 AND {is_number("fields[1]")} AND {is_number("fields[2]")}
            AND regexp_full_match(fields[3], '[+-]?[0-9]+')
            AND try_cast(fields[3] AS INTEGER) IS NOT NULL AS well_formed
 FROM (SELECT *, string_split(rtrim(line, ','), ',') AS fields FROM labeled_lines)
@@ -31,7 +31,7 @@ FROM (SELECT *, string_split(rtrim(line, ','), ',') AS fields FROM labeled_lines
 
 PARSED_POINT_LINES = f"""
 SELECT line_id, file_name, line, [try_cast(field AS DOUBLE) FOR field IN fields] AS features,
-       len(fields) = 5 AND list_bool_and([{_is_number("field")} FOR field IN fields])
+       len(fields) = 5 AND list_bool_and([{is_number("field")} FOR field IN fields])
            AS well_formed
 FROM (SELECT *, string_split(rtrim(line, ' '), ' ') AS fields FROM point_lines)
 """

@@ -1,6 +1,6 @@
 """Check input files before a run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.sources.line_formats import LineFormat
@@ -14,15 +14,53 @@ def audit_files(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     distinct_lines = lines.groupBy("file_name", "line").agg(
         F.count("*").alias("n_copies"), F.min("line_id").alias("line_id")
     )
-    n_copies, is_malformed = F.col("n_copies"), ~F.col("well_formed")
+    return _by_file(distinct_lines, line_format)
+
+
+def audit_text_files(spark: SparkSession, path: str, line_format: LineFormat) -> DataFrame:
+    """:func:`audit_files` in one scan of text files, by full path and with line numbers from 1.
+
+    A large file is read in many splits. Their sizes are counted beside the lines, and a line's
+    number is its place in its split plus the sizes of the splits before it.
+    """
+    place = F.monotonically_increasing_id().alias("place")
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.struct(F.col("_metadata.file_block_start").alias("split"), place).alias("line_id"),
+        F.col("value").alias("line"),
+    )
+    groups = lines.groupingSets(
+        [["file_name", "line"], ["file_name", "split"]], "file_name", "line", "split"
+    ).agg(F.count("*").alias("n_copies"), F.min("line_id").alias("line_id"))
+    splits = F.collect_list(F.when(F.isnull("line"), F.struct("line_id.*", "n_copies")))
+    bad = F.col("first_bad_line_id")
+
+    def add_lines(total: Column, split: Column) -> Column:
+        return total + (
+            F.when(split["split"] < bad["split"], split["n_copies"])
+            .when(split["split"] == bad["split"], bad["place"] - split["place"] + 1)
+            .when(split["split"] > bad["split"], 0)
+        )
+
+    number = F.aggregate("splits", F.lit(0).cast("bigint"), add_lines)
+    audits = _by_file(groups, line_format, splits.alias("splits"))
+    return audits.withColumn("first_bad_line_id", number).drop("splits")
+
+
+def _by_file(distinct_lines: DataFrame, line_format: LineFormat, *more: Column) -> DataFrame:
+    """Add up the counted lines of each file. Rows with a null ``line`` count only for ``more``."""
+    n_copies = F.when(F.isnotnull("line"), F.col("n_copies"))
+    is_malformed = F.isnotnull("line") & ~F.col("well_formed")
     return (
         line_format.parse(distinct_lines)
         .groupBy("file_name")
         .agg(
             F.sum(n_copies).alias("n_lines"),
-            F.count("*").alias("n_distinct"),
+            F.count("line").alias("n_distinct"),
             F.sum(F.when(F.col("line") == "", n_copies).otherwise(0)).alias("n_empty"),
             F.sum(F.when(is_malformed, n_copies).otherwise(0)).alias("n_malformed"),
             F.min(F.when(is_malformed, F.col("line_id"))).alias("first_bad_line_id"),
+            *more,
         )
     )

@@ -15,6 +15,7 @@ from tallywick.functions.numeric import is_finite
 from tallywick.functions.text import split_fields
 from tallywick.functions.vectors import is_valid_vector
 from tallywick.plans.evaluation import with_columns_once
+from tallywick.sources.line_counts import LineCounter
 
 # Casts also take 'NaN', '4d', hexadecimals and tabs. Within these characters they take only
 # decimal numbers, with or without surrounding spaces.
@@ -25,29 +26,44 @@ _EPOCH_SECONDS = r"\A[0-9]{1,18}\z"
 
 @dataclass(frozen=True)
 class LineFormat:
-    """How to type the fields of a line, and how to tell from the result that it was well-formed."""
+    """How to type the fields of a line, and how to tell from the result what is wrong with it.
+
+    ``checks`` gets the number of fields, and names the fault of a line that fails each check.
+    """
 
     name: str
     separator: str
     columns: Callable[[Column], dict[str, Column]]
-    is_well_formed: Callable[[], Column]
+    checks: Callable[[Column], dict[str, Column]]
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        """Add the typed columns and ``well_formed`` to rows that have a ``line``."""
+        """Add the typed columns, any first ``fault``, and ``well_formed`` to each ``line``."""
         split = with_columns_once(lines, {"_fields": split_fields(F.col("line"), self.separator)})
-        typed = with_columns_once(split, self.columns(F.col("_fields"))).drop("_fields")
-        return typed.withColumn("well_formed", self.is_well_formed())
-
-    def records(self, lines: DataFrame, strict: bool = False) -> DataFrame:
+        typed = with_columns_once(split, self.columns(F.col("_fields")))
+        fault = F.when(F.col("line") == "", "empty")
+        for name, passes in self.checks(F.array_size("_fields")).items():
+            fault = fault.when(~passes.eqNullSafe(True), name)
+        checked = typed.withColumn("fault", fault).drop("_fields")
+        return checked.withColumn("well_formed", F.isnull("fault"))
+
+    def records(
+        self, lines: DataFrame, strict: bool = False, counter: LineCounter | None = None
+    ) -> DataFrame:
         """Replace ``line`` by its typed columns.
 
-        A malformed line is skipped or, if ``strict``, fails the job that reads it.
+        A malformed line is skipped or, if ``strict``, fails the job that reads it. A ``counter``
+        learns how many there were.
         """
+        parsed = counter.watch(self.parse(lines)) if counter else self.parse(lines)
+        return self.well_formed(parsed, strict).drop("line", "fault", "well_formed")
+
+    def well_formed(self, parsed: DataFrame, strict: bool) -> DataFrame:
+        """The :meth:`parse` rows without a fault. If ``strict``, any other fails the job."""
         keep = F.col("well_formed")
         if strict:
             complaint = F.concat(F.lit(f"malformed {self.name} line: "), "line")
             keep = F.when(keep, True).otherwise(F.raise_error(complaint))
-        return self.parse(lines).where(keep).drop("line", "well_formed")
+        return parsed.where(keep)
 
     def malformed(self, lines: DataFrame) -> DataFrame:
         """The rows that :meth:`records` leaves out, unchanged."""
@@ -68,11 +84,17 @@ def review_format(with_time: bool = False) -> LineFormat:
             typed["review_time"] = F.when(time.rlike(_EPOCH_SECONDS), time.try_cast("long"))
         return typed
 
-    return LineFormat("review", ",", columns, lambda: is_finite("rating"))
+    def checks(n_fields: Column) -> dict[str, Column]:
+        return {"wrong_field_count": n_fields >= 3, "bad_number": is_finite("rating")}
 
+    return LineFormat("review", ",", columns, checks)
 
-def labeled_point_format(dimension: int | None) -> LineFormat:
-    """``x1,...,xd,label`` with a 32-bit integer label. ``None`` admits any dimension."""
+
+def labeled_point_format(dimension: int | None, n_labels: int | None = None) -> LineFormat:
+    """``x1,...,xd,label`` with a 32-bit integer label, from 0 and below ``n_labels`` if given.
+
+    A ``dimension`` of ``None`` admits any.
+    """
 
     def columns(fields: Column) -> dict[str, Column]:
         label = F.try_element_at(fields, F.lit(-1))
@@ -81,10 +103,12 @@ def labeled_point_format(dimension: int | None) -> LineFormat:
             "cluster_no": F.when(label.rlike(_INTEGER), label.try_cast("int")),
         }
 
-    def is_well_formed() -> Column:
-        return _has_point(dimension) & F.isnotnull("cluster_no")
+    def checks(n_fields: Column) -> dict[str, Column]:
+        label = F.col("cluster_no")
+        is_known = label.between(0, n_labels - 1) if n_labels else F.isnotnull(label)
+        return _point_checks(n_fields - 1, dimension) | {"bad_label": is_known}
 
-    return LineFormat("labeled point", ",", columns, is_well_formed)
+    return LineFormat("labeled point", ",", columns, checks)
 
 
 def point_format(dimension: int | None, drop_last: bool = False) -> LineFormat:
@@ -93,7 +117,10 @@ def point_format(dimension: int | None, drop_last: bool = False) -> LineFormat:
     def columns(fields: Column) -> dict[str, Column]:
         return {"features": _coordinates(_all_but_last(fields) if drop_last else fields)}
 
-    return LineFormat("point", " ", columns, lambda: _has_point(dimension))
+    def checks(n_fields: Column) -> dict[str, Column]:
+        return _point_checks(n_fields - int(drop_last), dimension)
+
+    return LineFormat("point", " ", columns, checks)
 
 
 def _all_but_last(fields: Column) -> Column:
@@ -105,8 +132,11 @@ def _coordinates(fields: Column) -> Column:
     return F.when(is_decimal, fields.try_cast("array<double>"))
 
 
-def _has_point(dimension: int | None) -> Column:
-    if dimension is None:
-        return is_valid_vector("features", F.array_size("features"))
-    require_at_least(1, dimension=dimension)
-    return is_valid_vector("features", dimension)
+def _point_checks(n_coordinates: Column, dimension: int | None) -> dict[str, Column]:
+    if dimension is not None:
+        require_at_least(1, dimension=dimension)
+    expected = dimension or F.array_size("features")
+    return {
+        "wrong_field_count": n_coordinates == (dimension or n_coordinates),
+        "bad_number": is_valid_vector("features", expected),
+    }

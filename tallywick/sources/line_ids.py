@@ -1,5 +1,7 @@
 """Ids for the lines of text files, which have no key of their own and often repeat."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,20 +11,22 @@ from tallywick.plans.partitioning import enough_pieces, shuffle_partitions
 COPIES_PER_RUN = 10_000
 
 
-def with_content_ids(lines: DataFrame, name: str) -> DataFrame:
+def with_content_ids(lines: DataFrame, name: str, keep: Sequence[str] = ("line",)) -> DataFrame:
     """Give each ``line`` the id ``<hash of the line>-<number of the copy>``.
 
     The ids depend only on which lines there are, not on their files or order. That takes one
-    shuffle, in which the copies of a line travel as a count.
+    shuffle, in which the copies of a line travel as a count. Only the columns ``keep``, which must
+    follow from the line, go with them.
     """
-    counted = lines.groupBy("line").agg(F.count("*").alias("n_copies"))
+    counted = lines.groupBy(_digest("line").alias("digest")).agg(
+        F.count("*").alias("n_copies"), *(F.first(column).alias(column) for column in keep)
+    )
     first_runs = counted.withColumn("start", F.lit(1).cast("long"))
     end = F.least(F.col("start") + (COPIES_PER_RUN - 1), "n_copies")
     return (
         first_runs.unionByName(_later_runs(counted))
-        .withColumn("digest", _digest("line"))
         .withColumn("copy_no", F.explode(F.sequence("start", end)))
-        .select(F.concat_ws("-", "digest", "copy_no").alias(name), "line")
+        .select(F.concat_ws("-", "digest", "copy_no").alias(name), *keep)
     )
 
 
@@ -44,7 +48,7 @@ def _later_runs(counted: DataFrame) -> DataFrame:
     return (
         counted.where(F.col("n_copies") > COPIES_PER_RUN)
         .withColumn("start", F.explode(leads))
-        .repartition(shuffle_partitions(counted), "line", "start")
+        .repartition(shuffle_partitions(counted), "digest", "start")
         .withColumn("start", F.explode(F.sequence("start", "n_copies", stride)))
     )
 

@@ -2,11 +2,13 @@
 
 Each function writes a new ``table`` folder and returns its rows. Malformed lines go, unchanged,
 to text files in a new ``quarantine`` folder. Without a quarantine the load is strict: a malformed
-line fails it. Existing folders are never overwritten.
+line fails it. Existing folders are never overwritten. Lines are read and parsed once for both.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallywick.plans.workspace import cached
 from tallywick.sources import readers
 from tallywick.sources.line_formats import (
     LineFormat,
@@ -14,6 +16,7 @@ from tallywick.sources.line_formats import (
     point_format,
     review_format,
 )
+from tallywick.sources.line_ids import with_content_ids
 from tallywick.sources.writers import write_table
 
 
@@ -26,8 +29,7 @@ def load_reviews(
     spark: SparkSession, path: str, table: str, quarantine: str | None = None
 ) -> DataFrame:
     """Load ``product,user,rating[,...]`` lines."""
-    _set_aside(readers.read_lines(spark, path), review_format(), quarantine)
-    return write_table(readers.read_reviews(spark, path, strict=quarantine is None), table)
+    return _load(readers.read_lines(spark, path), review_format(), table, quarantine)
 
 
 def load_labeled_points(
@@ -42,9 +44,7 @@ def load_labeled_points(
     lines = readers.read_lines(spark, path)
     if dimension is None:
         dimension = readers.commonest_dimension(lines, labeled_point_format(None))
-    _set_aside(lines, labeled_point_format(dimension), quarantine)
-    points = readers.read_labeled_points(spark, path, dimension, strict=quarantine is None)
-    return write_table(points, table)
+    return _load(lines, labeled_point_format(dimension), table, quarantine, "point_id")
 
 
 def load_points(
@@ -60,13 +60,25 @@ def load_points(
     lines = readers.read_lines(spark, path)
     if dimension is None:
         dimension = readers.commonest_dimension(lines, point_format(None, drop_last))
-    _set_aside(lines, point_format(dimension, drop_last), quarantine)
-    points = readers.read_points(
-        spark, path, dimension, drop_last=drop_last, strict=quarantine is None
-    )
-    return write_table(points, table)
+    return _load(lines, point_format(dimension, drop_last), table, quarantine, "point_id")
 
 
-def _set_aside(lines: DataFrame, line_format: LineFormat, quarantine: str | None) -> None:
-    if quarantine is not None:
-        line_format.malformed(lines.select("line")).write.text(quarantine)
+def _load(
+    lines: DataFrame,
+    line_format: LineFormat,
+    table: str,
+    quarantine: str | None,
+    id_name: str | None = None,
+) -> DataFrame:
+    def write(parsed: DataFrame) -> DataFrame:
+        typed = parsed.drop("line", "fault", "well_formed").columns
+        rows = line_format.well_formed(parsed, strict=quarantine is None)
+        rows = with_content_ids(rows, id_name, typed) if id_name else rows.select(typed)
+        return write_table(rows, table)
+
+    parsed = line_format.parse(lines.select("line"))
+    if quarantine is None:
+        return write(parsed)
+    with cached(parsed):
+        parsed.where(~F.col("well_formed")).select("line").write.text(quarantine)
+        return write(parsed)

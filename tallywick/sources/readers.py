@@ -1,17 +1,17 @@
 """Typed DataFrames from headerless text files.
 
 ``path`` is a file, a folder or a glob. With ``strict`` a malformed line fails the job; without,
-it is skipped. ``min_partitions`` spreads an input that has too few splits.
+it is skipped, and a ``counter`` learns why. ``min_partitions`` spreads an input that has too few
+splits.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.plans.partitioning import spread
-from tallywick.plans.side_tables import SideTable
-from tallywick.plans.workspace import materialize
+from tallywick.sources.line_counts import LineCounter
 from tallywick.sources.line_formats import (
     LineFormat,
     labeled_point_format,
@@ -24,32 +24,9 @@ LineIds = Callable[[DataFrame, str], DataFrame]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, line)`` for every line, blank ones included."""
-    return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line"))
-
-
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, line_id, line)``, with each file's full path and line numbers from 1.
-
-    A large file is read in many splits, so a line's number is its place in its split plus the
-    sizes of the splits before it.
-    """
-    lines = materialize(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("offset"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line"),
-        )
-    ).withColumn("split", F.concat_ws("@", "file_name", "offset"))
-    so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("offset"))
-    splits = (
-        lines.groupBy("split", "file_name", "offset")
-        .agg(F.count("*").alias("n_lines"), F.max("place").alias("last_place"))
-        .select("split", "n_lines", (so_far - F.col("last_place")).alias("shift"))
-    )
-    numbered = SideTable(splits).join_to(lines, "split", "n_lines")
-    return numbered.select("file_name", (F.col("place") + F.col("shift")).alias("line_id"), "line")
+    """``(file_name, file_path, line)`` for every line, blank ones included."""
+    file = "_metadata.file_name", "_metadata.file_path"
+    return spark.read.text(path).select(*file, F.col("value").alias("line"))
 
 
 def read_documents(
@@ -65,11 +42,16 @@ def read_documents(
 
 
 def read_reviews(
-    spark: SparkSession, path: str, *, strict: bool = True, min_partitions: int | None = None
+    spark: SparkSession,
+    path: str,
+    *,
+    strict: bool = True,
+    counter: LineCounter | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """``(product_id, user_id, rating)`` from ``product,user,rating[,...]`` lines."""
     lines = spread(read_lines(spark, path).select("line"), min_partitions)
-    return review_format().records(lines, strict)
+    return review_format().records(lines, strict, counter)
 
 
 def read_labeled_points(
@@ -77,19 +59,22 @@ def read_labeled_points(
     path: str,
     dimension: int | None = None,
     *,
+    n_labels: int | None = None,
     strict: bool = True,
+    counter: LineCounter | None = None,
     ids: LineIds = with_content_ids,
     min_partitions: int | None = None,
 ) -> DataFrame:
     """``(point_id, features, cluster_no)`` from ``x1,...,xd,label`` lines.
 
-    Without a ``dimension``, one extra scan finds the commonest.
+    With ``n_labels``, a line whose label isn't one of 0 to ``n_labels - 1`` is malformed. Without
+    a ``dimension``, one extra scan finds the commonest.
     """
     lines = read_lines(spark, path)
     if dimension is None:
         dimension = commonest_dimension(lines, labeled_point_format(None))
     identified = spread(ids(lines, "point_id"), min_partitions)
-    return labeled_point_format(dimension).records(identified, strict)
+    return labeled_point_format(dimension, n_labels).records(identified, strict, counter)
 
 
 def read_points(
@@ -99,6 +84,7 @@ def read_points(
     *,
     drop_last: bool = False,
     strict: bool = True,
+    counter: LineCounter | None = None,
     ids: LineIds = with_content_ids,
     min_partitions: int | None = None,
 ) -> DataFrame:
@@ -111,7 +97,7 @@ def read_points(
     if dimension is None:
         dimension = commonest_dimension(lines, point_format(None, drop_last))
     identified = spread(ids(lines, "point_id"), min_partitions)
-    return point_format(dimension, drop_last).records(identified, strict)
+    return point_format(dimension, drop_last).records(identified, strict, counter)
 
 
 def commonest_dimension(lines: DataFrame, any_dimension: LineFormat) -> int:

@@ -10,7 +10,9 @@ from tallywick.jobs.clustering_evaluation import evaluate_clustering_files
 from tallywick.jobs.kmeans_sweep import sweep_point_files
 from tallywick.jobs.product_ranking import rank_products_in_files
 from tallywick.jobs.word_statistics import count_words_in_files
+from tallywick.sources.line_counts import NoUsableLines
 from tests import brute_force
+from tests.measuring import measured
 from tests.text_files import lines_in, text_file
 
 
@@ -40,6 +42,48 @@ def test_rank_products(run, tmp_path):
         run("rank-products", 8, 2, path, "--strict")
 
 
+def test_a_ranking_with_many_tied_users_still_reads_its_input_only_twice(spark, tmp_path):
+    path = text_file(tmp_path / "reviews", [f"p{n},u{n // 2},{1 + n % 2}" for n in range(1_200)])
+    with measured(spark) as work:
+        report = rank_products_in_files(spark, 1, 3, path)
+    assert [row.product_id for row in sorted(report.result.collect())] == ["p1", "p1001", "p1003"]
+    # The two further reads of the 600 users are those of their stored tallies.
+    assert work.rows_read < 2 * 1_200 + 2 * 600 + 100
+
+
+@pytest.mark.parametrize(
+    ("command", "lines", "notice"),
+    [
+        (
+            "rank-products 1 1 {}",
+            ["p,u,1", "", "p,u,", "p,u,x"],
+            "empty: 1; wrong field count: 1; bad number: 1",
+        ),
+        (
+            "evaluate-clustering {} 2 5 --dimension 1",
+            ["1,0", "1,2", "1,x", "x,x"],
+            "bad number: 1; bad label: 2",
+        ),
+        (
+            "sweep-k {} 1 1 5 9 1 --dimension 1",
+            ["1 a", "1", "1  a", "? a"],
+            "wrong field count: 2; bad number: 1",
+        ),
+    ],
+)
+def test_skipped_lines_are_counted(spark, tmp_path, capsys, monkeypatch, command, lines, notice):
+    monkeypatch.setattr(cli, "create_session", lambda: spark)
+
+    def run_on(name, given):
+        cli.main([*command.format(text_file(tmp_path / name, given)).split(), "--require-usable"])
+        return capsys.readouterr().err
+
+    assert run_on("some", lines) == f"Skipped 3 of 4 lines; {notice}\n"
+    assert run_on("empty", []) == ""
+    with pytest.raises(NoUsableLines, match=f"Skipped 3 of 3 lines; {notice}"):
+        run_on("none", lines[1:])
+
+
 def test_word_statistics(run, tmp_path):
     path = text_file(tmp_path / "text", ["to be or not to be", " a  b  ", "", "  ", "a😀"])
     expected = [

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from tallywick.plans.side_tables import local_frame
 from tallywick.sources import line_ids, loading, readers, writers
+from tallywick.sources.audit import audit_text_files
 from tallywick.sources.line_formats import labeled_point_format, point_format, review_format
 from tests import awkward_tables
 from tests.brute_force import clustering_frame
 from tests.comparing import assert_same_rows
+from tests.measuring import measured
 from tests.text_files import lines_in, text_file
 
 
@@ -66,16 +68,31 @@ def test_ids_depend_only_on_the_lines(spark, tmp_path, monkeypatch):
 
 
 def test_lines_are_numbered_across_splits(spark, tmp_path, settings):
-    files = {"a": [f"line {i}" for i in range(500)], "b": ["", "x", ""]}
-    for name, lines in files.items():
-        text_file(tmp_path / name, lines)
-    settings("spark.sql.files.maxPartitionBytes", 300)
+    firsts = [*range(1, 500, 19), 500, None]
+    for first in firsts:
+        is_bad = [first is not None and number in (first, 500) for number in range(1, 501)]
+        lines = ["" if bad else f"p{n},u,1" for n, bad in enumerate(is_bad)]
+        text_file(tmp_path / str(first), lines)
+    settings("spark.sql.files.maxPartitionBytes", 1_300)
     settings("spark.sql.files.openCostInBytes", 1)
-    numbered = readers.read_numbered_lines(spark, str(tmp_path)).collect()
+    with measured(spark) as work:
+        audits = audit_text_files(spark, str(tmp_path), review_format()).collect()
     assert_same_rows(
-        [(Path(name).name, number, line) for name, number, line in numbered],
-        [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)],
+        [(Path(file.file_name).name, file.n_lines, file.first_bad_line_id) for file in audits],
+        [(str(first), 500, first) for first in firsts],
     )
+    assert work.rows_read == 500 * len(firsts)
+
+
+@pytest.mark.parametrize(
+    ("load", "options"),
+    [(loading.load_reviews, {}), (loading.load_labeled_points, {"dimension": 2})],
+)
+def test_a_load_with_a_quarantine_reads_its_input_once(spark, tmp_path, load, options):
+    path = text_file(tmp_path / "lines", ["bad", *(f"{n},1,2" for n in range(999))])
+    with measured(spark) as work:
+        load(spark, path, str(tmp_path / "table"), str(tmp_path / "bad"), **options)
+    assert 1_000 <= work.rows_read < 1_100 and work.rows_written == 1_000
 
 
 def test_the_dimension_is_the_commonest_one(spark, tmp_path):
