@@ -13,7 +13,7 @@ from tallywick.arguments import require_at_least
 from tallywick.llm.documents import keyed
 from tallywick.llm.scratch import stored
 from tallywick.llm.tokenizing import Vocabulary
-from tallywick.llm.words import binaries, bounds_of, owners, ranges, raw_bytes, small_batches
+from tallywick.llm.words import binaries, bounds_of, owners, raw_bytes, small_batches
 
 # One task packs about this many pieces together, and fewer if they could exceed this many ids.
 PIECES_PER_SHARD = 2_000
@@ -30,21 +30,29 @@ Window = tuple[int, list[int]]
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048, pad_id: int = 0
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int = 2048,
+    pad_id: int = 0,
+    min_filler: int = 32,
 ) -> DataFrame:
     """One row for each sequence: ``sequence_id``, ``n_tokens``, ``ids`` and ``pieces``.
 
     Every row is a document of its own, even with a null or repeated id: its tokens and then
-    ``end_id``, which is all that a null or empty text has. Only a document longer than ``capacity``
-    is cut, into full sequences and a rest. ``ids`` holds ``capacity`` little-endian unsigned 32-bit
-    integers, of which those after ``n_tokens`` are ``pad_id``. Each of the ``pieces`` gives its
-    ``doc_id``, its ``start`` and ``length`` among that document's ``doc_tokens``, and its
-    ``offset`` in the sequence. Sequence ids are unique but have gaps.
+    ``end_id``, which is all that a null or empty text has. ``ids`` holds ``capacity`` little-endian
+    unsigned 32-bit integers, of which those after ``n_tokens`` are ``pad_id``. Each of the
+    ``pieces`` gives its ``doc_id``, its ``start`` and ``length`` among that document's
+    ``doc_tokens``, and its ``offset`` in the sequence. Sequence ids are unique but have gaps.
+
+    Only a document longer than ``capacity`` is cut: into full sequences, and a rest that is halved
+    again and again down to ``min_filler`` tokens. Differencing needs such small pieces to even out
+    its windows. Pass ``min_filler=capacity`` to keep the rests whole, for a few percent of padding.
 
     Pieces are dealt into shards of bounded size by a hash, whatever their source or content, and
     each shard is packed by :func:`fit_windows`. Pieces of equal length are taken in document order.
     """
-    require_at_least(1, capacity=capacity)
+    require_at_least(1, capacity=capacity, min_filler=min_filler)
     require_at_least(0, end_id=end_id, pad_id=pad_id)
     vocabulary = Vocabulary(docs.sparkSession, tokenizer_path, end_id)
     dtype = vocabulary.dtype
@@ -52,7 +60,9 @@ def pack_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = vocabulary.encoder()
         for batch in small_batches(batches):
-            yield _cut_documents(batch, *encoder.encode(batch["text"]), capacity)
+            ids, bounds = encoder.encode(batch["text"])
+            lengths = [_piece_lengths(n, capacity, min_filler) for n in np.diff(bounds).tolist()]
+            yield _cut_documents(batch, ids, bounds, lengths)
 
     texts = keyed(docs).select("doc_order", "doc_id", "text")
     cut_up = texts.mapInArrow(cut, f"{_PIECE_SCHEMA}, ids binary, shares_id boolean")
@@ -112,21 +122,27 @@ def differenced(sizes: dict[int, int], n_windows: int) -> list[Window]:
     return partitions[0][3] if partitions else []
 
 
+def _piece_lengths(n_tokens: int, capacity: int, min_filler: int) -> list[int]:
+    n_full, rest = divmod(n_tokens, capacity)
+    lengths = [capacity] * n_full
+    while n_full and rest >= 2 * min_filler:
+        lengths.append(rest - rest // 2)
+        rest //= 2
+    return [*lengths, rest] if rest else lengths
+
+
 def _cut_documents(
-    docs: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray, capacity: int
+    docs: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray, piece_lengths: list[list[int]]
 ) -> pa.RecordBatch:
-    doc_tokens = np.diff(bounds)
-    n_pieces = -(-doc_tokens // capacity)
-    doc_nos = owners(bounds_of(n_pieces))
-    starts = ranges(np.zeros_like(n_pieces), n_pieces) * capacity
-    lengths = np.minimum(doc_tokens[doc_nos] - starts, capacity)
+    doc_nos = owners(bounds_of([len(each) for each in piece_lengths]))
+    lengths = np.concatenate(piece_lengths)
     _, id_nos, n_rows = np.unique(docs["doc_order"], return_inverse=True, return_counts=True)
     return pa.record_batch(
         {
             "doc_id": docs["doc_id"].take(doc_nos),
-            "start": starts,
+            "start": bounds_of(lengths)[:-1] - bounds[doc_nos],
             "length": lengths,
-            "doc_tokens": doc_tokens[doc_nos],
+            "doc_tokens": np.diff(bounds)[doc_nos],
             "ids": binaries(ids, bounds_of(lengths)).cast(pa.binary()),
             "shares_id": n_rows[id_nos[doc_nos]] > 1,
         }

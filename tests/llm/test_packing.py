@@ -54,7 +54,8 @@ def test_the_window_count_rises_until_all_fit():
 @pytest.mark.usefixtures("any_size")
 def test_sequences_hold_every_token_once(spark):
     docs, tokenizer = [*DOCS, *ODD_DOCS], Tokenizer.from_file(tokenizer_file(TOKENIZER))
-    packed = pack_documents(frame(spark, docs), tokenizer_file(TOKENIZER), 1, 256, pad_id=7)
+    options = {"end_id": 1, "capacity": 256, "pad_id": 7, "min_filler": 256}
+    packed = pack_documents(frame(spark, docs), tokenizer_file(TOKENIZER), **options)
     rows, found, expected = packed.collect(), Counter(), Counter()
     for row in rows:
         ids, offset = np.frombuffer(row.ids, "<u4").tolist(), 0
@@ -71,6 +72,16 @@ def test_sequences_hold_every_token_once(spark):
     assert sum(row.n_tokens for row in rows) > 0.93 * 256 * len(rows)
 
 
+def test_only_long_documents_are_cut_and_their_rests_halved(spark):
+    docs = [(n_tokens, "a " * (n_tokens - 1)) for n_tokens in (99, 100, 200, 201, 285)]
+    packed = pack_documents(frame(spark, docs), tokenizer_file(TOKENIZER), 1, 100, min_filler=10)
+    pieces = sorted(piece for row in packed.collect() for piece in row.pieces)
+    lengths = {n: [piece.length for piece in pieces if piece.doc_id == n] for n, _ in docs}
+    assert lengths.pop(285) == [100, 100, 43, 21, 11, 10]
+    assert lengths == {99: [99], 100: [100], 200: [100, 100], 201: [100, 100, 1]}
+    assert [piece.start for piece in pieces[-6:]] == [0, 100, 200, 243, 264, 275]
+
+
 def test_the_result_does_not_depend_on_partitioning(spark):
     one, other = frame(spark, DOCS), frame(spark, DOCS[::-1]).repartition(2)
     assert_same_rows(*(pack_documents(docs, tokenizer_file(TOKENIZER), 1) for docs in (one, other)))
