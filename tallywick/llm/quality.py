@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.arguments import require_at_least, require_positive
+from tallywick.functions.draws import hashed_draw
 from tallywick.llm.documents import keyed, restored
 from tallywick.llm.rule_learning import Rule, fit_rules
 from tallywick.plans.evaluation import with_columns_once
@@ -54,15 +55,17 @@ def fit_quality_rules(
     require_at_least(1, max_examples=max_examples, n_trees=n_trees, max_depth=max_depth)
     require_positive(penalty=penalty)
     texts = keyed(docs).select("doc_id", "text")
-    drawn = (
+    labeled = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("quality"))
         .where(F.col("quality").isin(0, 1))
         .join(texts.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-        .limit(max_examples)
     )
+    # Thinning first keeps the many tasks of a large table from each sending a whole sample.
+    draw = hashed_draw("doc_id", seed)
+    thinned = labeled.where(draw * labeled.count() <= 2 * max_examples)
+    drawn = thinned.orderBy(draw, "doc_id").limit(max_examples)
     examples = (
         with_statistics(texts.join(F.broadcast(drawn), "doc_id"))
         .groupBy("doc_id", "quality")
