@@ -26,7 +26,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
-    return pack_and_list_pieces(_texts(spark, data_dir))
+    return pack_and_list_pieces(_texts(spark, data_dir)).drop("ids")
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> RuleEnsemble:
 
 
 def pack_and_list_pieces(docs: DataFrame) -> DataFrame:
-    """Pack documents, and describe each piece by a checksum of what its sequence holds there."""
+    """Pack documents, and list each piece with the ``ids`` that its sequence holds there."""
     sequences = pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=2048)
     ids = F.substr("ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
     return sequences.select("sequence_id", "ids", F.inline("pieces")).select(
@@ -104,6 +104,7 @@ def pack_and_list_pieces(docs: DataFrame) -> DataFrame:
         "doc_tokens",
         "sequence_id",
         "offset",
+        ids.alias("ids"),
     )
 
 
