@@ -1,13 +1,18 @@
 """From raw documents to packed training sequences, in five stages.
 
+    spark-submit corpus_pipeline.py DATA_DIR NEW_TABLE
+
 Each stage takes the documents that the one before kept, and the data folder that holds the labels
 and the benchmark. All but the last return the columns they were given, extra ones included. A null
 text counts as empty, rows with a null id come last, and an empty table gives an empty result.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywick.jobs.cli import create_session
 from tallywick.llm.decontamination import drop_contaminated
 from tallywick.llm.documents import keyed, restored
 from tallywick.llm.line_dedup import dedup_lines
@@ -47,7 +52,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2048 tokens, and list where each of its pieces lies."""
+    """Pack every row into sequences of 2048 tokens, and list its pieces with their ids."""
     return pack_and_list_pieces(docs)
 
 
@@ -66,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate, decontaminate and pack documents.")
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("table", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(create_session(), arguments.data_dir).write.parquet(arguments.table)
