@@ -122,7 +122,9 @@ def _rescored(draft: Draft, arrivals: DataFrame) -> DataFrame:
     compared = materialize(offers.join(old, "product_id", "left"))
 
     offered, old_score = F.col("best.score"), F.col("old_score")
-    risen = compared.where(F.isnull(old_score) | (offered > old_score)).drop("user_id")
+    is_handed_on = (offered == old_score) & (F.col("best.user_id") != F.col("user_id"))
+    is_new_best = F.isnull(old_score) | (offered > old_score) | is_handed_on
+    risen = compared.where(is_new_best).drop("user_id")
     fallen = materialize(with_keys_of(compared.where(offered < old_score), touched, "user_id"))
     rivals = materialize(with_keys_of(pairs, fallen, "product_id"))
     rival_users = ratings.add_user_tallies(with_keys_of(users, rivals, "user_id"))

@@ -184,6 +184,13 @@ def test_a_small_refresh_leaves_the_stored_pairs_in_place(spark, tmp_path, deliv
     assert 0 < work.rows_written < 10 and work.rows_shuffled < 100
 
 
+def test_a_score_that_passes_to_another_user_falls_with_them(spark, tmp_path, delivery):
+    scores = ProductScores(spark, str(tmp_path))
+    for lines in (["p,a,4", "x,a,2", "p,b,4"], ["x,a,6", "x,b,2"], ["x,b,6"]):
+        scores.merge_lines(delivery(reviews=lines))
+    assert_same_rows(scores.read(), [("p", 0.0), ("x", 2.0)])
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_refreshes_equal_a_full_recompute(spark, tmp_path, delivery, request, large):
     if large:
