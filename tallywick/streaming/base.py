@@ -1,13 +1,12 @@
 """What all streaming jobs share: a checkpoint, a trigger, and exactly-once publishing."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tallywick.arguments import require_at_least
+from tallywick.plans.workspace import temporarily
 from tallywick.sources.versions import Draft, VersionedStore
 
 # Rows are summed where they are read, so a small aggregate needs few partitions at any volume.
@@ -135,20 +134,5 @@ class AggregatingStreamJob(StreamJob):
 
     def start(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
         # A query takes its own copy of the session's settings as it starts.
-        with _temporarily(rows.sparkSession, self._settings):
+        with temporarily(rows.sparkSession, self._settings):
             return super().start(rows, interval)
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
