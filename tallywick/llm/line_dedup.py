@@ -7,6 +7,8 @@ pairs are thinned by length, by the position of the shared word and by a bitmap
 """
 
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,20 +19,21 @@ from tallywick.plans.evaluation import with_columns_once
 
 # Words are counted in this many cells, by hash, which bounds what tasks get to order them with.
 # Any order gives the same result; a better one only leaves fewer pairs to look at.
-RARITY_CELLS = 1 << 21
+RARITY_CELLS = 1 << 20
 # This many lines of like size under one word are a crowd, which is first compared with one line.
 CROWD = 32
 # For every so many words, a line's prefix gets one more, and a match must share one more of them.
 WORDS_PER_EXTRA = 64
 
-_HASH_BITS = 54
-_LEVELS_PER_DOUBLING = 4
+_HASH_BITS = 56
+_LEVELS_PER_DOUBLING = 2.5
 _SIZE_CLASS_RATIO = 1.25
-_WIDE_BITMAP_FROM = 64
+_WIDE_BITMAP_FROM = 88
+_OTHER_SPACES = "\t\v\f\r"
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Cut from ``text`` every line that matches an earlier line, and list them in ``removed_lines``.
+    """Cut from ``text`` each line that matches an earlier one, and list those in ``removed_lines``.
 
     Two lines match if their sets of words have a Jaccard similarity of ``threshold`` or more. The
     earlier line is in an earlier document or further up in the same one, and counts whether or not
@@ -86,15 +89,18 @@ class _SimilarityJoin:
         """
 
         def ranked(hashed: Column) -> Column:
-            level = F.get("levels", _cell(hashed)).cast("bigint")
-            return F.shiftleft(level, _HASH_BITS) + F.shiftrightunsigned(hashed, 64 - _HASH_BITS)
+            level = F.coalesce(F.col("levels")[_cell(hashed)].cast("bigint"), F.lit(0))
+            rest = F.shiftrightunsigned(hashed, 64 - _HASH_BITS)
+            return F.shiftleft(level, _HASH_BITS).bitwiseOR(rest)
 
         # The table of levels is inlined into the one expression that uses it, not copied to rows.
         levels = self._scratch.store(_rarity_levels(self._lines)).scalar()
-        hashes = F.transform(_word_set("line"), lambda word: F.xxhash64(word))
-        ordered = self._lines.withColumn("levels", levels).select(
-            "line_id", "first.doc_order", F.sort_array(F.transform(hashes, ranked)).alias("words")
-        )
+        # Lambdas are interpreted, so the steps between them are kept apart, where they compile.
+        hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+        rows = self._lines.select("line_id", "first.doc_order", hashes.alias("words"))
+        rows = with_columns_once(rows, {"words": F.array_distinct("words")})
+        rows = rows.withColumn("levels", levels).withColumn("words", F.transform("words", ranked))
+        ordered = with_columns_once(rows.drop("levels"), {"words": F.sort_array("words")})
         size = F.size("words").cast("bigint")
         n_prefix = size - _ceil_div(size * self._shared, self._all) + 1 + _extra(size)
         upper = F.filter("words", lambda word: word.bitwiseAND(64) != 0)
@@ -118,14 +124,12 @@ class _SimilarityJoin:
         return among_heads.union(self._hits(tails, heads, F.col("a.size") > F.col("b.size")))
 
     def _hits_with_earlier(self, sets: DataFrame, postings: DataFrame) -> DataFrame:
-        may_be_later = (F.col("a.doc_order") >= F.col("b.doc_order")) & (
-            F.col("a.line_id") != F.col("b.line_id")
-        )
+        may_be_later = F.col("a.doc_order") >= F.col("b.doc_order")
         probes = _postings(sets, F.col("prefix"))
         return self._hits(probes, broadcast_if_small(postings), may_be_later)
 
     def _hits(self, probes: DataFrame, postings: DataFrame, wanted: Column) -> DataFrame:
-        """A row for each prefix word of a pair that passes the length, position and bitmap filters."""
+        """A row for each shared word of pairs that pass the length, position and bitmap filters."""
         smaller, larger = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
         sizes = F.col("a.size") + F.col("b.size")
         odd = F.col("a.bits").bitwiseXOR(F.col("b.bits"))
@@ -136,7 +140,7 @@ class _SimilarityJoin:
             & self._is_enough(F.least("a.n_left", "b.n_left") + _extra(smaller), sizes)
             & self._is_enough(sizes - n_different, 2 * sizes)
         )
-        same_word = F.col("a.word") == F.col("b.word")
+        same_word = F.expr("a.word = b.word AND a.line_id != b.line_id")
         n_needed = F.least(1 + _extra(smaller), _ceil_div(larger * self._shared, self._all))
         return probes.alias("a").join(postings.alias("b"), same_word & wanted & may_match).select(
             F.least("a.line_id", "b.line_id").alias("one_id"),
@@ -148,7 +152,7 @@ class _SimilarityJoin:
         """The later line of each pair with enough hits whose words do reach the threshold."""
         store = self._scratch.store
         counted = hits.groupBy("one_id", "other_id", "n_needed").count()
-        pairs = store(counted.where(F.col("count") >= F.col("n_needed")).select("one_id", "other_id"))
+        pairs = store(counted.where("count >= n_needed").select("one_id", "other_id"))
         ids = store(pairs.select(F.explode(F.array(*pairs.columns)).alias("line_id")).distinct())
         involved = store(self._lines.join(broadcast_if_small(ids), "line_id", "semi"))
         for side in ("one", "other"):
@@ -166,11 +170,14 @@ class _SimilarityJoin:
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each distinct ``line`` with a word, the place where it comes ``first``, and a ``line_id``."""
+    """Each distinct ``line`` with a word, single-spaced, its ``first`` place and a ``line_id``."""
     lines = keyed(docs).select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    line = F.col("line")
+    is_ragged = reduce(or_, (line.contains(gap) for gap in ("  ", *_OTHER_SPACES)))
+    tidy = F.trim(F.when(is_ragged, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
     return (
-        lines.where(_has_word(F.col("line")))
-        .groupBy("line")
+        lines.where(_has_word(line))
+        .groupBy(tidy.alias("line"))
         .agg(F.min(F.struct(*KEY, "line_no")).alias("first"))
         .withColumn("line_id", F.monotonically_increasing_id())
     )
@@ -178,12 +185,12 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 def _rarity_levels(lines: DataFrame) -> DataFrame:
     """One array with the logarithm of each cell's count over all lines."""
-    words = lines.select(F.explode(F.split("line", r"\s+")).alias("word"))
+    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
     counts = words.groupBy(_cell(F.xxhash64("word")).alias("cell")).count()
-    cells = lines.sparkSession.range(RARITY_CELLS).select(F.col("id").cast("int").alias("cell"))
-    entry = F.shiftleft(F.col("cell").cast("bigint"), 16) + F.coalesce(_level("count"), F.lit(0))
+    cells = lines.sparkSession.range(RARITY_CELLS).toDF("cell")
+    entry = F.shiftleft("cell", 8) + F.coalesce(_level("count"), F.lit(0))
     in_order = F.sort_array(F.collect_list(entry))
-    levels = F.transform(in_order, lambda each: each.bitwiseAND(0xFFFF).cast("smallint"))
+    levels = F.transform(in_order, lambda each: each.bitwiseAND(0xFF).cast("tinyint"))
     return cells.join(counts, "cell", "left").agg(levels.alias("levels"))
 
 
@@ -225,15 +232,15 @@ def _parity_bits(words: Column) -> Column:
 
 
 def _word_set(line: str) -> Column:
-    return F.array_except(F.split(line, r"\s+"), F.array(F.lit("")))
+    return F.array_distinct(F.split(line, " "))
 
 
 def _has_word(line: Column) -> Column:
-    return line.rlike(r"\S")
+    return F.ltrim(line, F.lit(f" {_OTHER_SPACES}")) != ""
 
 
 def _cell(hashed: Column) -> Column:
-    return hashed.bitwiseAND(RARITY_CELLS - 1).cast("int")
+    return hashed.bitwiseAND(RARITY_CELLS - 1)
 
 
 def _level(count: Column | str) -> Column:
