@@ -1,19 +1,18 @@
 """Intermediate tables in the shared folder, which outlast any executor and have a known size."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import count
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.plans.workspace import new_folder
+from tallywick.plans.workspace import new_folder, temporarily
 
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_FILE_BYTES = 8 << 20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark then frees a write's shuffle files when it ends, not at a later garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
@@ -52,17 +51,6 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
-    with _releasing_shuffles(frame.sparkSession):
+    with temporarily(frame.sparkSession, _RELEASE_SHUFFLES):
         frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a write's shuffle files when it ends, not at a later garbage collection."""
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
