@@ -11,17 +11,16 @@ from pyspark.sql import functions as F
 
 from tallywick.arguments import require_at_least
 from tallywick.llm.components import component_leaders
-from tallywick.llm.documents import KEY, KEY_SCHEMA, id_of, keyed, restored, with_findings
+from tallywick.llm.documents import KEY, id_of, keyed, restored, with_findings
 from tallywick.llm.minhash import Banding, similarity_links
 from tallywick.llm.scratch import Scratch, broadcast_if_small, stored
-from tallywick.llm.shared_passages import repeated_passages
+from tallywick.llm.shared_passages import SPAN_SCHEMA, byte_spans, repeated_passages
 from tallywick.llm.words import Words, bounds_of, ranges, small_batches
 from tallywick.plans.evaluation import with_columns_once
 
 _PLACE = [*KEY, "start"]
 _PARAGRAPH_SCHEMA = (
-    f"{KEY_SCHEMA}, start bigint, stop bigint, n_words bigint, digest binary,"
-    " buckets array<bigint>, text string"
+    f"{SPAN_SCHEMA}, n_words bigint, digest binary, buckets array<bigint>, text string"
 )
 _SPANS = "array<struct<start bigint, stop bigint, source_id bigint>>"
 
@@ -104,19 +103,17 @@ def _paragraphs(docs: pa.RecordBatch, banding: Banding, min_words: int) -> pa.Re
     n_words = np.diff(line_ends, prepend=0)
     ends, n_words = line_ends[n_words >= min_words], n_words[n_words >= min_words]
     starts, stops = words.starts[ends - n_words], words.stops[ends - 1]
-    text_nos = np.searchsorted(words.text_starts, starts, side="right") - 1
     hashes, bounds = words.hashes()[ranges(ends - n_words, n_words)], bounds_of(n_words)
     digests = [xxhash.xxh3_128_digest(hashes[first:end]) for first, end in pairwise(bounds)]
     texts = [words.data[start:stop].tobytes() for start, stop in zip(starts, stops)]
     columns = {
-        "start": starts - words.text_starts[text_nos],
-        "stop": stops - words.text_starts[text_nos],
         "n_words": n_words,
         "digest": pa.array(digests, pa.binary()),
         "buckets": banding.buckets(hashes, bounds),
         "text": pa.array(texts, pa.string()),
     }
-    return pa.record_batch({name: docs[name].take(text_nos) for name in KEY} | columns)
+    spans = byte_spans(docs, words, ends - n_words, ends)
+    return pa.record_batch(dict(zip(spans.column_names, spans.columns)) | columns)
 
 
 def _cut(text: str, spans: list[dict[str, int]]) -> tuple[str, int]:

@@ -23,18 +23,24 @@ from tallywick.llm.words import (
     window_starts,
 )
 
+SPAN_SCHEMA = f"{KEY_SCHEMA}, start bigint, stop bigint"
+
 
 def repeated_passages(docs: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
     """Spans that cover all windows of ``min_words`` words that an earlier document has as well.
 
     A span has its document's ``KEY``, its ``start`` and ``stop`` in bytes, and the ``doc_order``
-    of the earliest such document as its ``source``. Windows are compared by a 64-bit hash.
+    of an earlier document that has it as its ``source``. Windows are compared by a 64-bit hash.
+    Later copies of a whole text are one span each, and their windows are never listed.
     """
-    windows = scratch.store(_suspect_windows(docs, min_words, scratch))
-    holders = windows.groupBy("window").agg(
-        F.min("doc_order").alias("source"), F.max("doc_order").alias("last")
-    )
-    sources = scratch.store(holders.where(F.col("source") < F.col("last")).drop("last"))
+    outlines = scratch.store(_outlines(docs, min_words))
+    same_text = ["text_hash", "start", "stop"]
+    originals = broadcast_if_small(scratch.store(_first_holders(outlines, same_text)))
+    outlines = outlines.join(originals, same_text, "left")
+    is_copy = F.coalesce(F.col("source") < F.col("doc_order"), F.lit(False))
+    copies = outlines.where(is_copy).select(*KEY, "start", "stop", "source")
+    windows = scratch.store(_suspect_windows(docs, outlines.where(~is_copy), min_words, scratch))
+    sources = scratch.store(_first_holders(windows, ["window"]))
     repeats = windows.join(broadcast_if_small(sources), "window").where("source < doc_order")
 
     in_text = Window.partitionBy(*KEY).orderBy("start")
@@ -49,10 +55,29 @@ def repeated_passages(docs: DataFrame, min_words: int, scratch: Scratch) -> Data
             F.min("source").alias("source"),
         )
         .drop("span_no")
+        .unionByName(copies)
     )
 
 
-def _suspect_windows(docs: DataFrame, width: int, scratch: Scratch) -> DataFrame:
+def byte_spans(
+    docs: pa.RecordBatch, words: Words, firsts: np.ndarray, ends: np.ndarray
+) -> pa.RecordBatch:
+    """Runs of words as their document's ``KEY`` and their ``start`` and ``stop`` in its text."""
+    text_nos = np.searchsorted(words.bounds, firsts, side="right") - 1
+    origins = words.text_starts[text_nos]
+    in_bytes = {"start": words.starts[firsts] - origins, "stop": words.stops[ends - 1] - origins}
+    return pa.record_batch({name: docs[name].take(text_nos) for name in KEY} | in_bytes)
+
+
+def _first_holders(rows: DataFrame, what: list[str]) -> DataFrame:
+    """The values of ``what`` that several documents hold, with the earliest as their ``source``."""
+    ends = F.min("doc_order").alias("source"), F.max("doc_order").alias("last")
+    return rows.groupBy(*what).agg(*ends).where(F.col("source") < F.col("last")).drop("last")
+
+
+def _outlines(docs: DataFrame, width: int) -> DataFrame:
+    """For each text with a window, the ``start`` and ``stop`` of its words and its ``minima``."""
+
     def list_minima(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = Words(batch["text"])
@@ -62,31 +87,33 @@ def _suspect_windows(docs: DataFrame, width: int, scratch: Scratch) -> DataFrame
             is_new[1:-1] = minima[1:] != minima[:-1]
             is_new[bounds] = True
             lists = pa.ListArray.from_arrays(bounds_of(is_new)[bounds], minima[is_new[:-1]])
-            yield batch.select(KEY).append_column("minima", lists)
+            text_nos = np.flatnonzero(np.diff(bounds))
+            extents = words.bounds[text_nos], words.bounds[text_nos + 1]
+            yield byte_spans(batch, words, *extents).append_column("minima", lists.take(text_nos))
+
+    texts = keyed(docs).select(*KEY, "text")
+    return texts.mapInArrow(list_minima, f"{SPAN_SCHEMA}, minima array<bigint>")
 
+
+def _suspect_windows(
+    docs: DataFrame, outlines: DataFrame, width: int, scratch: Scratch
+) -> DataFrame:
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = Words(batch["text"])
             hashes, starts = words.hashes(), window_starts(words.bounds, width)[0]
             shared = batch["minima"].flatten().to_numpy()
             starts = starts[np.isin(_window_minima(hashes, width)[starts], shared)]
-            text_nos = np.searchsorted(words.bounds, starts, side="right") - 1
-            found = {
-                "window": window_hashes(hashes, width)[starts].view(np.int64),
-                "start": words.starts[starts] - words.text_starts[text_nos],
-                "stop": words.stops[starts + width - 1] - words.text_starts[text_nos],
-            }
-            yield pa.record_batch({name: batch[name].take(text_nos) for name in KEY} | found)
+            found = pa.array(window_hashes(hashes, width)[starts].view(np.int64))
+            yield byte_spans(batch, words, starts, starts + width).append_column("window", found)
 
-    texts = keyed(docs).select(*KEY, "text")
-    lists = scratch.store(texts.mapInArrow(list_minima, f"{KEY_SCHEMA}, minima array<bigint>"))
-    minima = lists.select(*KEY, F.explode("minima").alias("minimum"))
-    spread = minima.groupBy("minimum").agg(F.expr("min(doc_order) < max(doc_order) AS shared"))
-    shared = broadcast_if_small(scratch.store(spread.where("shared").select("minimum")))
-    held = minima.join(shared, "minimum", "semi")
+    minima = outlines.select(*KEY, F.explode("minima").alias("minimum"))
+    shared = scratch.store(_first_holders(minima, ["minimum"]).select("minimum"))
+    held = minima.join(broadcast_if_small(shared), "minimum", "semi")
     suspects = scratch.store(held.groupBy(*KEY).agg(F.collect_set("minimum").alias("minima")))
-    rows = with_findings(docs, suspects, "inner").select(*KEY, "text", "minima").dropDuplicates(KEY)
-    return rows.mapInArrow(list_windows, f"{KEY_SCHEMA}, window bigint, start bigint, stop bigint")
+    texts = with_findings(docs, scratch.store(suspects.select(*KEY)), "semi").select(*KEY, "text")
+    rows = texts.dropDuplicates(KEY).join(suspects, KEY)
+    return rows.mapInArrow(list_windows, f"{SPAN_SCHEMA}, window bigint")
 
 
 def _window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
