@@ -1,10 +1,12 @@
-"""Measure how many rows the Spark jobs of a block read, shuffle and write."""
+"""Measure how many rows the Spark jobs of a block read, shuffle and write, from an event log."""
 
+import json
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from dataclasses import dataclass
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -18,14 +20,35 @@ class Work:
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Work]:
     """The figures are filled in when the block ends."""
-    context, work = spark.sparkContext._jsc.sc(), Work()
-    first_stage = context.dagScheduler().nextStageId()
-    yield work
+    work = Work()
+    with TemporaryDirectory() as folder:
+        with _logging_events(spark, Path(folder)):
+            yield work
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+    for metrics in filter(None, (event.get("Task Metrics") for event in events)):
+        work.rows_read += metrics["Input Metrics"]["Records Read"]
+        work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+        work.rows_written += metrics["Output Metrics"]["Records Written"]
+    assert work.rows_read, "the block ran no task"
+
+
+@contextmanager
+def _logging_events(spark: SparkSession, folder: Path) -> Iterator[None]:
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        plain.set("spark.eventLog.rolling.enabled", "false"),
+        context.hadoopConfiguration(),
+    )
     context.listenerBus().waitUntilEmpty()
-    for stage_id in range(first_stage, context.dagScheduler().nextStageId()):
-        # Spark soon forgets the stages that it skipped.
-        with suppress(Py4JJavaError):
-            stage = context.statusStore().lastStageAttempt(stage_id)
-            work.rows_read += stage.inputRecords()
-            work.rows_shuffled += stage.shuffleWriteRecords()
-            work.rows_written += stage.outputRecords()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
