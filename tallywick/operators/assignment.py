@@ -16,7 +16,7 @@ from tallywick.functions.vectors import is_valid_vector
 from tallywick.operators.nearest import with_nearest
 from tallywick.plans.ranking import top_per_group
 from tallywick.plans.side_tables import SideTable
-from tallywick.plans.workspace import materialize
+from tallywick.plans.workspace import cached, materialize
 
 
 def usable_points(points: DataFrame, dimension: int) -> DataFrame:
@@ -67,15 +67,13 @@ def center_set_migration(points: DataFrame, previous: DataFrame, current: DataFr
 
 def cluster_outliers(points: DataFrame, centers: DataFrame, n: int) -> DataFrame:
     """The ``n`` points furthest from each center, beside the cluster's mean squared distance."""
-    assigned = materialize(
-        assign_nearest_center(points, centers).select("cluster_no", "point_id", "sq_distance")
-    )
-    means = assigned.groupBy("cluster_no").agg(
-        F.avg("sq_distance").alias("cluster_mean_sq_distance")
-    )
+    assigned = assign_nearest_center(points, centers)
     order = [comparable("sq_distance").desc(), "point_id"]
-    return (
-        top_per_group(assigned, n, ["cluster_no"], order)
-        .join(means, "cluster_no")
-        .select("cluster_no", "rank_no", "point_id", "sq_distance", "cluster_mean_sq_distance")
+    with cached(assigned.select("cluster_no", "point_id", "sq_distance")) as distances:
+        mean = F.avg("sq_distance").alias("cluster_mean_sq_distance")
+        furthest = top_per_group(distances, n, ["cluster_no"], order)
+        means = distances.groupBy("cluster_no").agg(mean)
+        outliers = materialize(furthest.join(means, "cluster_no"))
+    return outliers.select(
+        "cluster_no", "rank_no", "point_id", "sq_distance", "cluster_mean_sq_distance"
     )
