@@ -178,7 +178,9 @@ def _strays(members: DataFrame, components: DataFrame, scratch: Scratch) -> Data
 
 
 def _n_blocks() -> Column:
-    return F.ceil(F.sum(F.col("n_words") + _TEXT_WEIGHT) / BLOCK_WEIGHT)
+    """However long its texts are, a block has room for two."""
+    weight = F.least(F.col("n_words") + _TEXT_WEIGHT, F.lit(BLOCK_WEIGHT // 2))
+    return F.ceil(F.sum(weight) / BLOCK_WEIGHT)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
