@@ -162,7 +162,7 @@ def _bucket_members(texts: DataFrame, scratch: Scratch) -> DataFrame:
         .agg(F.min("bucket").alias("bucket"))
         .select("bucket", "least", "n_blocks")
     )
-    members = postings.join(broadcast_if_small(scratch.store(buckets)), "bucket")
+    members = postings.join(scratch.store(buckets), "bucket")
     return members.withColumn("is_common", F.col("node") == F.col("least")).drop("least")
 
 

@@ -41,7 +41,7 @@ def repeated_passages(docs: DataFrame, min_words: int, scratch: Scratch) -> Data
     copies = outlines.where(is_copy).select(*KEY, "start", "stop", "source")
     windows = scratch.store(_suspect_windows(docs, outlines.where(~is_copy), min_words, scratch))
     sources = scratch.store(_first_holders(windows, ["window"]))
-    repeats = windows.join(broadcast_if_small(sources), "window").where("source < doc_order")
+    repeats = windows.join(sources, "window").where("source < doc_order")
 
     in_text = Window.partitionBy(*KEY).orderBy("start")
     after_gap = F.col("start") > F.lag("stop", default=-1).over(in_text)
@@ -109,7 +109,7 @@ def _suspect_windows(
 
     minima = outlines.select(*KEY, F.explode("minima").alias("minimum"))
     shared = scratch.store(_first_holders(minima, ["minimum"]).select("minimum"))
-    held = minima.join(broadcast_if_small(shared), "minimum", "semi")
+    held = minima.join(shared, "minimum", "semi")
     suspects = scratch.store(held.groupBy(*KEY).agg(F.collect_set("minimum").alias("minima")))
     texts = with_findings(docs, scratch.store(suspects.select(*KEY)), "semi").select(*KEY, "text")
     rows = texts.dropDuplicates(KEY).join(suspects, KEY)
