@@ -20,8 +20,9 @@ from tallywick.plans.evaluation import with_columns_once
 # Words are counted in this many cells, by hash, which bounds what tasks get to order them with.
 # Any order gives the same result; a better one only leaves fewer pairs to look at.
 RARITY_CELLS = 1 << 20
-# This many lines of like size under one word are a crowd, which is first compared with one line.
-CROWD = 32
+# This many lines of like size whose prefixes end in one word are a crowd. Its earliest line is
+# compared with all others first, which settles a large group of near copies in linear time.
+CROWD = 12
 # For every so many words, a line's prefix gets one more, and a match must share one more of them.
 WORDS_PER_EXTRA = 64
 
@@ -45,7 +46,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold!r}")
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession, zstd_level=1) as scratch:
         lines = scratch.store(_distinct_lines(docs))
         matched = _SimilarityJoin(lines, threshold, scratch).later_matches()
         staying = lines.join(broadcast_if_small(matched), "line_id", "anti").select("first.*")
@@ -93,12 +94,13 @@ class _SimilarityJoin:
             rest = F.shiftrightunsigned(hashed, 64 - _HASH_BITS)
             return F.shiftleft(level, _HASH_BITS).bitwiseOR(rest)
 
-        # The table of levels is inlined into the one expression that uses it, not copied to rows.
-        levels = self._scratch.store(_rarity_levels(self._lines)).scalar()
         # Lambdas are interpreted, so the steps between them are kept apart, where they compile.
         hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
         rows = self._lines.select("line_id", "first.doc_order", hashes.alias("words"))
-        rows = with_columns_once(rows, {"words": F.array_distinct("words")})
+        nonempty = F.array_remove("words", F.xxhash64(F.lit("")))
+        rows = with_columns_once(rows, {"words": F.array_distinct(nonempty)})
+        # The table of levels is inlined into the one expression that uses it, not copied to rows.
+        levels = self._scratch.store(_rarity_levels(self._lines)).scalar()
         rows = rows.withColumn("levels", levels).withColumn("words", F.transform("words", ranked))
         ordered = with_columns_once(rows.drop("levels"), {"words": F.sort_array("words")})
         size = F.size("words").cast("bigint")
@@ -145,23 +147,23 @@ class _SimilarityJoin:
         return probes.alias("a").join(postings.alias("b"), same_word & wanted & may_match).select(
             F.least("a.line_id", "b.line_id").alias("one_id"),
             F.greatest("a.line_id", "b.line_id").alias("other_id"),
+            sizes.alias("sizes"),
             n_needed.alias("n_needed"),
         )
 
     def _verified(self, hits: DataFrame) -> DataFrame:
         """The later line of each pair with enough hits whose words do reach the threshold."""
         store = self._scratch.store
-        counted = hits.groupBy("one_id", "other_id", "n_needed").count()
-        pairs = store(counted.where("count >= n_needed").select("one_id", "other_id"))
-        ids = store(pairs.select(F.explode(F.array(*pairs.columns)).alias("line_id")).distinct())
+        counted = hits.groupBy(*hits.columns).count()
+        pairs = store(counted.where("count >= n_needed").select("one_id", "other_id", "sizes"))
+        ids = store(pairs.selectExpr("explode(array(one_id, other_id)) AS line_id").distinct())
         involved = store(self._lines.join(broadcast_if_small(ids), "line_id", "semi"))
         for side in ("one", "other"):
             lines = involved.select(F.col("line_id").alias(f"{side}_id"), F.struct("*").alias(side))
             pairs = pairs.join(lines, f"{side}_id")
-        sets = {"ours": _word_set("one.line"), "theirs": _word_set("other.line")}
-        overlap = F.size(F.array_intersect(*sets)).cast("bigint")
-        sizes = F.size("ours").cast("bigint") + F.size("theirs")
-        matches = with_columns_once(pairs, sets).where(self._is_enough(overlap, sizes))
+        shared = F.array_intersect(F.split("one.line", " "), F.split("other.line", " "))
+        overlap = F.size(F.array_remove(shared, "")).cast("bigint")
+        matches = pairs.where(self._is_enough(overlap, F.col("sizes")))
         later = F.when(F.col("one.first") > F.col("other.first"), F.col("one_id"))
         return store(matches.select(later.otherwise(F.col("other_id")).alias("line_id")).distinct())
 
@@ -170,11 +172,11 @@ class _SimilarityJoin:
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each distinct ``line`` with a word, single-spaced, its ``first`` place and a ``line_id``."""
+    """Each distinct ``line`` of space-separated words, its ``first`` place and a ``line_id``."""
     lines = keyed(docs).select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     line = F.col("line")
-    is_ragged = reduce(or_, (line.contains(gap) for gap in ("  ", *_OTHER_SPACES)))
-    tidy = F.trim(F.when(is_ragged, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
+    has_others = reduce(or_, map(line.contains, _OTHER_SPACES))
+    tidy = F.when(has_others, F.regexp_replace(line, r"\s", " ")).otherwise(line)
     return (
         lines.where(_has_word(line))
         .groupBy(tidy.alias("line"))
@@ -186,23 +188,20 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 def _rarity_levels(lines: DataFrame) -> DataFrame:
     """One array with the logarithm of each cell's count over all lines."""
     words = lines.select(F.explode(F.split("line", " ")).alias("word"))
-    counts = words.groupBy(_cell(F.xxhash64("word")).alias("cell")).count()
-    cells = lines.sparkSession.range(RARITY_CELLS).toDF("cell")
-    entry = F.shiftleft("cell", 8) + F.coalesce(_level("count"), F.lit(0))
-    in_order = F.sort_array(F.collect_list(entry))
+    every_cell = lines.sparkSession.range(RARITY_CELLS).toDF("cell")
+    used = words.groupBy(_cell(F.xxhash64("word")).alias("cell")).count()
+    counts = every_cell.join(used, "cell", "left")
+    level = F.coalesce(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(0))
+    in_order = F.sort_array(F.collect_list(F.shiftleft("cell", 8) + level))
     levels = F.transform(in_order, lambda each: each.bitwiseAND(0xFF).cast("tinyint"))
-    return cells.join(counts, "cell", "left").agg(levels.alias("levels"))
+    return counts.agg(levels.alias("levels"))
 
 
 def _crowd_leaders(sets: DataFrame) -> DataFrame:
     """The ``line_id`` of an earliest line of each crowd."""
-    is_frequent = F.shiftright("word", _HASH_BITS) >= _level(F.lit(CROWD))
-    size_class = F.floor(F.log(_SIZE_CLASS_RATIO, "size")).alias("size_class")
+    size_class = F.floor(F.log(_SIZE_CLASS_RATIO, "size"))
     return (
-        sets.select("line_id", "doc_order", size_class, "prefix")
-        .withColumn("word", F.explode("prefix"))
-        .where(is_frequent)
-        .groupBy("word", "size_class")
+        sets.groupBy(F.element_at("prefix", -1), size_class)
         .agg(F.count("*").alias("n_lines"), F.min_by("line_id", "doc_order").alias("line_id"))
         .where(F.col("n_lines") >= CROWD)
         .select("line_id")
@@ -231,10 +230,6 @@ def _parity_bits(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("bigint"), flip)
 
 
-def _word_set(line: str) -> Column:
-    return F.array_distinct(F.split(line, " "))
-
-
 def _has_word(line: Column) -> Column:
     return F.ltrim(line, F.lit(f" {_OTHER_SPACES}")) != ""
 
@@ -243,10 +238,6 @@ def _cell(hashed: Column) -> Column:
     return hashed.bitwiseAND(RARITY_CELLS - 1)
 
 
-def _level(count: Column | str) -> Column:
-    return F.floor(F.log2(count) * _LEVELS_PER_DOUBLING)
-
-
 def _extra(size: Column) -> Column:
     return F.call_function("div", size, F.lit(WORDS_PER_EXTRA))
 

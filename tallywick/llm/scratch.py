@@ -13,24 +13,25 @@ MAX_BROADCAST_FILE_BYTES = 8 << 20
 
 # Spark then frees a write's shuffle files when it ends, not at a later garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_ZSTD_LEVEL = 3
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once into a new table that stays, because a lazy result will read it."""
-    return _write_and_read(frame, new_folder(frame.sparkSession, purpose))
+    return _write_and_read(frame, new_folder(frame.sparkSession, purpose), _ZSTD_LEVEL)
 
 
 class Scratch:
     """A new folder for the tables of one computation, removed when its block ends."""
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, zstd_level: int = _ZSTD_LEVEL):
+        self._spark, self._zstd_level = spark, zstd_level
         self._folder = new_folder(spark, "scratch")
         self._numbers = count()
 
     def store(self, frame: DataFrame) -> DataFrame:
         """Compute ``frame`` once and cut its lineage."""
-        return _write_and_read(frame, f"{self._folder}/{next(self._numbers)}")
+        return _write_and_read(frame, f"{self._folder}/{next(self._numbers)}", self._zstd_level)
 
     def __enter__(self) -> Self:
         return self
@@ -50,7 +51,8 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small else table
 
 
-def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
+def _write_and_read(frame: DataFrame, path: str, zstd_level: int) -> DataFrame:
     with temporarily(frame.sparkSession, _RELEASE_SHUFFLES):
-        frame.write.parquet(path, compression="zstd")
+        writer = frame.write.option("parquet.compression.codec.zstd.level", zstd_level)
+        writer.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -40,9 +40,9 @@ def stored_frames(monkeypatch):
     """The final plan and the row count of every table that gets stored."""
     seen, write_and_read = [], scratch._write_and_read
 
-    def record(rows, path):
+    def record(rows, *where):
         seen.append((rows.columns, final_plan(rows), rows.count()))
-        return write_and_read(rows, path)
+        return write_and_read(rows, *where)
 
     monkeypatch.setattr(scratch, "_write_and_read", record)
     return seen
