@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.arguments import require_at_least
@@ -27,6 +27,8 @@ MAX_FILTER_CELLS = 1 << 22
 MIN_TEMPLATE_WORDS = 2
 
 _FILTER_SHIFTS = (58, 52, 46)
+_READING = ["item_hash", "is_template"]
+_WINDOW = ["window", "is_template"]
 _WINDOW_SCHEMA = "is_template boolean, place bigint, window bigint, slots array<bigint>"
 
 
@@ -43,52 +45,99 @@ def mark_contaminated(
     An item shorter than a window must occur whole and word for word. One with fewer than
     ``min_item`` tokens, such as a null or empty one, matches nothing, and a null or empty text
     holds nothing. Items with a null or repeated id count like any other.
+
+    A stock phrase that many items and many texts share, but that is too short to be a match, does
+    not pair them all: it is looked up only where another window of the item was found.
     """
-    rows = with_findings(docs, _held_items(docs, benchmark, window, min_tokens, min_item))
-    lists = {name: F.coalesce(name, F.array()) for name in ("item_ids", "verbatim_item_ids")}
-    return restored(rows, {"contaminated": F.isnotnull("item_ids")} | lists)
+    ids = _hashed_items(benchmark).select("item_hash", "item_id").distinct()
+    item = F.array("item_id")
+    with Scratch(docs.sparkSession) as scratch:
+        matches = _matches(docs, benchmark, window, min_tokens, min_item, scratch)
+        by_document = (
+            matches.join(broadcast_if_small(scratch.store(ids)), "item_hash")
+            .groupBy(*KEY)
+            .agg(
+                F.sort_array(_union(item)).alias("item_ids"),
+                F.sort_array(_union(F.when(~F.col("is_template"), item))).alias("verbatim_ids"),
+            )
+        )
+        findings = stored(by_document, "contamination")
+    marks = {
+        "contaminated": F.isnotnull("item_ids"),
+        "item_ids": F.coalesce("item_ids", F.array()),
+        "verbatim_item_ids": F.coalesce("verbatim_ids", F.array()),
+    }
+    return restored(with_findings(docs, findings), marks)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13, min_item: int = 5
 ) -> DataFrame:
     """The rows that :func:`mark_contaminated` finds clean, unchanged."""
-    findings = _held_items(docs, benchmark, window, min_tokens, min_item)
-    return restored(with_findings(docs, findings.select(*KEY), "anti"))
-
-
-def _held_items(
-    docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int, min_item: int
+    with Scratch(docs.sparkSession) as scratch:
+        matches = _matches(docs, benchmark, window, min_tokens, min_item, scratch)
+        findings = stored(matches.select(*KEY).distinct(), "contamination")
+    return restored(with_findings(docs, findings, "anti"))
+
+
+def _matches(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int,
+    min_tokens: int,
+    min_item: int,
+    scratch: Scratch,
 ) -> DataFrame:
+    """A row for each place where a document holds one reading of a distinct item."""
     require_at_least(1, min_tokens=min_tokens, min_item=min_item)
     require_at_least(min_item, window=window)
-    with Scratch(docs.sparkSession) as scratch:
-        items = scratch.store(_item_windows(benchmark, window, min_item))
-        theirs = broadcast_if_small(items).withColumnsRenamed(
-            {"place": "item_place", "slots": "item_slots"}
-        )
-        places = F.sequence("item_place", F.col("item_place") + F.size("slots") - 1)
-        fillings = F.zip_with(
-            "item_slots", "slots", lambda old, new: F.struct(old.alias("old"), new.alias("new"))
-        )
-        offset = (F.col("place") - F.col("item_place")).alias("offset")
-        alignments = (
-            _document_windows(docs, items)
-            .join(theirs, ["window", "is_template"])
-            .groupBy(*KEY, "item_id", "item_hash", "n_tokens", "is_template", offset)
-            .agg(
-                _union(places).alias("covered"),
-                _union(F.filter(fillings, lambda each: each["old"] != 0)).alias("fillings"),
-            )
-        )
-        covers_enough = F.size("covered") >= F.least("n_tokens", F.lit(min_tokens))
-        matches = alignments.where(covers_enough & _is_consistent(F.col("fillings")))
-        item = F.array("item_id")
-        by_document = matches.groupBy(*KEY).agg(
-            F.sort_array(_union(item)).alias("item_ids"),
-            F.sort_array(_union(F.when(~F.col("is_template"), item))).alias("verbatim_item_ids"),
+    items = scratch.store(_item_windows(benchmark, window, min_item))
+    ours = scratch.store(_document_windows(docs, items))
+    theirs = items.withColumnsRenamed({"place": "item_place", "slots": "item_slots"})
+    theirs = theirs.withColumn("n_needed", F.least("n_tokens", F.lit(min_tokens)))
+    fillings = F.zip_with(
+        "item_slots", "slots", lambda old, new: F.struct(old.alias("old"), new.alias("new"))
+    )
+    alignments = (
+        _shared_windows(ours, scratch.store(_with_stock_marks(theirs, min_tokens)), scratch)
+        .groupBy(*KEY, *_READING, "n_needed", "offset")
+        .agg(
+            _union(_item_places()).alias("covered"),
+            _union(F.filter(fillings, lambda each: each["old"] != 0)).alias("fillings"),
         )
-        return stored(by_document, "contamination")
+    )
+    covers_enough = F.size("covered") >= F.col("n_needed")
+    return alignments.where(covers_enough & _is_consistent(F.col("fillings")))
+
+
+def _with_stock_marks(theirs: DataFrame, min_tokens: int) -> DataFrame:
+    """Set ``is_stock`` on each item's commonest windows, as long as they can't make a match."""
+    counts = theirs.groupBy(*_WINDOW).count()
+    so_far = Window.partitionBy(*_READING).orderBy(F.desc("count"), "item_place")
+    # So many windows always cover enough, so looking further back would change no mark.
+    places = F.collect_list(_item_places()).over(so_far.rowsBetween(-min_tokens, 0))
+    too_few = F.size(F.array_distinct(F.flatten(places))) < F.col("n_needed")
+    is_stock = (F.col("count") > 1) & too_few
+    return theirs.join(counts, _WINDOW).select(*theirs.columns, is_stock.alias("is_stock"))
+
+
+def _shared_windows(ours: DataFrame, theirs: DataFrame, scratch: Scratch) -> DataFrame:
+    """All equal windows of a document and an item at each ``offset`` where one isn't stock."""
+    shipped = broadcast_if_small(theirs)
+    offset = F.col("place") - F.col("item_place")
+    found = ours.join(shipped.where(~F.col("is_stock")), _WINDOW).withColumn("offset", offset)
+    expected = (
+        found.select(*KEY, *_READING, "offset")
+        .distinct()
+        .join(shipped.where("is_stock"), _READING)
+        .withColumn("place", F.col("item_place") + F.col("offset"))
+    )
+    confirmed = ours.join(broadcast_if_small(scratch.store(expected)), [*KEY, *_WINDOW, "place"])
+    return found.unionByName(confirmed)
+
+
+def _item_places() -> Column:
+    return F.sequence("item_place", F.col("item_place") + F.size("item_slots") - 1)
 
 
 def _union(arrays: Column) -> Column:
@@ -120,12 +169,15 @@ def _item_windows(benchmark: DataFrame, window: int, min_item: int) -> DataFrame
                     hashes = scrambled(window_hashes(view.symbols, width)[chosen])
                     yield _window_rows(items, view, bool(is_template), width, chosen, hashes)
 
+    texts = _hashed_items(benchmark).drop("item_id").distinct()
+    return texts.mapInArrow(list_windows, f"item_hash bigint, n_tokens bigint, {_WINDOW_SCHEMA}")
+
+
+def _hashed_items(benchmark: DataFrame) -> DataFrame:
     text = F.col("text").cast("string")
-    texts = benchmark.select(
+    return benchmark.select(
         F.col("item_id").cast("bigint"), F.xxhash64(text).alias("item_hash"), text.alias("text")
     )
-    schema = f"item_id bigint, item_hash bigint, n_tokens bigint, {_WINDOW_SCHEMA}"
-    return texts.distinct().mapInArrow(list_windows, schema)
 
 
 def _document_windows(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from tallywick.llm.decontamination import drop_contaminated, mark_contaminated
 from tallywick.plans.side_tables import local_frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_DOCS, frame, prose
+from tests.measuring import measured
 
 # These questions are made up for the test and belong to no real benchmark.
 RACE = (
@@ -13,6 +14,7 @@ RACE = (
 )
 ORIGINAL = RACE.format("Tom", "Ann", "Tom", 5, 3, "miles", "miles", "his")
 LONG = prose(60, 1)
+STOCK_OPENING = "which of the following statements about this passage is most accurate"
 ITEMS = [
     (1, ORIGINAL),
     (1, ORIGINAL),
@@ -71,3 +73,25 @@ def test_drops_rows_by_their_text_whatever_their_ids(spark):
     expected = [(1, "clean"), (None, None), (2, "x"), (2, "x")]
     assert_same_rows(drop_contaminated(docs, items(spark, ITEMS)), expected)
     assert drop_contaminated(docs, items(spark, [])).count() == 6
+
+
+def stock_items(n_items):
+    return [(n, f"{STOCK_OPENING} {prose(10, 100 + n)}") for n in range(n_items)]
+
+
+@pytest.mark.usefixtures("any_size")
+def test_a_stock_phrase_counts_towards_the_item_that_goes_on_from_it(spark):
+    benchmark = stock_items(5)
+    words = benchmark[3][1].split()
+    texts = map(" ".join, [words[:13], words[:12], [*words[:11], "x", *words[11:19]]])
+    marked = mark_contaminated(
+        frame(spark, list(enumerate(texts))), items(spark, [*benchmark, (9, benchmark[3][1])])
+    )
+    assert_same_rows(marked.select("doc_id", "item_ids"), [(0, [3, 9]), (1, []), (2, [])])
+
+
+def test_a_stock_phrase_does_not_pair_every_item_with_every_document(spark):
+    docs = frame(spark, [(n, f"{prose(5, n)} {STOCK_OPENING}") for n in range(400)])
+    with measured(spark) as work:
+        assert drop_contaminated(docs, items(spark, stock_items(400))).count() == 400
+    assert work.rows_shuffled + work.rows_written < 400 * 400 / 2
