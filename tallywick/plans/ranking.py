@@ -15,6 +15,8 @@ from tallywick.plans.workspace import materialize
 Order = Sequence[Column | str]
 
 MAX_ROWS_IN_ONE_TASK = 10_000
+# A group's leading rows are merged from this many input partitions at a time.
+PARTITIONS_PER_MERGE = 512
 
 # monotonically_increasing_id() keeps a row's place within its partition in its low 33 bits.
 _PLACE_MASK = (1 << 33) - 1
@@ -39,7 +41,8 @@ def top_per_group(frame: DataFrame, n: int, groups: Sequence[str], order: Order)
     """The first ``n`` rows of each group.
 
     Up to a threshold, Spark itself trims each group to ``n`` rows per task ahead of the shuffle.
-    Beyond it, the groups are trimmed per input partition first.
+    Beyond it, the groups are trimmed per input partition first. What is left is merged in two
+    levels, so that no task hears from every partition of a large table.
     """
     require_at_least(0, n=n)
 
@@ -47,10 +50,11 @@ def top_per_group(frame: DataFrame, n: int, groups: Sequence[str], order: Order)
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return rows.withColumn("rank_no", place).where(F.col("rank_no") <= n)
 
+    pieces = frame.withColumn("_piece", F.spark_partition_id())
     if n >= int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        pieces = frame.withColumn("_piece", F.spark_partition_id())
-        frame = first_rows(pieces, [*groups, "_piece"]).drop("_piece")
-    return first_rows(frame, groups)
+        pieces = first_rows(pieces, [*groups, "_piece"])
+    merged = pieces.withColumn("_piece", F.expr(f"_piece div {PARTITIONS_PER_MERGE}"))
+    return first_rows(first_rows(merged, [*groups, "_piece"]).drop("_piece"), groups)
 
 
 def with_rank(

@@ -83,6 +83,7 @@ def as_if_large(monkeypatch, settings):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 5)
     monkeypatch.setattr(side_tables, "MAX_SHIPPED_ROWS", 3)
     monkeypatch.setattr(ranking, "MAX_ROWS_IN_ONE_TASK", 3)
+    monkeypatch.setattr(ranking, "PARTITIONS_PER_MERGE", 2)
     monkeypatch.setattr(ratings, "LEADING_USERS", 3)
     monkeypatch.setattr(rating_summaries, "BEST_SELLER_REVIEWS", 4)
     monkeypatch.setattr(line_ids, "COPIES_PER_RUN", 2)

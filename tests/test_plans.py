@@ -95,6 +95,15 @@ def test_groups_are_trimmed_before_the_shuffle(skewed):
     assert "Partial" in plan[plan.index("Exchange") :]
 
 
+def test_a_group_is_merged_in_two_levels(skewed, monkeypatch):
+    monkeypatch.setattr(ranking, "PARTITIONS_PER_MERGE", 8)
+    with measured(skewed.sparkSession) as work:
+        top = ranking.top_per_group(skewed.where("key = 0"), 3, ["key"], ["id"]).collect()
+    assert sorted((row.rank_no, row.id) for row in top) == [(1, 0), (2, 1), (3, 2)]
+    # Merges that happen to share a task are trimmed together, so the last task may get fewer.
+    assert 0 < work.rows_shuffled - 3 * 48 <= 3 * 48 // 8
+
+
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     saved = workspace.materialize(spark.range(5))
