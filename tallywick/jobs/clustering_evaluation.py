@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tallywick.arguments import require_at_least, require_positive
 from tallywick.functions.draws import DEFAULT_SEED
 from tallywick.jobs.report import Report, shown
-from tallywick.operators.sampling import mark_sample
-from tallywick.operators.silhouette import REPORT_B_CAP, SharedSample, mean_score
+from tallywick.operators.silhouette import REPORT_B_CAP, cached_sample, mean_score
 from tallywick.plans.side_tables import local_frame
 from tallywick.plans.workspace import cached
 from tallywick.sources.line_counts import LineCounter
@@ -46,8 +45,10 @@ def evaluate_clustering_files(
         counter=counter,
         ids=with_position_ids,
     )
-    with cached(_failing_on_other_labels(points, k) if strict else points) as clustering:
-        sample = SharedSample(mark_sample(clustering, t, seed), t, REPORT_B_CAP)
+    with (
+        cached(_failing_on_other_labels(points, k) if strict else points) as clustering,
+        cached_sample(clustering, t, seed, REPORT_B_CAP) as sample,
+    ):
         with Stopwatch() as approx_time:
             n_points, approx = _count_and_mean(sample.approximate_scores())
         with Stopwatch() as exact_time:

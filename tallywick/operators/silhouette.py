@@ -14,6 +14,7 @@ No pairs of points are formed and no point is shuffled: see :mod:`tallywick.oper
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from tallywick.operators.moments import cluster_moments, mean_distance_targets,
 from tallywick.operators.nearest import distances_to_all, with_nearest
 from tallywick.operators.sampling import Draw, cluster_sizes, mark_sample, mark_samples
 from tallywick.plans.side_tables import SideTable, local_frame
+from tallywick.plans.workspace import cached
 
 # The limit that the file-to-report jobs put on b: the largest 32-bit integer.
 REPORT_B_CAP = 2147483647.0
@@ -96,12 +98,18 @@ def approx_silhouette(
 class SharedSample:
     """One sample, summarized once, from which both kinds of score are taken."""
 
-    def __init__(self, marked: DataFrame, t: float, b_cap: float | None = None):
+    def __init__(
+        self,
+        marked: DataFrame,
+        t: float,
+        b_cap: float | None = None,
+        moments: SideTable | None = None,
+    ):
         require_positive(t=t)
         self._marked = marked
         self._t = t
         self._b_cap = b_cap
-        self._moments = _sample_moments(marked)
+        self._moments = moments or _sample_moments(marked)
 
     def approximate_scores(self) -> DataFrame:
         """Every point, scored against the sample."""
@@ -116,6 +124,21 @@ class SharedSample:
         return not self._moments.frame.where(F.col("n_members") == 0).isEmpty()
 
 
+@contextmanager
+def cached_sample(
+    clustering: DataFrame, t: float, seed: int = DEFAULT_SEED, b_cap: float | None = None
+) -> Iterator[SharedSample]:
+    """Draw a sample and keep it within a block, so that its own scores need no further scan."""
+    dimension = F.max(F.array_size("features")).alias("dimension")
+    by_cluster = clustering.groupBy("cluster_no")
+    sizes = SideTable(by_cluster.agg(F.count("*").alias("cluster_size"), dimension))
+    marked = mark_sample(clustering.drop("dimension"), t, seed, sizes=sizes).drop("dimension")
+    with cached(marked.where("sampled")) as sample:
+        found = cluster_moments(sample).drop("cluster_size", "dimension")
+        moments = sizes.frame.join(found, "cluster_no", "left").fillna(0, ["n_members", "scatter"])
+        yield SharedSample(marked, t, b_cap, SideTable(moments))
+
+
 def evaluate_clustering(
     clustering: DataFrame,
     t: float,

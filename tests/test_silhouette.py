@@ -162,3 +162,18 @@ def test_hundreds_of_clusters_are_scored_without_storing_the_points(spark, tmp_p
     assert column(sorted(rows), "mean_silhouette") == pytest.approx(means, abs=1e-7)
     # One scan each for the centroids, the samples and the scores.
     assert work.rows_read < 4 * len(points)
+
+
+@pytest.mark.parametrize("t", [0.4, 20])
+def test_a_cached_sample_gives_the_same_scores_in_three_scans(spark, t):
+    clustering = spark.range(6_000).selectExpr(
+        "id AS point_id",
+        "array(id % 6 + sin(id), cos(id)) AS features",
+        "int(id % 6) AS cluster_no",
+    )
+    with measured(spark) as work, silhouette.cached_sample(clustering, t) as sample:
+        both = sample.approximate_scores(), sample.exact_scores_of_sample()
+        scores = [scored.agg(silhouette.mean_score()).first()[0] for scored in both]
+    assert scores == pytest.approx(list(silhouette.evaluate_clustering(clustering, t).first()[2:]))
+    assert sample.misses_a_cluster() == (t < 1)
+    assert work.rows_read < 3.1 * 6_000
